@@ -270,3 +270,153 @@ def orphan_queue(court_raw: DataFrame, corrections_raw: DataFrame, crimes: DataF
         )
     )
     return court_out.select("feed", "business_id", "parent_id", "reason").unionByName(corr_out)
+
+
+# --- reference SQL ------------------------------------------------------------------
+# The same rules stated in DuckDB SQL over the raw tables ``police_feed``,
+# ``court_feed`` and ``corrections_feed``.  The tests compare the Spark jobs with it.
+# Layout checks use full-match regular expressions first, because DuckDB's date
+# parser also accepts single-digit days and months.
+
+_T = "nullif(trim({0}), '')"
+_CANON = (
+    "CASE WHEN regexp_full_match(upper({0}), '(\\d{{9}}|ID-\\d{{5}}-\\d{{4}}|\\d{{3}}-\\d{{3}}-\\d{{3}}|\\d{{4}} \\d{{5}}|NID\\d{{9}})') "
+    "THEN regexp_replace(upper({0}), '[^0-9]', '', 'g') END"
+)
+_AGE = (
+    "(year({on}) - year({born}) - CASE WHEN month({on}) < month({born}) OR "
+    "(month({on}) = month({born}) AND day({on}) < day({born})) THEN 1 ELSE 0 END)"
+)
+
+
+def _date_sql(col: str, layouts: list[tuple[str, str]]) -> str:
+    parts = [f"CASE WHEN regexp_full_match({col}, '{rx}') THEN CAST(try_strptime({col}, '{fmt}') AS DATE) END"
+             for rx, fmt in layouts]
+    return f"coalesce({', '.join(parts)})"
+
+
+def _key_sql(col: str, prefix: str) -> str:
+    return f"(NOT coalesce(regexp_full_match({col}, '{prefix}-[0-9A-F]{{32}}'), false))::INT"
+
+
+_CRIME_TYPES_SQL = ", ".join(f"'{t}'" for t in CRIME_TYPES)
+_INGESTED_SQL = "timezone('UTC', try_cast(nullif(trim(_ingested_at), '') AS TIMESTAMPTZ))"
+
+POLICE_FLAGGED_SQL = f"""
+police_clean AS (
+  SELECT {_T.format('crime_id')} AS crime_id, {_T.format('crime_type')} AS crime_type,
+    {_T.format('crime_date')} AS crime_date_raw, {_T.format('location.country')} AS country,
+    {_T.format('location.city')} AS city, location.latitude AS latitude, location.longitude AS longitude,
+    {_T.format('arresting_officer.officer_id')} AS officer_id,
+    {_T.format('arresting_officer.officer_name')} AS officer_name,
+    {_T.format('arresting_officer.badge_number')} AS badge_number,
+    {_T.format('victim.national_id')} AS victim_id_raw, {_T.format('victim.full_name')} AS victim_full_name,
+    {_T.format('victim.date_of_birth')} AS victim_dob_raw, victim.age AS victim_age,
+    {_T.format('victim.gender')} AS victim_gender, {_T.format('victim.nationality')} AS victim_nationality,
+    {_T.format('narrative')} AS narrative, {_INGESTED_SQL} AS ingested_at
+  FROM police_feed),
+police_parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(crime_date_raw, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}')
+      THEN try_strptime(crime_date_raw, '%Y-%m-%dT%H:%M:%S') END AS crime_ts,
+    {_CANON.format('victim_id_raw')} AS victim_national_id,
+    {_date_sql('victim_dob_raw', [('\\d{4}-\\d{2}-\\d{2}', '%Y-%m-%d')])} AS victim_date_of_birth
+  FROM police_clean),
+police_flagged AS (
+  SELECT *, CAST(crime_ts AS DATE) AS crime_date, coalesce(CAST(crime_ts AS DATE), CAST(ingested_at AS DATE)) AS event_date,
+    {_key_sql('crime_id', 'CR')} AS crime_id_invalid,
+    (NOT coalesce(crime_type IN ({_CRIME_TYPES_SQL}), false))::INT AS crime_type_invalid,
+    (crime_ts IS NULL)::INT AS crime_date_invalid,
+    (victim_national_id IS NULL)::INT AS victim_national_id_invalid,
+    (victim_date_of_birth IS NULL)::INT AS victim_dob_invalid,
+    coalesce((victim_age <> {_AGE.format(on='CAST(crime_ts AS DATE)', born='victim_date_of_birth')})::INT, 0) AS age_mismatch
+  FROM police_parsed),
+police_valid AS (
+  SELECT {', '.join(POLICE_COLUMNS)} FROM police_flagged
+  WHERE crime_id_invalid + crime_type_invalid + crime_date_invalid + victim_national_id_invalid
+        + victim_dob_invalid + age_mismatch = 0),
+accepted_crimes AS (
+  SELECT * FROM police_valid QUALIFY row_number() OVER (PARTITION BY crime_id ORDER BY ingested_at DESC) = 1)"""
+
+COURT_FLAGGED_SQL = f"""
+court_clean AS (
+  SELECT {_T.format('case_id')} AS case_id, {_T.format('linked_crime_id')} AS linked_crime_id,
+    {_T.format('crime_type')} AS crime_type, {_T.format('case_status')} AS case_status,
+    {_T.format('verdict')} AS verdict, {_T.format('verdict_date')} AS verdict_date_raw,
+    {_T.format('judge.judge_id')} AS judge_id, {_T.format('judge.judge_name')} AS judge_name,
+    {_T.format('judge.judge_gender')} AS judge_gender, {_T.format('judge.court_name')} AS court_name,
+    judge.years_of_experience AS judge_years_of_experience, bail_amount, fine_amount,
+    {_T.format('sentence_type')} AS sentence_type, sentence_duration, {_T.format('sentence_unit')} AS sentence_unit,
+    {_T.format('defendant.national_id')} AS defendant_id_raw,
+    {_T.format('defendant.full_name')} AS defendant_full_name,
+    {_T.format('defendant.date_of_birth')} AS defendant_dob_raw, defendant.age AS defendant_age,
+    {_T.format('defendant.gender')} AS defendant_gender, {_T.format('defendant.nationality')} AS defendant_nationality,
+    {_INGESTED_SQL} AS ingested_at
+  FROM court_feed),
+court_parsed AS (
+  SELECT *,
+    {_date_sql('verdict_date_raw', [('\\d{2}/\\d{2}/\\d{4}', '%m/%d/%Y'), ('\\d{2}-[A-Za-z]{3}-\\d{4}', '%d-%b-%Y')])} AS verdict_date,
+    {_CANON.format('defendant_id_raw')} AS defendant_national_id,
+    {_date_sql('defendant_dob_raw', [('\\d{2}/\\d{2}/\\d{4}', '%d/%m/%Y')])} AS defendant_date_of_birth,
+    CAST(CASE WHEN lower(sentence_unit) IN ('year', 'years') THEN sentence_duration * 12
+              WHEN lower(sentence_unit) IN ('month', 'months') THEN sentence_duration END AS INTEGER) AS sentence_months
+  FROM court_clean),
+court_flagged AS (
+  SELECT *, coalesce(verdict_date, CAST(ingested_at AS DATE)) AS event_date,
+    {_key_sql('case_id', 'CASE')} AS case_id_invalid,
+    {_key_sql('linked_crime_id', 'CR')} AS linked_crime_id_invalid,
+    (NOT coalesce(case_status IN ('Closed', 'Under Appeal'), false))::INT AS case_status_invalid,
+    (defendant_national_id IS NULL)::INT AS defendant_id_invalid,
+    (verdict_date IS NULL)::INT AS verdict_date_invalid,
+    coalesce((bail_amount < 0)::INT, 0) AS negative_bail,
+    coalesce((fine_amount < 0)::INT, 0) AS negative_fine,
+    coalesce((defendant_age <> {_AGE.format(on='verdict_date', born='defendant_date_of_birth')})::INT, 0) AS age_mismatch
+  FROM court_parsed),
+court_valid AS (
+  SELECT {', '.join(COURT_COLUMNS)} FROM court_flagged
+  WHERE case_id_invalid + linked_crime_id_invalid + case_status_invalid + defendant_id_invalid
+        + verdict_date_invalid + negative_bail + negative_fine + age_mismatch = 0),
+accepted_cases AS (
+  SELECT * FROM court_valid WHERE linked_crime_id IN (SELECT crime_id FROM accepted_crimes)
+  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY ingested_at DESC) = 1)"""
+
+_CORR_DATES = [('\\d{2}\\.\\d{2}\\.\\d{4}', '%d.%m.%Y'), ('\\d{4}-\\d{2}-\\d{2}', '%Y-%m-%d')]
+CORRECTIONS_FLAGGED_SQL = f"""
+corrections_clean AS (
+  SELECT {_T.format('record_id')} AS record_id, {_T.format('linked_case_id')} AS linked_case_id,
+    {_T.format('defendant.national_id')} AS defendant_id_raw,
+    {_T.format('defendant.full_name')} AS defendant_full_name, {_T.format('prison_name')} AS prison_name,
+    {_T.format('imprisonment_start_date')} AS start_raw, {_T.format('release_date')} AS release_raw,
+    {_T.format('release_reason')} AS release_reason, {_INGESTED_SQL} AS ingested_at
+  FROM corrections_feed),
+corrections_parsed AS (
+  SELECT *, {_CANON.format('defendant_id_raw')} AS defendant_national_id,
+    {_date_sql('start_raw', _CORR_DATES)} AS imprisonment_start_date,
+    {_date_sql('release_raw', _CORR_DATES)} AS release_date
+  FROM corrections_clean),
+corrections_flagged AS (
+  SELECT *, CASE WHEN release_date IS NULL THEN 'Still Imprisoned' ELSE 'Released' END AS release_status,
+    coalesce(imprisonment_start_date, CAST(ingested_at AS DATE)) AS event_date,
+    {_key_sql('record_id', 'COR')} AS record_id_invalid,
+    {_key_sql('linked_case_id', 'CASE')} AS linked_case_id_invalid,
+    (defendant_national_id IS NULL)::INT AS defendant_id_invalid,
+    (imprisonment_start_date IS NULL)::INT AS start_date_invalid,
+    (release_raw IS NOT NULL AND release_date IS NULL)::INT AS release_date_invalid,
+    coalesce((release_date < imprisonment_start_date)::INT, 0) AS release_before_start
+  FROM corrections_parsed),
+corrections_valid AS (
+  SELECT {', '.join(CORRECTIONS_COLUMNS)} FROM corrections_flagged
+  WHERE record_id_invalid + linked_case_id_invalid + defendant_id_invalid + start_date_invalid
+        + release_date_invalid + release_before_start = 0),
+accepted_records AS (
+  SELECT * FROM corrections_valid v
+  WHERE EXISTS (SELECT 1 FROM accepted_cases c
+                WHERE c.case_id = v.linked_case_id AND c.defendant_national_id = v.defendant_national_id)
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) = 1)"""
+
+# All feed CTEs, parents first (a WITH list without the WITH keyword).
+FEED_CTES_SQL = ",".join([POLICE_FLAGGED_SQL, COURT_FLAGGED_SQL, CORRECTIONS_FLAGGED_SQL])
+
+ACCEPTED_CRIMES_SQL = f"WITH {FEED_CTES_SQL}\nSELECT * FROM accepted_crimes"
+ACCEPTED_CASES_SQL = f"WITH {FEED_CTES_SQL}\nSELECT * FROM accepted_cases"
+ACCEPTED_RECORDS_SQL = f"WITH {FEED_CTES_SQL}\nSELECT * FROM accepted_records"

@@ -26,7 +26,7 @@ from ..operators.quality import require_columns, require_rows
 from ..operators.survivorship import first_non_null, first_row
 from ..session import configure_session, new_work_dir
 from ..sources.feeds import load_feeds
-from .feeds import accepted
+from .feeds import FEED_CTES_SQL, accepted
 
 DIMENSIONS = [
     "dim_date", "dim_crime_type", "dim_city", "dim_geolocation", "dim_court", "dim_judge",
@@ -340,3 +340,125 @@ def star_for(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def accepted_for(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_accepted(spark, star_base(spark, data_dir))
+
+
+# --- reference SQL ------------------------------------------------------------------
+# The star stated in DuckDB SQL on top of the feeds' reference CTEs; the tests
+# compare every table with it.
+
+_AGE_SQL = (
+    "(year({on}) - year({born}) - CASE WHEN month({on}) < month({born}) OR "
+    "(month({on}) = month({born}) AND day({on}) < day({born})) THEN 1 ELSE 0 END)"
+)
+
+STAR_CTES_SQL = FEED_CTES_SQL + f""",
+spine AS (
+  SELECT c.crime_id, c.crime_type, c.crime_date, c.country, c.city, c.latitude, c.longitude, c.officer_id,
+    c.victim_national_id, c.victim_full_name, c.victim_date_of_birth, c.victim_age, c.victim_gender,
+    c.victim_nationality, c.ingested_at AS crime_ingested_at,
+    k.case_id, k.verdict, k.verdict_date, k.judge_id, k.court_name, k.sentence_type, k.sentence_months,
+    k.bail_amount, k.fine_amount, k.defendant_national_id, k.defendant_full_name, k.defendant_date_of_birth,
+    k.defendant_age, k.ingested_at AS case_ingested_at,
+    r.record_id, r.imprisonment_start_date, r.release_date, r.release_reason, r.ingested_at AS record_ingested_at
+  FROM accepted_crimes c JOIN accepted_cases k ON k.linked_crime_id = c.crime_id
+  LEFT JOIN accepted_records r ON r.linked_case_id = k.case_id),
+dim_date AS (
+  SELECT row_number() OVER (ORDER BY full_date) AS date_key, full_date, CAST(month(full_date) AS INTEGER) AS month,
+    strftime(full_date, '%B') AS month_name, CAST(quarter(full_date) AS INTEGER) AS quarter,
+    CAST(year(full_date) AS INTEGER) AS year, strftime(full_date, '%A') AS day_name
+  FROM (SELECT DISTINCT d AS full_date FROM (
+          SELECT crime_date AS d FROM spine UNION ALL SELECT verdict_date FROM spine
+          UNION ALL SELECT imprisonment_start_date FROM spine UNION ALL SELECT release_date FROM spine)
+        WHERE d IS NOT NULL)),
+dim_crime_type AS (SELECT row_number() OVER (ORDER BY crime_type) AS crime_type_key, crime_type
+  FROM (SELECT DISTINCT crime_type FROM spine WHERE crime_type IS NOT NULL)),
+dim_city AS (SELECT row_number() OVER (ORDER BY city_name, country_name) AS city_key, city_name, country_name
+  FROM (SELECT DISTINCT coalesce(city, 'Unknown') AS city_name, country AS country_name FROM spine
+        WHERE country IS NOT NULL)),
+dim_geolocation AS (SELECT row_number() OVER (ORDER BY latitude, longitude) AS geolocation_key, latitude, longitude
+  FROM (SELECT DISTINCT latitude, longitude FROM spine WHERE latitude IS NOT NULL AND longitude IS NOT NULL)),
+dim_court AS (SELECT row_number() OVER (ORDER BY court_name) AS court_key, court_name
+  FROM (SELECT DISTINCT court_name FROM spine WHERE court_name IS NOT NULL)),
+dim_judge AS (SELECT row_number() OVER (ORDER BY judge_id) AS judge_key, * FROM (
+  SELECT judge_id,
+    first(judge_name ORDER BY ingested_at, case_id) FILTER (WHERE judge_name IS NOT NULL) AS judge_name,
+    first(judge_gender ORDER BY ingested_at, case_id) FILTER (WHERE judge_gender IS NOT NULL) AS judge_gender,
+    first(judge_years_of_experience ORDER BY ingested_at, case_id)
+      FILTER (WHERE judge_years_of_experience IS NOT NULL) AS judge_years_of_experience
+  FROM accepted_cases WHERE judge_id IS NOT NULL GROUP BY judge_id)),
+dim_officer AS (SELECT row_number() OVER (ORDER BY officer_id) AS officer_key, * FROM (
+  SELECT officer_id,
+    first(officer_name ORDER BY ingested_at, crime_id) FILTER (WHERE officer_name IS NOT NULL) AS officer_name,
+    first(badge_number ORDER BY ingested_at, crime_id) FILTER (WHERE badge_number IS NOT NULL) AS badge_number
+  FROM accepted_crimes WHERE officer_id IS NOT NULL GROUP BY officer_id)),
+victim_first AS (
+  SELECT * FROM spine WHERE victim_national_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY victim_national_id ORDER BY crime_ingested_at, crime_id) = 1),
+dim_victim AS (SELECT row_number() OVER (ORDER BY victim_national_id) AS victim_key, victim_national_id,
+    victim_full_name, victim_date_of_birth,
+    CAST(coalesce({_AGE_SQL.format(on='crime_date', born='victim_date_of_birth')}, victim_age) AS INTEGER) AS victim_age,
+    victim_gender, victim_nationality,
+    coalesce({_AGE_SQL.format(on='crime_date', born='victim_date_of_birth')} <> victim_age, false)
+      AS victim_is_age_corrected_flag
+  FROM victim_first),
+defendant_court AS (
+  SELECT defendant_national_id,
+    first(record_id ORDER BY case_ingested_at, case_id) FILTER (WHERE record_id IS NOT NULL) AS record_id,
+    first(defendant_full_name ORDER BY case_ingested_at, case_id)
+      FILTER (WHERE defendant_full_name IS NOT NULL) AS court_name_,
+    first(defendant_date_of_birth ORDER BY case_ingested_at, case_id)
+      FILTER (WHERE defendant_date_of_birth IS NOT NULL) AS dob,
+    first(defendant_age ORDER BY case_ingested_at, case_id) FILTER (WHERE defendant_age IS NOT NULL) AS given_age,
+    min(crime_date) AS first_crime
+  FROM spine WHERE defendant_national_id IS NOT NULL GROUP BY defendant_national_id),
+defendant_corr AS (
+  SELECT defendant_national_id,
+    first(defendant_full_name ORDER BY ingested_at, record_id) FILTER (WHERE defendant_full_name IS NOT NULL) AS corr_name
+  FROM accepted_records WHERE defendant_national_id IS NOT NULL GROUP BY defendant_national_id),
+dim_defendant AS (SELECT row_number() OVER (ORDER BY d.defendant_national_id) AS defendant_key,
+    d.defendant_national_id, d.record_id, coalesce(d.court_name_, c.corr_name) AS defendant_full_name,
+    CAST(coalesce({_AGE_SQL.format(on='d.first_crime', born='d.dob')}, d.given_age) AS INTEGER) AS defendant_age,
+    (d.court_name_ IS NULL AND c.corr_name IS NOT NULL) AS is_cross_imputed_flag,
+    coalesce({_AGE_SQL.format(on='d.first_crime', born='d.dob')} <> d.given_age, false)
+      AS defendant_is_age_corrected_flag
+  FROM defendant_court d LEFT JOIN defendant_corr c USING (defendant_national_id)),
+dim_sentence_type AS (SELECT row_number() OVER (ORDER BY sentence_type) AS sentence_type_key, sentence_type
+  FROM (SELECT DISTINCT sentence_type FROM spine WHERE sentence_type IS NOT NULL)),
+dim_verdict_type AS (SELECT row_number() OVER (ORDER BY verdict_type) AS verdict_type_key, verdict_type
+  FROM (SELECT DISTINCT verdict AS verdict_type FROM spine WHERE verdict IS NOT NULL)),
+dim_release_reason AS (SELECT row_number() OVER (ORDER BY release_reason) AS release_reason_key, release_reason
+  FROM (SELECT DISTINCT release_reason FROM spine WHERE release_reason IS NOT NULL)),
+fact_crime_case AS (
+  SELECT row_number() OVER (ORDER BY s.crime_id, s.case_id, s.record_id NULLS FIRST) AS crime_case_key,
+    s.crime_id, s.case_id, s.record_id, ct.crime_type_key, ci.city_key, g.geolocation_key, co.court_key,
+    j.judge_key, o.officer_key, v.victim_key, df.defendant_key, st.sentence_type_key, vt.verdict_type_key,
+    rr.release_reason_key, d1.date_key AS crime_date_key, d2.date_key AS verdict_date_key,
+    d3.date_key AS imprisonment_start_date_key, d4.date_key AS release_date_key,
+    CAST(CASE WHEN s.release_date - s.imprisonment_start_date >= 0
+              THEN s.release_date - s.imprisonment_start_date END AS INTEGER) AS sentence_duration,
+    s.sentence_months AS sentence_duration_months, s.bail_amount, s.fine_amount,
+    (s.latitude IS NULL OR s.longitude IS NULL) AS is_missing_location_flag,
+    (s.verdict_date IS NULL) AS is_missing_verdict_flag,
+    (s.record_id IS NOT NULL) AS has_corrections_record_flag,
+    (s.imprisonment_start_date IS NOT NULL AND s.release_date IS NULL) AS is_still_incarcerated_flag,
+    CASE WHEN s.imprisonment_start_date IS NOT NULL AND s.release_date IS NOT NULL
+         THEN s.release_date < s.imprisonment_start_date END AS is_duration_invalid_flag
+  FROM spine s
+  LEFT JOIN dim_crime_type ct ON ct.crime_type = s.crime_type
+  LEFT JOIN dim_city ci ON ci.country_name = s.country AND ci.city_name = coalesce(s.city, 'Unknown')
+  LEFT JOIN dim_geolocation g ON g.latitude = s.latitude AND g.longitude = s.longitude
+  LEFT JOIN dim_court co ON co.court_name = s.court_name
+  LEFT JOIN dim_judge j ON j.judge_id = s.judge_id
+  LEFT JOIN dim_officer o ON o.officer_id = s.officer_id
+  LEFT JOIN dim_victim v ON v.victim_national_id = s.victim_national_id
+  LEFT JOIN dim_defendant df ON df.defendant_national_id = s.defendant_national_id
+  LEFT JOIN dim_sentence_type st ON st.sentence_type = s.sentence_type
+  LEFT JOIN dim_verdict_type vt ON vt.verdict_type = s.verdict
+  LEFT JOIN dim_release_reason rr ON rr.release_reason = s.release_reason
+  LEFT JOIN dim_date d1 ON d1.full_date = s.crime_date
+  LEFT JOIN dim_date d2 ON d2.full_date = s.verdict_date
+  LEFT JOIN dim_date d3 ON d3.full_date = s.imprisonment_start_date
+  LEFT JOIN dim_date d4 ON d4.full_date = s.release_date)"""
+
+# One query per star table.
+STAR_TABLE_SQL = {t: f"WITH {STAR_CTES_SQL}\nSELECT * FROM {t}" for t in STAR_TABLES}
