@@ -535,3 +535,176 @@ def key_insights(star: dict, filters: Filters | None = None) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- reference SQL ------------------------------------------------------------------
+# Each report stated in DuckDB SQL over the star's reference CTEs
+# (``plans.star.STAR_CTES_SQL``).  Cases are counted with COUNT(DISTINCT) here, as
+# the definition says; the Spark reports count rows, which the fact's unique key
+# makes equal.
+
+
+def _rr(num: str, den: str, scale: int = 100, places: int = 2) -> str:
+    """Round scale * num / den half away from zero in integer arithmetic."""
+    unit = 10**places
+    return (f"CASE WHEN ({den}) <> 0 THEN CAST(sign({num}) * ((abs({num}) * {2 * scale * unit} + ({den})) "
+            f"// (2 * ({den}))) AS DOUBLE) / {unit} END")
+
+
+_F = "fact_crime_case f"
+_CT = "JOIN dim_crime_type ct ON ct.crime_type_key = f.crime_type_key"
+_CI = "JOIN dim_city ci ON ci.city_key = f.city_key"
+_DC = "JOIN dim_date dc ON dc.date_key = f.crime_date_key"
+_DV = "JOIN dim_date dv ON dv.date_key = f.verdict_date_key"
+_DS = "JOIN dim_date ds ON ds.date_key = f.imprisonment_start_date_key"
+_DR = "JOIN dim_date dr ON dr.date_key = f.release_date_key"
+_CO = "JOIN dim_court co ON co.court_key = f.court_key"
+_JU = "JOIN dim_judge ju ON ju.judge_key = f.judge_key"
+_VT = "JOIN dim_verdict_type vt ON vt.verdict_type_key = f.verdict_type_key"
+_ST = "JOIN dim_sentence_type st ON st.sentence_type_key = f.sentence_type_key"
+_RR = "JOIN dim_release_reason rr ON rr.release_reason_key = f.release_reason_key"
+_VI = "JOIN dim_victim vi ON vi.victim_key = f.victim_key"
+_DF = "JOIN dim_defendant df ON df.defendant_key = f.defendant_key"
+_N = "count(DISTINCT f.crime_case_key)"
+
+_BY_MONTH = f"SELECT dc.year, dc.month, dc.month_name, {_N} AS cases FROM {_F} {_DC} GROUP BY ALL"
+_TOP_CITIES = (f"SELECT CAST(row_number() OVER (ORDER BY cases DESC, city_name, country_name) AS INTEGER) AS rank, * "
+               f"FROM (SELECT ci.city_name, ci.country_name, {_N} AS cases FROM {_F} {_CI} GROUP BY ALL) "
+               f"QUALIFY rank <= 10")
+_CITY_CHANGES = (
+    f"SELECT city_name, country_name, year, cases, prev AS previous_year_cases, {_rr('cases - prev', 'prev')} AS change_pct "
+    f"FROM (SELECT *, lag(cases) OVER (PARTITION BY city_name, country_name ORDER BY year) AS prev "
+    f"FROM (SELECT ci.city_name, ci.country_name, dc.year, {_N} AS cases FROM {_F} {_CI} {_DC} GROUP BY ALL)) "
+    f"WHERE prev IS NOT NULL"
+)
+_SHARE = "SELECT *, {pct} AS pct FROM (SELECT {col}, {n} AS cases FROM {src} GROUP BY ALL)"
+_OUTCOME = ("CASE WHEN starts_with(vt.verdict_type, 'Guilty') THEN 'Guilty' WHEN vt.verdict_type = 'Not Guilty' "
+            "THEN 'Not Guilty' ELSE 'Unknown' END")
+_GAP = "(dv.full_date - dc.full_date)"
+_RATE = (f"SELECT *, {_rr('imprisoned_cases', 'total_cases')} AS imprisonment_pct FROM (SELECT ct.crime_type, "
+         f"{_N} AS total_cases, count(DISTINCT f.crime_case_key) FILTER (WHERE f.imprisonment_start_date_key IS NOT NULL) "
+         f"AS imprisoned_cases FROM {_F} {_CT} GROUP BY ALL)")
+_TYPE_SHARE = _SHARE.format(pct=_rr("cases", "sum(cases) OVER ()"), col="ct.crime_type", n=_N, src=f"{_F} {_CT}")
+_RELEASED = f"SELECT rr.release_reason, {_N} AS released_cases FROM {_F} {_RR} WHERE f.release_date_key IS NOT NULL GROUP BY ALL"
+
+REPORT_SQL = {
+    "overview_totals": "SELECT count(DISTINCT crime_case_key) AS total_cases, count(DISTINCT crime_type_key) AS crime_types FROM fact_crime_case",
+    "star_cardinalities": (
+        "SELECT (SELECT count(*) FROM fact_crime_case) AS fact_rows, (SELECT count(DISTINCT crime_type) FROM dim_crime_type) AS crime_types, "
+        "(SELECT count(DISTINCT city_name) FROM dim_city) AS city_names, (SELECT count(DISTINCT court_name) FROM dim_court) AS court_names, "
+        "(SELECT count(DISTINCT judge_name) FROM dim_judge) AS judge_names"
+    ),
+    "filter_options": (
+        f"SELECT filter, value, CAST(row_number() OVER (PARTITION BY filter ORDER BY num NULLS LAST, value) AS INTEGER) AS position FROM ("
+        f"SELECT DISTINCT 'year' AS filter, CAST(dc.year AS VARCHAR) AS value, dc.year AS num FROM {_F} {_CT} {_CI} {_DC} UNION ALL "
+        f"SELECT DISTINCT 'crime_type', ct.crime_type, NULL FROM {_F} {_CT} {_CI} {_DC} UNION ALL "
+        f"SELECT DISTINCT 'country', ci.country_name, NULL FROM {_F} {_CT} {_CI} {_DC} UNION ALL "
+        f"SELECT DISTINCT 'city', ci.city_name, NULL FROM {_F} {_CT} {_CI} {_DC})"
+    ),
+    "filtered_case_view": (
+        f"SELECT f.crime_case_key, dc.year, ct.crime_type, ci.country_name, ci.city_name FROM {_F} {_CT} {_CI} {_DC} "
+        f"WHERE dc.year IN (2023) AND ct.crime_type IN ('Theft', 'Fraud')"
+    ),
+    "cases_by_year": f"SELECT dc.year, {_N} AS cases FROM {_F} {_DC} GROUP BY ALL",
+    "cases_by_month": _BY_MONTH,
+    "cases_by_day": (f"SELECT dc.full_date, dc.day_name, CAST(day(dc.full_date) AS INTEGER) AS day_of_month, {_N} AS cases "
+                     f"FROM {_F} {_DC} GROUP BY ALL"),
+    "cases_by_weekday": (f"SELECT dc.day_name, CAST(isodow(dc.full_date) AS INTEGER) AS weekday_number, {_N} AS cases "
+                         f"FROM {_F} {_DC} GROUP BY ALL"),
+    "completed_month_trend": (f"SELECT * FROM ({_BY_MONTH}) WHERE year * 100 + month < "
+                              f"(SELECT max(year * 100 + month) FROM ({_BY_MONTH}))"),
+    "peak_month": f"SELECT * FROM ({_BY_MONTH}) ORDER BY cases DESC, year, month LIMIT 1",
+    "avg_monthly_cases": f"SELECT {_rr('sum(cases)', 'count(*)', scale=1)} AS avg_cases, count(*) AS months FROM ({_BY_MONTH})",
+    "crime_type_share": f"SELECT *, printf('%.2f%%', pct) AS pct_label FROM ({_TYPE_SHARE})",
+    "cases_by_type_year": f"SELECT ct.crime_type, dc.year, count(*) AS rows FROM {_F} {_CT} {_DC} GROUP BY ALL",
+    "top_cities": _TOP_CITIES,
+    "avg_cases_per_city": f"SELECT avg(cases) AS avg_cases FROM (SELECT ci.city_name, {_N} AS cases FROM {_F} {_CI} GROUP BY ALL)",
+    "city_crime_mix": f"SELECT ci.city_name, ci.country_name, ct.crime_type, {_N} AS cases FROM {_F} {_CI} {_CT} GROUP BY ALL",
+    "top_city_crime_grid": (
+        f"SELECT tc.city_name, tc.country_name, tt.crime_type, coalesce(m.cases, 0) AS cases FROM ({_TOP_CITIES}) tc "
+        f"CROSS JOIN (SELECT crime_type FROM (SELECT ct.crime_type, {_N} AS cases FROM {_F} {_CI} {_CT} "
+        f"JOIN ({_TOP_CITIES}) t2 ON t2.city_name = ci.city_name AND t2.country_name = ci.country_name GROUP BY ALL) "
+        f"ORDER BY cases DESC, crime_type LIMIT 10) tt "
+        f"LEFT JOIN (SELECT ci.city_name, ci.country_name, ct.crime_type, {_N} AS cases FROM {_F} {_CI} {_CT} GROUP BY ALL) m "
+        f"ON m.city_name = tc.city_name AND m.country_name = tc.country_name AND m.crime_type = tt.crime_type"
+    ),
+    "cases_by_city_year": f"SELECT ci.city_name, ci.country_name, dc.year, {_N} AS cases FROM {_F} {_CI} {_DC} GROUP BY ALL",
+    "city_yoy_growth": f"SELECT * FROM ({_CITY_CHANGES}) ORDER BY change_pct DESC, city_name, country_name, year LIMIT 10",
+    "city_yoy_swings": f"SELECT * FROM ({_CITY_CHANGES}) ORDER BY abs(change_pct) DESC, city_name, country_name, year LIMIT 10",
+    "verdict_share": _SHARE.format(pct=_rr("cases", "sum(cases) OVER ()"), col="vt.verdict_type", n=_N, src=f"{_F} {_VT}"),
+    "conviction_rate": (
+        f"SELECT adjudicated_cases, guilty_cases, coalesce({_rr('guilty_cases', 'adjudicated_cases')}, 0.0) AS conviction_rate "
+        f"FROM (SELECT count(DISTINCT f.crime_case_key) FILTER (WHERE {_OUTCOME} IN ('Guilty', 'Not Guilty')) AS adjudicated_cases, "
+        f"count(DISTINCT f.crime_case_key) FILTER (WHERE {_OUTCOME} = 'Guilty') AS guilty_cases FROM {_F} {_VT})"
+    ),
+    "verdicts_by_type": f"SELECT ct.crime_type, vt.verdict_type, {_N} AS cases FROM {_F} {_CT} {_VT} GROUP BY ALL",
+    "verdict_composition": (
+        f"SELECT t.crime_type, o.outcome, coalesce(c.cases, 0) AS cases, "
+        f"{_rr('coalesce(c.cases, 0)', 'sum(coalesce(c.cases, 0)) OVER (PARTITION BY t.crime_type)')} AS pct "
+        f"FROM (SELECT DISTINCT ct.crime_type FROM {_F} {_CT}) t "
+        f"CROSS JOIN (VALUES ('Guilty'), ('Not Guilty'), ('Unknown')) o(outcome) "
+        f"LEFT JOIN (SELECT ct.crime_type, {_OUTCOME} AS outcome, {_N} AS cases FROM {_F} {_CT} "
+        f"LEFT JOIN dim_verdict_type vt ON vt.verdict_type_key = f.verdict_type_key GROUP BY ALL) c "
+        f"ON c.crime_type = t.crime_type AND c.outcome = o.outcome"
+    ),
+    "top_courts": (f"SELECT CAST(row_number() OVER (ORDER BY cases DESC, court_name) AS INTEGER) AS rank, * FROM "
+                   f"(SELECT co.court_name, {_N} AS cases FROM {_F} {_CO} GROUP BY ALL) QUALIFY rank <= 10"),
+    "court_workload": f"SELECT co.court_name, dv.year AS verdict_year, {_N} AS cases FROM {_F} {_CO} {_DV} GROUP BY ALL",
+    "sentence_type_counts": f"SELECT st.sentence_type, {_N} AS cases FROM {_F} {_ST} GROUP BY ALL",
+    "sentence_by_type": (f"SELECT ct.crime_type, {_N} AS cases, "
+                         f"{_rr('sum(f.sentence_duration)', 'count(f.sentence_duration)', scale=1)} AS avg_sentence_days "
+                         f"FROM {_F} {_CT} GROUP BY ALL"),
+    "avg_days_to_verdict": f"SELECT avg({_GAP}) AS avg_days, {_N} AS cases FROM {_F} {_DC} {_DV} WHERE {_GAP} >= 0",
+    "days_to_verdict_by_type": (f"SELECT ct.crime_type, {_N} AS cases, {_rr(f'sum({_GAP})', 'count(*)', scale=1)} AS avg_days "
+                                f"FROM {_F} {_CT} {_DC} {_DV} WHERE {_GAP} >= 0 GROUP BY ALL"),
+    "judge_turnaround": (f"SELECT ju.judge_name, co.court_name, {_N} AS cases, "
+                         f"{_rr(f'sum({_GAP})', 'count(*)', scale=1)} AS avg_days "
+                         f"FROM {_F} {_JU} {_CO} {_DC} {_DV} WHERE {_GAP} >= 0 GROUP BY ALL"),
+    "imprisoned_total": "SELECT count(DISTINCT crime_case_key) AS imprisoned_cases FROM fact_crime_case WHERE imprisonment_start_date_key IS NOT NULL",
+    "still_incarcerated": ("SELECT count(DISTINCT crime_case_key) AS still_incarcerated_cases FROM fact_crime_case "
+                           "WHERE imprisonment_start_date_key IS NOT NULL AND release_date_key IS NULL"),
+    "imprisoned_by_type": (f"SELECT ct.crime_type, {_N} AS imprisoned_cases FROM {_F} {_CT} "
+                           f"WHERE f.imprisonment_start_date_key IS NOT NULL GROUP BY ALL"),
+    "imprisonment_rate": _RATE,
+    "avg_sentence": (f"SELECT {_rr('sum(sentence_duration)', 'count(sentence_duration)', scale=1)} AS avg_sentence_days, "
+                     f"count(sentence_duration) AS cases FROM fact_crime_case WHERE imprisonment_start_date_key IS NOT NULL"),
+    "avg_days_served": (f"SELECT {_rr('sum(dr.full_date - ds.full_date)', 'count(*)', scale=1)} AS avg_days_served, {_N} AS cases "
+                        f"FROM {_F} {_DS} {_DR} WHERE dr.full_date >= ds.full_date"),
+    "release_reasons": _RELEASED,
+    "release_reasons_by_type": (
+        f"SELECT t.crime_type, r.release_reason, coalesce(c.n, 0) AS released_cases, "
+        f"{_rr('coalesce(c.n, 0)', 'sum(coalesce(c.n, 0)) OVER (PARTITION BY t.crime_type)')} AS pct "
+        f"FROM (SELECT DISTINCT ct.crime_type FROM {_F} {_CT} {_RR} WHERE f.release_date_key IS NOT NULL) t "
+        f"CROSS JOIN (SELECT DISTINCT rr.release_reason FROM {_F} {_CT} {_RR} WHERE f.release_date_key IS NOT NULL) r "
+        f"LEFT JOIN (SELECT ct.crime_type, rr.release_reason, {_N} AS n FROM {_F} {_CT} {_RR} "
+        f"WHERE f.release_date_key IS NOT NULL GROUP BY ALL) c ON c.crime_type = t.crime_type AND c.release_reason = r.release_reason"
+    ),
+    "release_trend": f"SELECT dr.year, dr.month, dr.month_name, {_N} AS released_cases FROM {_F} {_DR} GROUP BY ALL",
+    "age_profile": (f"SELECT ct.crime_type, {_N} AS cases, {_rr('sum(vi.victim_age)', 'count(*)', scale=1)} AS avg_victim_age, "
+                    f"{_rr('sum(df.defendant_age)', 'count(*)', scale=1)} AS avg_defendant_age FROM {_F} {_CT} {_VI} {_DF} "
+                    f"WHERE vi.victim_age IS NOT NULL AND df.defendant_age IS NOT NULL GROUP BY ALL"),
+    "bail_and_fines": (
+        "SELECT crime_type, count(bail) AS bail_cases, " + _rr("sum(bail)", "count(bail) * 100", scale=1)
+        + " AS avg_bail, count(fine) AS fine_cases, " + _rr("sum(fine)", "count(fine) * 100", scale=1) + " AS avg_fine "
+        f"FROM (SELECT ct.crime_type, CASE WHEN f.bail_amount >= 0 THEN CAST(round(f.bail_amount * 100) AS BIGINT) END AS bail, "
+        f"CASE WHEN f.fine_amount >= 0 THEN CAST(round(f.fine_amount * 100) AS BIGINT) END AS fine FROM {_F} {_CT}) GROUP BY ALL"
+    ),
+    "key_insights": (
+        f"(SELECT 'most_common_type' AS insight, crime_type AS label, CAST(cases AS DOUBLE) AS measure FROM ({_TYPE_SHARE}) "
+        f"ORDER BY cases DESC, crime_type LIMIT 1) UNION ALL "
+        f"(SELECT 'least_common_type', crime_type, cases FROM ({_TYPE_SHARE}) ORDER BY cases, crime_type LIMIT 1) UNION ALL "
+        f"(SELECT 'top_city', city_name || ', ' || country_name, cases FROM ({_TOP_CITIES}) WHERE rank = 1) UNION ALL "
+        f"(SELECT 'largest_yearly_rise', city_name || ', ' || country_name, change_pct FROM ({_CITY_CHANGES}) "
+        f"ORDER BY change_pct DESC, city_name, country_name, year LIMIT 1) UNION ALL "
+        f"(SELECT 'highest_imprisonment_rate', crime_type, imprisonment_pct FROM ({_RATE}) ORDER BY imprisonment_pct DESC, crime_type LIMIT 1) UNION ALL "
+        f"(SELECT 'lowest_imprisonment_rate', crime_type, imprisonment_pct FROM ({_RATE}) ORDER BY imprisonment_pct, crime_type LIMIT 1) UNION ALL "
+        f"(SELECT 'top_release_reason', release_reason, released_cases FROM ({_RELEASED}) ORDER BY released_cases DESC, release_reason LIMIT 1)"
+    ),
+}
+
+
+def report_sql(name: str) -> str:
+    """A report's reference SQL as one runnable DuckDB query over the raw feeds."""
+    from .star import STAR_CTES_SQL
+
+    return f"WITH {STAR_CTES_SQL}\nSELECT * FROM ({REPORT_SQL[name]})"
