@@ -128,3 +128,132 @@ EXAMPLE_FILTERS = R.Filters(years=(2023,), crime_types=("Theft", "Fraud"))
 def filtered_case_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases of the example slice (2023; Theft or Fraud; any country and city)."""
     return R.filtered_case_view(_star(spark, data_dir), EXAMPLE_FILTERS)
+
+
+# --- ingestion ---------------------------------------------------------------------
+
+_LAYERS: dict[tuple, str] = {}
+
+
+def layers_for(spark: SparkSession, data_dir: str) -> str:
+    """Stream the three feeds of ``data_dir`` into fresh bronze, silver and gold
+    layers once per application, parents first, and return the layers folder."""
+    import os
+
+    from .session import configure_session, new_work_dir
+    from .sources.feeds import FEED_TABLES, table_path
+    from .streaming.jobs import ingest
+
+    configure_session(spark)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _LAYERS:
+        root = new_work_dir(spark, "layers")
+        sources = {feed: table_path(data_dir, table) for feed, table in FEED_TABLES.items()}
+        ingest(spark, sources, f"{root}/data", f"{root}/checkpoints")
+        _LAYERS[key] = root
+    return _LAYERS[key]
+
+
+def _ingested(feed: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        from .streaming.jobs import accepted_from_layers
+
+        return accepted_from_layers(spark, f"{layers_for(spark, data_dir)}/data")[feed]
+
+    return job
+
+
+ingest_police_stream = _ingested("police")
+ingest_police_stream.__doc__ = "Stream police messages into the layers; the final accepted crimes."
+ingest_court_stream = _ingested("court")
+ingest_court_stream.__doc__ = "Stream court messages into the layers; the final accepted cases."
+ingest_corrections_stream = _ingested("corrections")
+ingest_corrections_stream.__doc__ = "Stream corrections messages into the layers; the final accepted records."
+
+
+def _feeds(spark: SparkSession, data_dir: str) -> dict:
+    from .session import configure_session
+    from .sources.feeds import load_feeds
+
+    configure_session(spark)
+    return load_feeds(spark, data_dir)
+
+
+def stream_batch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and eight-hour ingestion batch: total, passed, dropped, matched, orphaned."""
+    from .plans.layers import batch_funnel
+
+    acc = ST.accepted_for(spark, data_dir)
+    return batch_funnel(_feeds(spark, data_dir), acc["crimes"], acc["cases"])
+
+
+def bronze_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every message to bronze by UTC ingestion date; rows per feed and partition."""
+    from .plans.layers import bronze_partitions as write_and_count
+    from .session import new_work_dir
+
+    return write_and_count(spark, _feeds(spark, data_dir), new_work_dir(spark, "bronze"))
+
+
+def orphan_replay_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locally valid court and corrections rows whose parent is not accepted."""
+    from .plans.feeds import orphan_queue
+
+    feeds = _feeds(spark, data_dir)
+    acc = ST.accepted_for(spark, data_dir)
+    return orphan_queue(feeds["court"], feeds["corrections"], acc["crimes"], acc["cases"])
+
+
+def layer_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and rows per layer and feed after ingestion, growth and a health verdict."""
+    from .plans.layers import layer_audit
+
+    root = layers_for(spark, data_dir)
+    return layer_audit(spark, f"{root}/data", f"{root}/audit")
+
+
+def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .session import configure_session
+    from .sources.feeds import load_table
+
+    configure_session(spark)
+    return load_table(spark, data_dir, "landing_lines")
+
+
+def landing_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish landing batches once as keyed messages; one row per valid line."""
+    from .session import new_work_dir
+    from .sources.landing import publish_landing
+
+    root = new_work_dir(spark, "topics")
+    out = publish_landing(spark, _landing(spark, data_dir), f"{root}/messages", f"{root}/ledger")
+    return out.select("line_id", "topic", "key", "value")
+
+
+def landing_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines through bronze, silver and gold; accepted business keys per feed."""
+    from .plans.landing import ingest_landing
+    from .session import new_work_dir
+
+    return ingest_landing(spark, _landing(spark, data_dir), new_work_dir(spark, "landing"))
+
+
+# --- exports -----------------------------------------------------------------------
+
+
+def serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the thirteen star tables into a JSON serving store; a status per table."""
+    from .session import new_work_dir
+    from .sources.exports import load_serving
+
+    star = _star(spark, data_dir)
+    return load_serving(spark, {t: star[t] for t in ST.STAR_TABLES}, new_work_dir(spark, "serving"))
+
+
+def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each star table as a folder of headed CSV files."""
+    from .session import new_work_dir
+    from .sources.exports import export_csv
+
+    star = _star(spark, data_dir)
+    return export_csv(spark, {t: star[t] for t in ST.STAR_TABLES}, new_work_dir(spark, "csv"))

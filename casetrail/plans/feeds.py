@@ -199,6 +199,7 @@ def cleanse_corrections(raw: DataFrame) -> DataFrame:
     )
 
 
+FEED_KEYS_BY_NAME = {"police": "crime_id", "court": "case_id", "corrections": "record_id"}
 CLEANSERS = {"police": cleanse_police, "court": cleanse_court, "corrections": cleanse_corrections}
 COLUMNS = {"police": POLICE_COLUMNS, "court": COURT_COLUMNS, "corrections": CORRECTIONS_COLUMNS}
 RULES = {"police": POLICE_RULES, "court": COURT_RULES, "corrections": CORRECTIONS_RULES}

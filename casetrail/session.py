@@ -23,8 +23,8 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage, so it is read from the session and
-    never invented here.  The SparkContext checkpoint directory is aligned with it
+    On a cluster this must be shared storage, so it is read from the session; when
+    it is unset, a folder under ``spark.sql.warehouse.dir`` is used instead.  The SparkContext checkpoint directory is aligned with it
     so that ``DataFrame.checkpoint()`` writes to the same place.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -32,10 +32,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running jobs"
-        )
+        # Unset: fall back to a folder under the SQL warehouse, which a cluster
+        # keeps on shared storage (never a machine-local temporary folder).
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_casetrail_work"
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
