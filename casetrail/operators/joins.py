@@ -48,10 +48,12 @@ def lookup_key(
 
     ``pairs`` maps fact columns to dimension columns.  A NULL in any natural-key
     column gives a NULL key (plain equality, not null-safe).  Dimensions are unique
-    on their natural key, so the fact keeps its row count.
+    on their natural key, so the fact keeps its row count.  No hint is given: the
+    dimension is a stored table of known size, so the planner broadcasts it when it
+    is under the broadcast threshold and shuffle-joins it otherwise (victims and
+    coordinates grow with the fact).
     """
     as_name = as_name or key
     d = dim.select(F.col(key).alias(as_name), *[F.col(dc).alias(f"_lk_{fc}") for fc, dc in pairs.items()])
-    d = bounded_broadcast(d)
     cond = [fact[fc] == d[f"_lk_{fc}"] for fc in pairs]
     return fact.join(d, cond, "left").drop(*[f"_lk_{fc}" for fc in pairs])

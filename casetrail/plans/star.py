@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import exact_age
 from ..operators.joins import lookup_key
 from ..operators.keys import dense_key
-from ..operators.quality import require_columns, require_rows
+from ..operators.quality import require_columns
 from ..operators.survivorship import first_non_null, first_row
 from ..session import configure_session, new_work_dir
 from ..sources.feeds import load_feeds
@@ -210,7 +210,7 @@ def dim_defendant(spine: DataFrame, records: DataFrame | None) -> DataFrame:
     return dense_key(d, ["defendant_national_id"], "defendant_key")
 
 
-def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame], spine_rows: int | None = None) -> DataFrame:
     """One fact row per spine row with every dimension key, measures and flags."""
     f = spine.withColumn(
         "_city_name", F.when(F.col("country").isNotNull(), F.coalesce(F.col("city"), F.lit("Unknown")))
@@ -246,7 +246,8 @@ def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         }
     )
     f = f.select(*[c for c in FACT_COLUMNS if c != "crime_case_key"])
-    return dense_key(f, ["crime_id", "case_id", "record_id"], "crime_case_key").select(*FACT_COLUMNS)
+    keyed = dense_key(f, ["crime_id", "case_id", "record_id"], "crime_case_key", known_rows=spine_rows)
+    return keyed.select(*FACT_COLUMNS)
 
 
 def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame | None, work: str) -> dict:
@@ -255,7 +256,10 @@ def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame |
     spark = crimes.sparkSession
     spine_path = f"{work}/spine"
     case_spine(crimes, cases, records).write.mode("overwrite").parquet(spine_path)
-    spine = require_rows(spark.read.parquet(spine_path), "case spine")
+    spine = spark.read.parquet(spine_path)
+    spine_rows = spine.count()
+    if spine_rows == 0:
+        raise ValueError("case spine is empty")
     dims = {
         "dim_date": dim_date(spine),
         "dim_crime_type": dim_crime_type(spine),
@@ -277,7 +281,7 @@ def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame |
         df.write.mode("overwrite").parquet(path)
         stored[name] = spark.read.parquet(path)
     fact_path = f"{work}/tables/fact_crime_case"
-    fact_crime_case(spine, stored).write.mode("overwrite").parquet(fact_path)
+    fact_crime_case(spine, stored, spine_rows).write.mode("overwrite").parquet(fact_path)
     stored["fact_crime_case"] = spark.read.parquet(fact_path)
     return stored
 

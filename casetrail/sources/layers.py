@@ -15,9 +15,18 @@ from ..functions.dates import parse_timestamp
 BATCH_COLUMN = "batch_id"
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_cols) -> None:
+def _replace_partitions(df: DataFrame, path: str, partition_cols, spread=None) -> None:
+    """Replace the partitions present in ``df``.
+
+    Rows are first range-partitioned on the partition columns (then ``spread``, a
+    high-cardinality column), so each task writes a contiguous run of partition
+    folders: one file per folder for small data instead of one per task and
+    folder, while a very large partition value still spreads over several tasks.
+    """
+    order = list(partition_cols) + ([spread] if spread else [])
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange(n, *order).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -34,10 +43,10 @@ def write_bronze(raw: DataFrame, path: str, batch_id) -> None:
     """Append decoded rows as they arrived (nested, uncleaned), partitioned by
     ingestion date and batch."""
     out = raw.withColumns({"ingestion_date": ingestion_date(), BATCH_COLUMN: F.lit(str(batch_id))})
-    _replace_partitions(out, path, ["ingestion_date", BATCH_COLUMN])
+    _replace_partitions(out, path, ["ingestion_date", BATCH_COLUMN], "_ingested_at")
 
 
-def write_curated(accepted: DataFrame, silver: str, gold: str, batch_id) -> int:
+def write_curated(accepted: DataFrame, silver: str, gold: str, batch_id, key: str | None = None) -> int:
     """Write accepted rows to silver (with rule columns) and gold, partitioned by
     event date and batch.  The batch is persisted once for both writes; nothing is
     written when it is empty.  Returns the number of rows written."""
@@ -45,8 +54,8 @@ def write_curated(accepted: DataFrame, silver: str, gold: str, batch_id) -> int:
     try:
         n = out.count()
         if n:
-            _replace_partitions(out, silver, ["event_date", BATCH_COLUMN])
-            _replace_partitions(out, gold, ["event_date", BATCH_COLUMN])
+            _replace_partitions(out, silver, ["event_date", BATCH_COLUMN], key)
+            _replace_partitions(out, gold, ["event_date", BATCH_COLUMN], key)
         return n
     finally:
         out.unpersist()

@@ -100,7 +100,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: st
             orphans.write.mode("overwrite").parquet(f"{queue}/{BATCH_COLUMN}={batch_id}")
             valid = matched
         silver_rows = valid
-        write_curated(silver_rows, f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id)
+        write_curated(silver_rows, f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id, key)
     finally:
         batch.unpersist()
 
