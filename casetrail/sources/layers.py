@@ -1,8 +1,14 @@
 """Writers for the bronze, silver and gold layers.
 
-Every write is idempotent per batch: rows carry their batch ID as a partition
-column and partitions are replaced dynamically, so a replayed batch rewrites its
-own partitions and never appends a second copy.
+Each batch is written into its own ``batch_id=N`` folder, inside which rows are
+partitioned by date (``ingestion_date`` for bronze, ``event_date`` for silver and
+gold).  Writing a batch replaces only its own folder, so a replayed batch rewrites
+its rows and never appends a second copy, and no other batch is touched.  Readers
+see every batch through ordinary partition discovery.
+
+Accepted keys are also written to a compact ``keys`` table per batch, so a child
+feed's parent check reads a few key columns instead of scanning the parent's
+silver layer.
 """
 
 from __future__ import annotations
@@ -15,22 +21,20 @@ from ..functions.dates import parse_timestamp
 BATCH_COLUMN = "batch_id"
 
 
-def _replace_partitions(df: DataFrame, path: str, partition_cols, spread=None) -> None:
-    """Replace the partitions present in ``df``.
+def batch_path(root: str, batch_id) -> str:
+    return f"{root}/{BATCH_COLUMN}={batch_id}"
 
-    Rows are first range-partitioned on the partition columns (then ``spread``, a
-    high-cardinality column), so each task writes a contiguous run of partition
-    folders: one file per folder for small data instead of one per task and
-    folder, while a very large partition value still spreads over several tasks.
+
+def _write_batch(df: DataFrame, root: str, batch_id, partition_col: str, spread: str | None = None) -> None:
+    """Replace the batch's folder with ``df`` partitioned by ``partition_col``.
+
+    Rows are range-partitioned on the date (then ``spread``, a high-cardinality
+    column) so each task writes a contiguous run of date folders: about one file
+    per folder, while a very large date still spreads over several tasks.
     """
-    order = list(partition_cols) + ([spread] if spread else [])
+    order = [partition_col] + ([spread] if spread else [])
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        df.repartitionByRange(n, *order).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    df.repartitionByRange(n, *order).write.mode("overwrite").partitionBy(partition_col).parquet(batch_path(root, batch_id))
 
 
 def ingestion_date(raw_ingested: str = "_ingested_at"):
@@ -40,22 +44,27 @@ def ingestion_date(raw_ingested: str = "_ingested_at"):
 
 
 def write_bronze(raw: DataFrame, path: str, batch_id) -> None:
-    """Append decoded rows as they arrived (nested, uncleaned), partitioned by
-    ingestion date and batch."""
-    out = raw.withColumns({"ingestion_date": ingestion_date(), BATCH_COLUMN: F.lit(str(batch_id))})
-    _replace_partitions(out, path, ["ingestion_date", BATCH_COLUMN], "_ingested_at")
+    """Store decoded rows as they arrived (nested, uncleaned), partitioned by the
+    UTC ingestion date within the batch."""
+    _write_batch(raw.withColumn("ingestion_date", ingestion_date()), path, batch_id, "ingestion_date", "_ingested_at")
 
 
-def write_curated(accepted: DataFrame, silver: str, gold: str, batch_id, key: str | None = None) -> int:
+def write_curated(accepted: DataFrame, silver: str, gold: str, batch_id, key: str | None = None,
+                  keys_path: str | None = None, key_cols=None) -> int:
     """Write accepted rows to silver (with rule columns) and gold, partitioned by
-    event date and batch.  The batch is persisted once for both writes; nothing is
-    written when it is empty.  Returns the number of rows written."""
-    out = accepted.withColumn(BATCH_COLUMN, F.lit(str(batch_id))).persist()
+    event date within the batch, and their parent-check keys to ``keys_path``.
+    The batch is persisted once for all writes; nothing is written when it is
+    empty.  Returns the number of rows written."""
+    out = accepted.persist()
     try:
         n = out.count()
         if n:
-            _replace_partitions(out, silver, ["event_date", BATCH_COLUMN], key)
-            _replace_partitions(out, gold, ["event_date", BATCH_COLUMN], key)
+            _write_batch(out, silver, batch_id, "event_date", key)
+            _write_batch(out, gold, batch_id, "event_date", key)
+            if keys_path:
+                out.select(*(key_cols or [key])).distinct().write.mode("overwrite").parquet(
+                    batch_path(keys_path, batch_id)
+                )
         return n
     finally:
         out.unpersist()

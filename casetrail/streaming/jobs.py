@@ -74,6 +74,10 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
     return None if best is None else f"{root}/{BATCH_COLUMN}={best}"
 
 
+# Columns of each feed that its children check against.
+PARENT_KEY_COLUMNS = {"police": ["crime_id"], "court": ["case_id", "defendant_national_id"]}
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: str, layers: str) -> None:
     """Run one micro-batch of ``feed`` through bronze, the rules, the parent check
     and the curated layers under ``layers``."""
@@ -91,16 +95,19 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: st
             if prev is not None:
                 waiting = spark.read.parquet(prev).select(*valid.columns)
                 valid = latest_per_key(valid.unionByName(waiting), key)
-            parent = read_layer(spark, f"{layers}/silver/{PARENT_FEED[feed]}")
+            parent = read_layer(spark, f"{layers}/keys/{PARENT_FEED[feed]}")
             if parent is None:
                 matched, orphans = valid.limit(0), valid
             else:
-                parent = parent.select(*set(on.values()))
+                parent = parent.select(*on.values())
                 matched, orphans = keep_with_parent(valid, parent, on), orphans_of(valid, parent, on)
             orphans.write.mode("overwrite").parquet(f"{queue}/{BATCH_COLUMN}={batch_id}")
             valid = matched
-        silver_rows = valid
-        write_curated(silver_rows, f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id, key)
+        write_curated(
+            valid, f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id, key,
+            keys_path=f"{layers}/keys/{feed}" if feed in PARENT_KEY_COLUMNS else None,
+            key_cols=PARENT_KEY_COLUMNS.get(feed),
+        )
     finally:
         batch.unpersist()
 

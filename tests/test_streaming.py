@@ -85,8 +85,10 @@ def test_bronze_keeps_every_row_by_ingestion_date(spark, feeds):
     from casetrail.plans.layers import bronze_partitions
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    out = bronze_partitions(spark, feeds, root)
-    totals = {r["feed"]: r["n"] for r in out.groupBy("feed").agg(F.sum("rows").alias("n")).collect()}
+    out = bronze_partitions(spark, feeds, root).collect()
+    totals = {}
+    for r in out:
+        totals[r["feed"]] = totals.get(r["feed"], 0) + r["rows"]
     assert totals == {f: feeds[f].count() for f in ("police", "court", "corrections")}
-    again = bronze_partitions(spark, feeds, root)
-    assert sorted(again.collect()) == sorted(out.collect())
+    again = bronze_partitions(spark, feeds, root).collect()
+    assert sorted(again) == sorted(out)
