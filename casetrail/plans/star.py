@@ -338,12 +338,26 @@ def star_base(spark: SparkSession, data_dir: str) -> str:
     return _BUILT[key]
 
 
+_TABLES: dict[tuple, dict] = {}
+
+
 def star_for(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return read_star(spark, star_base(spark, data_dir))
+    """The star of ``data_dir`` (built on first use), as DataFrames over the stored
+    tables; the same frames are handed out on later calls."""
+    base = star_base(spark, data_dir)
+    key = (spark.sparkContext.applicationId, base, "star")
+    if key not in _TABLES:
+        _TABLES[key] = read_star(spark, base)
+    return dict(_TABLES[key])
 
 
 def accepted_for(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return read_accepted(spark, star_base(spark, data_dir))
+    """The accepted crimes, cases and records stored with the star of ``data_dir``."""
+    base = star_base(spark, data_dir)
+    key = (spark.sparkContext.applicationId, base, "accepted")
+    if key not in _TABLES:
+        _TABLES[key] = read_accepted(spark, base)
+    return dict(_TABLES[key])
 
 
 # --- reference SQL ------------------------------------------------------------------

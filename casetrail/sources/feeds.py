@@ -23,6 +23,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's
+    parallelism).
+
+    A small table stored as one file with one row group is read by a single task,
+    which leaves every other core idle during the per-row cleansing.  Large inputs
+    already arrive in many partitions and pass through unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -39,7 +51,7 @@ def read_table(spark: SparkSession, path: str, schema=None, required: bool = Tru
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema) if schema is not None else None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return spread(reader.parquet(path))
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, required: bool = True) -> DataFrame | None:

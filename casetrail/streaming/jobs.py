@@ -22,7 +22,7 @@ from ..operators.joins import keep_with_parent, orphans_of
 from ..operators.quality import keep_valid, latest_per_key
 from ..plans import feeds as FD
 from ..schemas import FEED_SCHEMAS
-from ..sources.feeds import _exists
+from ..sources.feeds import _exists, spread
 from ..sources.layers import BATCH_COLUMN, read_layer, write_bronze, write_curated
 
 PARENT_KEYS = {"court": FD.COURT_PARENT, "corrections": FD.CORRECTIONS_PARENT}
@@ -81,7 +81,7 @@ PARENT_KEY_COLUMNS = {"police": ["crime_id"], "court": ["case_id", "defendant_na
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: str, layers: str) -> None:
     """Run one micro-batch of ``feed`` through bronze, the rules, the parent check
     and the curated layers under ``layers``."""
-    batch = batch.persist()
+    batch = spread(batch).persist()
     try:
         write_bronze(batch, f"{layers}/bronze/{feed}", batch_id)
         cleansed = FD.CLEANSERS[feed](batch)
