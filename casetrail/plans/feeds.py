@@ -421,3 +421,15 @@ FEED_CTES_SQL = ",".join([POLICE_FLAGGED_SQL, COURT_FLAGGED_SQL, CORRECTIONS_FLA
 ACCEPTED_CRIMES_SQL = f"WITH {FEED_CTES_SQL}\nSELECT * FROM accepted_crimes"
 ACCEPTED_CASES_SQL = f"WITH {FEED_CTES_SQL}\nSELECT * FROM accepted_cases"
 ACCEPTED_RECORDS_SQL = f"WITH {FEED_CTES_SQL}\nSELECT * FROM accepted_records"
+
+ORPHAN_QUEUE_SQL = f"""WITH {FEED_CTES_SQL}
+SELECT * FROM (
+  SELECT 'court' AS feed, case_id AS business_id, linked_crime_id AS parent_id, 'missing_parent' AS reason
+  FROM court_valid WHERE case_id NOT IN (SELECT case_id FROM accepted_cases)
+  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY ingested_at DESC) = 1)
+UNION ALL
+SELECT * FROM (
+  SELECT 'corrections', record_id, linked_case_id,
+         CASE WHEN linked_case_id IN (SELECT case_id FROM accepted_cases) THEN 'identity_mismatch' ELSE 'missing_parent' END
+  FROM corrections_valid WHERE record_id NOT IN (SELECT record_id FROM accepted_records)
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) = 1)"""

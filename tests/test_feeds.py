@@ -154,3 +154,13 @@ def test_landing_ingest_equals_layers(spark, sf001):
     assert direct.filter(F.col("feed") == "court").join(
         direct.filter(F.col("feed") == "police").select(F.col("business_id").alias("parent_id")), "parent_id", "left_anti"
     ).count() == 0
+
+
+def test_layer_jobs_match_reference(spark, sf01, duck01):
+    from casetrail import jobs
+    from casetrail.plans import layers as LY
+    from tests.conftest import assert_same
+
+    assert_same(jobs.stream_batch_funnel(spark, sf01), LY.BATCH_FUNNEL_SQL, duck01)
+    assert_same(jobs.bronze_partitions(spark, sf01), LY.BRONZE_PARTITIONS_SQL, duck01)
+    assert_same(jobs.orphan_replay_queue(spark, sf01), FD.ORPHAN_QUEUE_SQL, duck01)
