@@ -115,3 +115,61 @@ def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     total = F.sum("rows").over(Window.partitionBy())
     classes = F.count(F.lit(1)).over(Window.partitionBy())
     return counts.withColumn("weight", (total / (classes * F.col("rows"))).cast("double"))
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements over the star's reference CTEs (``plans.star.STAR_CTES_SQL``).
+
+CASE_FEATURES_CTE = """case_features AS (
+  SELECT f.crime_case_key,
+    coalesce(CAST(d.year AS DOUBLE), 0) AS crime_year, coalesce(CAST(d.month AS DOUBLE), 0) AS crime_month,
+    coalesce(CAST(d.quarter AS DOUBLE), 0) AS crime_quarter,
+    coalesce(CAST(dayofweek(d.full_date) + 1 AS DOUBLE), 0) AS crime_weekday,
+    coalesce(CAST(v.victim_age AS DOUBLE), 0) AS victim_age, coalesce(CAST(df.defendant_age AS DOUBLE), 0) AS defendant_age,
+    coalesce(CAST(j.judge_years_of_experience AS DOUBLE), 0) AS judge_experience,
+    coalesce(CAST(f.sentence_duration AS DOUBLE), 0) AS sentence_duration,
+    coalesce(CAST(f.is_missing_location_flag AS DOUBLE), 0) AS is_missing_location,
+    coalesce(CAST(f.has_corrections_record_flag AS DOUBLE), 0) AS has_corrections_record,
+    coalesce(CAST(f.is_still_incarcerated_flag AS DOUBLE), 0) AS is_still_incarcerated,
+    coalesce(ct.crime_type, 'Unknown') AS crime_type, coalesce(ci.city_name, 'Unknown') AS city_name,
+    coalesce(ci.country_name, 'Unknown') AS country_name, coalesce(co.court_name, 'Unknown') AS court_name,
+    coalesce(v.victim_gender, 'Unknown') AS victim_gender, vt.verdict_type, f.crime_type_key
+  FROM fact_crime_case f
+  LEFT JOIN dim_date d ON d.date_key = f.crime_date_key
+  LEFT JOIN dim_crime_type ct ON ct.crime_type_key = f.crime_type_key
+  LEFT JOIN dim_city ci ON ci.city_key = f.city_key
+  LEFT JOIN dim_court co ON co.court_key = f.court_key
+  LEFT JOIN dim_judge j ON j.judge_key = f.judge_key
+  LEFT JOIN dim_victim v ON v.victim_key = f.victim_key
+  LEFT JOIN dim_defendant df ON df.defendant_key = f.defendant_key
+  LEFT JOIN dim_verdict_type vt ON vt.verdict_type_key = f.verdict_type_key),
+verdict_split AS (
+  SELECT crime_case_key, verdict_type,
+    CASE WHEN pos <= CASE WHEN n = 1 THEN 1 ELSE least(greatest(round_even(0.8 * n, 0), 1), n - 1) END
+         THEN 'train' ELSE 'test' END AS split
+  FROM (SELECT crime_case_key, verdict_type,
+          row_number() OVER (PARTITION BY verdict_type ORDER BY crime_case_key) AS pos,
+          count(*) OVER (PARTITION BY verdict_type) AS n
+        FROM case_features WHERE verdict_type IS NOT NULL))"""
+
+
+def _with_features(select: str) -> str:
+    from ..plans.star import STAR_CTES_SQL
+
+    return f"WITH {STAR_CTES_SQL},\n{CASE_FEATURES_CTE}\n{select}"
+
+
+def _label_index_select() -> str:
+    parts = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM case_features" for c in INDEXED_COLUMNS)
+    return (f"SELECT column_name, value, count(*) AS frequency, "
+            f"CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1 AS INTEGER) AS idx "
+            f"FROM ({parts}) WHERE value IS NOT NULL GROUP BY column_name, value")
+
+
+CASE_FEATURES_SQL = _with_features(f"SELECT {', '.join(CASE_FEATURE_COLUMNS)} FROM case_features")
+LABEL_INDEX_SQL = _with_features(_label_index_select())
+VERDICT_SPLIT_SQL = _with_features("SELECT * FROM verdict_split")
+CLASS_WEIGHTS_SQL = _with_features(
+    "SELECT verdict_type, rows, sum(rows) OVER () / (count(*) OVER () * rows) AS weight FROM "
+    "(SELECT verdict_type, count(*) AS rows FROM case_features WHERE verdict_type IS NOT NULL GROUP BY verdict_type)"
+)

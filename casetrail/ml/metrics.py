@@ -105,3 +105,80 @@ def labelled_silhouette(df: DataFrame, coords, label: str) -> DataFrame:
         pts.unpersist()
     spark = df.sparkSession
     return spark.createDataFrame([(s, counts["points"], counts["clusters"])], "silhouette double, points long, clusters long")
+
+
+# --- reference SQL ------------------------------------------------------------------
+# DuckDB statements of the stand-in evaluations (clusters from the crime type key,
+# majority-by-type predictions), over the case features' reference CTEs.
+
+
+def _rr(num: str, den: str, places: int = 2, scale: int = 1) -> str:
+    unit = 10**places
+    return (f"CASE WHEN ({den}) <> 0 THEN CAST(sign({num}) * ((abs({num}) * {2 * scale * unit} + ({den})) "
+            f"// (2 * ({den}))) AS DOUBLE) / {unit} END")
+
+
+_CLUSTERED = "clustered AS (SELECT *, CAST(crime_type_key % 3 AS INTEGER) AS cluster FROM case_features WHERE crime_type_key IS NOT NULL)"
+
+
+def _top(col: str) -> str:
+    return (f"(SELECT cluster, {col} AS top FROM (SELECT cluster, {col}, count(*) AS c FROM clustered GROUP BY ALL) "
+            f"QUALIFY row_number() OVER (PARTITION BY cluster ORDER BY c DESC, {col}) = 1)")
+
+
+CLUSTER_PROFILE_SELECT = f""", {_CLUSTERED}
+SELECT g.cluster, g.cases, {_rr('g.cases', 'sum(g.cases) OVER ()', 2, 100)} AS pct, t.top AS top_crime_type,
+       c.top AS top_city, {_rr('g.va', 'g.cases')} AS avg_victim_age, {_rr('g.da', 'g.cases')} AS avg_defendant_age
+FROM (SELECT cluster, count(*) AS cases, sum(CAST(victim_age AS BIGINT)) AS va, sum(CAST(defendant_age AS BIGINT)) AS da
+      FROM clustered GROUP BY cluster) g
+JOIN {_top('crime_type')} t USING (cluster) JOIN {_top('city_name')} c USING (cluster)"""
+
+CLUSTER_SUMMARY_SELECT = f""", {_CLUSTERED}
+SELECT cluster, count(*) AS cases, {_rr('sum(CAST(sentence_duration AS BIGINT))', 'count(*)')} AS avg_sentence_duration,
+       {_rr('sum(CAST(has_corrections_record AS BIGINT))', 'count(*)', 4)} AS corrections_rate,
+       {_rr('sum(CAST(is_still_incarcerated AS BIGINT))', 'count(*)', 4)} AS incarceration_rate
+FROM clustered GROUP BY cluster"""
+
+_PREDICTIONS = """, rows_ AS (SELECT f.crime_case_key, f.crime_type, f.verdict_type, s.split FROM case_features f
+                 JOIN verdict_split s USING (crime_case_key)),
+by_type AS (SELECT crime_type, verdict_type AS majority FROM
+            (SELECT crime_type, verdict_type, count(*) AS c FROM rows_ WHERE split = 'train' GROUP BY ALL)
+            QUALIFY row_number() OVER (PARTITION BY crime_type ORDER BY c DESC, verdict_type) = 1),
+overall AS (SELECT verdict_type AS majority FROM rows_ WHERE split = 'train' GROUP BY verdict_type
+            ORDER BY count(*) DESC, verdict_type LIMIT 1),
+preds AS (SELECT r.crime_case_key, r.verdict_type AS actual_verdict,
+                 coalesce(b.majority, (SELECT majority FROM overall)) AS predicted_verdict
+          FROM rows_ r LEFT JOIN by_type b USING (crime_type) WHERE r.split = 'test'),
+cm AS (SELECT actual_verdict, predicted_verdict, count(*) AS cases FROM preds GROUP BY ALL),
+pc AS (SELECT s.verdict_type, coalesce(ok.c, 0) AS ok, coalesce(p.c, 0) AS pred, s.support FROM
+         (SELECT actual_verdict AS verdict_type, sum(cases) AS support FROM cm GROUP BY 1) s
+         LEFT JOIN (SELECT predicted_verdict AS verdict_type, sum(cases) AS c FROM cm GROUP BY 1) p USING (verdict_type)
+         LEFT JOIN (SELECT actual_verdict AS verdict_type, cases AS c FROM cm WHERE actual_verdict = predicted_verdict) ok
+         USING (verdict_type)),
+pcm AS (SELECT verdict_type, CASE WHEN pred > 0 THEN ok / pred ELSE 0.0 END AS precision,
+               CASE WHEN support > 0 THEN ok / support ELSE 0.0 END AS recall, support FROM pc),
+pcf AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+        FROM pcm)"""
+
+CONFUSION_SELECT = _PREDICTIONS + "\nSELECT * FROM cm"
+CLASS_METRICS_SELECT = _PREDICTIONS + "\nSELECT verdict_type, precision, recall, f1, support FROM pcf"
+METRICS_SELECT = _PREDICTIONS + """
+SELECT sum(recall * support) / sum(support) AS accuracy, sum(precision * support) / sum(support) AS weighted_precision,
+       sum(recall * support) / sum(support) AS weighted_recall, sum(f1 * support) / sum(support) AS weighted_f1,
+       avg(f1) AS macro_f1 FROM pcf"""
+
+
+def with_case_features(select: str) -> str:
+    """``select`` (which may begin with further CTEs after a comma) on top of the
+    star's and the case features' reference CTEs."""
+    from ..plans.star import STAR_CTES_SQL
+    from .features import CASE_FEATURES_CTE
+
+    return f"WITH {STAR_CTES_SQL},\n{CASE_FEATURES_CTE}{select}"
+
+
+CLUSTER_PROFILE_SQL = with_case_features(CLUSTER_PROFILE_SELECT)
+CLUSTER_SUMMARY_SQL = with_case_features(CLUSTER_SUMMARY_SELECT)
+CONFUSION_MATRIX_SQL = with_case_features(CONFUSION_SELECT)
+CLASS_METRICS_SQL = with_case_features(CLASS_METRICS_SELECT)
+VERDICT_METRICS_SQL = with_case_features(METRICS_SELECT)

@@ -1,46 +1,27 @@
-"""Join operators: existence checks and natural-key lookups with a size-checked broadcast."""
+"""Join operators: existence checks and natural-key lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup table is broadcast only when it is proven to have at most this many
-# rows; larger ones are shuffle-joined.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def keep_with_parent(child: DataFrame, parent: DataFrame, on: dict[str, str]) -> DataFrame:
     """Child rows whose link is found in the parent (an existence check, not a fan-out).
 
     ``on`` maps child columns to parent columns; only those parent columns are read.
+    A semi join ignores repeated parent keys, so they need no de-duplication.
     """
-    p = parent.select(*[F.col(pc).alias(cc) for cc, pc in on.items()]).distinct()
+    p = parent.select(*[F.col(pc).alias(cc) for cc, pc in on.items()])
     return child.join(p, list(on), "left_semi")
 
 
 def orphans_of(child: DataFrame, parent: DataFrame, on: dict[str, str]) -> DataFrame:
     """Child rows whose link is not found in the parent."""
-    p = parent.select(*[F.col(pc).alias(cc) for cc, pc in on.items()]).distinct()
+    p = parent.select(*[F.col(pc).alias(cc) for cc, pc in on.items()])
     return child.join(p, list(on), "left_anti")
 
 
-_SIZE_CHECKS: dict[int, bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is at most ``limit``.
-
-    Meant for materialised lookup tables (dimensions), where counting is cheap; the
-    hint is never given to a side whose size has not been checked.  The check is
-    remembered per plan, so a table read again is not counted again.
-    """
-    h = df.semanticHash()
-    if h not in _SIZE_CHECKS:
-        _SIZE_CHECKS[h] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _SIZE_CHECKS[h] else df
-
-
 def lookup_key(
     fact: DataFrame, dim: DataFrame, pairs: dict[str, str], key: str, as_name: str | None = None
 ) -> DataFrame:
