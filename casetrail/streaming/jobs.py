@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..operators.joins import keep_with_parent, orphans_of
 from ..operators.quality import keep_valid, latest_per_key
 from ..plans import feeds as FD
-from ..schemas import FEED_SCHEMAS
+from ..schemas import FEED_KEYS, FEED_SCHEMAS
 from ..sources.feeds import _exists, spread
 from ..sources.layers import BATCH_COLUMN, read_layer, write_bronze, write_curated
 
@@ -50,6 +50,35 @@ def read_feed(spark: SparkSession, source: str, feed: str, fmt: str = "parquet",
     return decode_messages(raw.select(F.col("value").cast("string").alias("line")), feed)
 
 
+def read_landing(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    """New landing lines as a stream: every text file under ``root`` laid out as
+    ``batch_id=<batch>/feed=<feed>/*``, each picked up once (the checkpoint records
+    which files were read).  Blank lines are skipped; the rest keep their batch,
+    feed and source file so they can be published as keyed messages.
+    """
+    from ..sources.landing import BLANK_LINE
+
+    lines = spark.readStream.format("text").load(root)
+    lines = lines.select(
+        F.col("value").alias("line"), "batch_id", "feed", F.col("_metadata.file_path").alias("file_name")
+    ).filter(~F.col("line").rlike(BLANK_LINE))
+    return lines.filter(F.col("feed") == feed) if feed else lines
+
+
+def publish_stream(lines: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
+    """Publish streamed landing lines as keyed messages (topic, key, value) under
+    ``target``, partitioned by topic; invalid lines are left out.  Each file is
+    read once per checkpoint, so a restart neither loses nor repeats lines."""
+    from ..sources.landing import line_kind
+
+    key = F.coalesce(*[F.when(F.col("feed") == f, F.get_json_object(F.col("line"), f"$.{k}")) for f, k in FEED_KEYS.items()])
+    msgs = lines.filter(line_kind(F.col("line")) == "object").select(
+        F.col("feed").alias("topic"), key.alias("key"), F.col("line").alias("value"), "batch_id", "file_name"
+    )
+    writer = msgs.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+    return writer.partitionBy("topic").trigger(**(trigger or {"availableNow": True})).start()
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

@@ -92,3 +92,26 @@ def test_bronze_keeps_every_row_by_ingestion_date(spark, feeds):
     assert totals == {f: feeds[f].count() for f in ("police", "court", "corrections")}
     again = bronze_partitions(spark, feeds, root).collect()
     assert sorted(again) == sorted(out)
+
+
+def test_landing_stream_publishes_each_line_once(spark, sf001):
+    from casetrail.sources.feeds import load_table
+    from casetrail.sources.landing import to_messages
+    from casetrail.streaming.jobs import publish_stream, read_landing
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = load_table(spark, sf001, "landing_lines")
+    batches = sorted(r[0] for r in lines.select("batch_id").distinct().collect())
+    half = batches[: len(batches) // 2]
+    first = lines.filter(F.col("batch_id").isin(half))
+    rest = lines.filter(~F.col("batch_id").isin(half))
+    # Landing files: one folder per batch and feed, lines in their original order.
+    for part, sub in ((first, "a"), (rest, "b")):
+        (part.orderBy("line_id").coalesce(1).select("line", "batch_id", "feed").write
+         .partitionBy("batch_id", "feed").mode("append").text(f"{root}/landing"))
+        q = publish_stream(read_landing(spark, f"{root}/landing"), f"{root}/topics", f"{root}/ckpt")
+        q.awaitTermination()
+    published = spark.read.parquet(f"{root}/topics")
+    expected = to_messages(lines).select("topic", "key", "value")
+    assert published.count() == expected.count()
+    assert published.select("topic", "key", "value").exceptAll(expected).isEmpty()
