@@ -242,12 +242,17 @@ def landing_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the thirteen star tables into a JSON serving store; a status per table."""
+    """Load the thirteen star tables, and the model result tables computed so far,
+    into a JSON serving store; a status per table."""
     from .session import new_work_dir
     from .sources.exports import load_serving
 
+    from .ml.jobs import result_tables
+
     star = _star(spark, data_dir)
-    return load_serving(spark, {t: star[t] for t in ST.STAR_TABLES}, new_work_dir(spark, "serving"))
+    tables = {t: star[t] for t in ST.STAR_TABLES}
+    tables.update(result_tables(spark, data_dir))
+    return load_serving(spark, tables, new_work_dir(spark, "serving"))
 
 
 def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

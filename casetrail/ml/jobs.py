@@ -260,7 +260,10 @@ def scaled_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _geo(spark, data_dir) -> dict:
     s = _state(spark, data_dir)
     if "geo" not in s:
-        s["geo"] = X.geo_models(_scaled(spark, data_dir))
+        models = X.geo_models(_scaled(spark, data_dir))
+        for name, m in models.items():
+            m.model.write().overwrite().save(f"{s['work']}/saved/{name}")
+        s["geo"] = models
     return s["geo"]
 
 
@@ -309,10 +312,32 @@ def narrative_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _topics(spark, data_dir) -> X.TopicRun:
     s = _state(spark, data_dir)
     if "topics" not in s:
-        s["topics"] = X.topic_model(_tokens(spark, data_dir), _vocab(spark, data_dir))
+        run = X.topic_model(_tokens(spark, data_dir), _vocab(spark, data_dir))
+        run.model.write().overwrite().save(f"{s['work']}/saved/lda")
+        run.vectorizer.write().overwrite().save(f"{s['work']}/saved/vectorizer")
+        spark.createDataFrame(
+            [("lda", run.model.getK(), run.log_likelihood, run.log_perplexity)],
+            "model string, k int, log_likelihood double, log_perplexity double",
+        ).write.mode("overwrite").parquet(f"{s['work']}/topic_metrics")
+        s["topics"] = run
     return s["topics"]
 
 
+def result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Model result tables already written for ``data_dir`` in this application
+    (cluster assignments, verdict predictions, enriched extract, topic metrics)."""
+    from ..sources.feeds import _exists
+
+    s = _CACHE.get((spark.sparkContext.applicationId, os.path.abspath(data_dir)), {})
+    out = {}
+    if "work" in s:
+        for table in ("case_clusters", "verdict_predictions", "geo_enriched", "topic_metrics"):
+            path = f"{s['work']}/{table}"
+            if _exists(spark, path):
+                out[table] = spark.read.parquet(path)
+    return out
+
+
 def narrative_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight-topic distribution and dominant topic per narrative."""
     return _topics(spark, data_dir).distributions

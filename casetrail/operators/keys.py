@@ -16,8 +16,10 @@ SINGLE_TASK_ROW_LIMIT = 1_000_000
 def dense_key(df: DataFrame, order, key_name: str, partitions: int | None = None,
               single_task_limit: int = SINGLE_TASK_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Add ``key_name``: the 1-based rank of each row by ``order`` (ascending, NULLs
-    first).  Rows must be distinct on ``order``.  ``known_rows`` saves the
-    counting pass when the caller already knows the size.
+    first).  Rows must be distinct on ``order``.  ``known_rows`` is an upper bound
+    on the rows when the caller knows one (a dimension has no more rows than the
+    table its values come from); when it is within the limit, the counting pass is
+    skipped.
 
     Small inputs (a counted size of at most ``single_task_limit`` rows, such as the
     handful of crime types) are numbered by a plain window in one task.  For larger
@@ -29,8 +31,8 @@ def dense_key(df: DataFrame, order, key_name: str, partitions: int | None = None
     bound set by configuration, so broadcasting it is safe.
     """
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
-    rows = known_rows if known_rows is not None else df.limit(single_task_limit + 1).count()
-    if rows <= single_task_limit:
+    small = known_rows is not None and known_rows <= single_task_limit
+    if small or df.limit(single_task_limit + 1).count() <= single_task_limit:
         rank = F.row_number().over(Window.orderBy(*sort_cols)).cast("long")
         return df.withColumn(key_name, rank).select(key_name, *df.columns)
     spark = df.sparkSession

@@ -122,3 +122,19 @@ def test_forest_beats_majority(spark, small):
     imp = MJ.verdict_feature_importance(spark, small).collect()
     assert abs(sum(r["importance"] for r in imp) - 1) < 1e-6
     assert {r["feature"] for r in imp} == set(C.FOREST_NUMERIC) | set(FT.CATEGORICAL_FEATURES)
+
+
+def test_metrics_document(spark, small):
+    import json
+
+    doc = MJ.ml_metrics_export(spark, small).first()["document"]
+    parsed = json.loads(doc)
+    assert set(parsed) == {"metrics", "cluster_stats"}
+    tasks = {m["task"] for m in parsed["metrics"]}
+    assert tasks == {"case_clustering", "verdict_classifier"}
+    for m in parsed["metrics"]:
+        for v in m.values():
+            if isinstance(v, float):
+                assert round(v, 6) == v
+    run = MJ.ml_run_metrics(spark, small)
+    assert dict(run.dtypes)["k"] == "int" and dict(run.dtypes)["accuracy"] == "double"

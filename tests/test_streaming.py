@@ -115,3 +115,18 @@ def test_landing_stream_publishes_each_line_once(spark, sf001):
     expected = to_messages(lines).select("topic", "key", "value")
     assert published.count() == expected.count()
     assert published.select("topic", "key", "value").exceptAll(expected).isEmpty()
+
+
+def test_layer_audit_measures_growth(spark, sf001):
+    from casetrail import jobs
+    from casetrail.plans.layers import layer_audit
+
+    root = jobs.layers_for(spark, sf001)
+    first = {(r["layer"], r["feed"]): r for r in jobs.layer_health_audit(spark, sf001).collect()}
+    assert len(first) == 9
+    assert all(r["healthy"] and r["previous_rows"] == 0 and r["growth"] == r["rows"] for r in first.values())
+    assert first[("bronze", "police")]["rows"] == spark.read.parquet(f"{sf001}/police_feed.parquet").count()
+    assert all(r["files"] >= 1 for r in first.values() if r["rows"] > 0)
+    again = {(r["layer"], r["feed"]): r for r in layer_audit(spark, f"{root}/data", f"{root}/audit").collect()}
+    assert all(r["growth"] == 0 and not r["healthy"] for r in again.values())
+    assert all(again[k]["previous_rows"] == first[k]["rows"] for k in first)
