@@ -164,3 +164,12 @@ def test_layer_jobs_match_reference(spark, sf01, duck01):
     assert_same(jobs.stream_batch_funnel(spark, sf01), LY.BATCH_FUNNEL_SQL, duck01)
     assert_same(jobs.bronze_partitions(spark, sf01), LY.BRONZE_PARTITIONS_SQL, duck01)
     assert_same(jobs.orphan_replay_queue(spark, sf01), FD.ORPHAN_QUEUE_SQL, duck01)
+
+
+def test_landing_jobs_match_reference(spark, sf01, duck01):
+    from casetrail import jobs
+    from casetrail.plans import landing as LD
+    from tests.conftest import assert_same
+
+    assert_same(jobs.landing_to_topics(spark, sf01), LD.LANDING_MESSAGES_SQL, duck01)
+    assert_same(jobs.landing_batch_ingest(spark, sf01), LD.LANDING_ACCEPTED_SQL, duck01)
