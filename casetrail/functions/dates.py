@@ -59,5 +59,8 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
 
 
 def utc_batch_start(ts: Column, hours: int = 8) -> Column:
-    """Start of the UTC slot of ``hours`` hours (aligned to midnight) holding ``ts``."""
-    return F.window(ts, f"{hours} hours").start
+    """Start of the UTC slot of ``hours`` hours (aligned to midnight) holding ``ts``;
+    NULL when ``ts`` is NULL, so rows without an instant stay together in one
+    unknown batch instead of being dropped."""
+    width = hours * 3600
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / width) * width)

@@ -300,6 +300,13 @@ def _key_sql(col: str, prefix: str) -> str:
     return f"(NOT coalesce(regexp_full_match({col}, '{prefix}-[0-9A-F]{{32}}'), false))::INT"
 
 
+def _latest_order(columns, key: str) -> str:
+    """The latest copy first; equal instants are broken by the remaining columns,
+    greatest first, as ``operators.quality.latest_per_key`` does."""
+    rest = [c for c in columns if c not in (key, "ingested_at")]
+    return ", ".join(["ingested_at DESC NULLS LAST"] + [f"{c} DESC NULLS LAST" for c in rest])
+
+
 _CRIME_TYPES_SQL = ", ".join(f"'{t}'" for t in CRIME_TYPES)
 _INGESTED_SQL = "timezone('UTC', try_cast(nullif(trim(_ingested_at), '') AS TIMESTAMPTZ))"
 
@@ -337,7 +344,7 @@ police_valid AS (
   WHERE crime_id_invalid + crime_type_invalid + crime_date_invalid + victim_national_id_invalid
         + victim_dob_invalid + age_mismatch = 0),
 accepted_crimes AS (
-  SELECT * FROM police_valid QUALIFY row_number() OVER (PARTITION BY crime_id ORDER BY ingested_at DESC) = 1)"""
+  SELECT * FROM police_valid QUALIFY row_number() OVER (PARTITION BY crime_id ORDER BY {_latest_order(POLICE_COLUMNS, "crime_id")}) = 1)"""
 
 COURT_FLAGGED_SQL = f"""
 court_clean AS (
@@ -379,7 +386,7 @@ court_valid AS (
         + verdict_date_invalid + negative_bail + negative_fine + age_mismatch = 0),
 accepted_cases AS (
   SELECT * FROM court_valid WHERE linked_crime_id IN (SELECT crime_id FROM accepted_crimes)
-  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY ingested_at DESC) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY {_latest_order(COURT_COLUMNS, "case_id")}) = 1)"""
 
 _CORR_DATES = [('\\d{2}\\.\\d{2}\\.\\d{4}', '%d.%m.%Y'), ('\\d{4}-\\d{2}-\\d{2}', '%Y-%m-%d')]
 CORRECTIONS_FLAGGED_SQL = f"""
@@ -413,7 +420,7 @@ accepted_records AS (
   SELECT * FROM corrections_valid v
   WHERE EXISTS (SELECT 1 FROM accepted_cases c
                 WHERE c.case_id = v.linked_case_id AND c.defendant_national_id = v.defendant_national_id)
-  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY {_latest_order(CORRECTIONS_COLUMNS, "record_id")}) = 1)"""
 
 # All feed CTEs, parents first (a WITH list without the WITH keyword).
 FEED_CTES_SQL = ",".join([POLICE_FLAGGED_SQL, COURT_FLAGGED_SQL, CORRECTIONS_FLAGGED_SQL])
@@ -426,10 +433,10 @@ ORPHAN_QUEUE_SQL = f"""WITH {FEED_CTES_SQL}
 SELECT * FROM (
   SELECT 'court' AS feed, case_id AS business_id, linked_crime_id AS parent_id, 'missing_parent' AS reason
   FROM court_valid WHERE case_id NOT IN (SELECT case_id FROM accepted_cases)
-  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY ingested_at DESC) = 1)
+  QUALIFY row_number() OVER (PARTITION BY case_id ORDER BY {_latest_order(COURT_COLUMNS, "case_id")}) = 1)
 UNION ALL
 SELECT * FROM (
   SELECT 'corrections', record_id, linked_case_id,
          CASE WHEN linked_case_id IN (SELECT case_id FROM accepted_cases) THEN 'identity_mismatch' ELSE 'missing_parent' END
   FROM corrections_valid WHERE record_id NOT IN (SELECT record_id FROM accepted_records)
-  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY ingested_at DESC) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY {_latest_order(CORRECTIONS_COLUMNS, "record_id")}) = 1)"""

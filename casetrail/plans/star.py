@@ -191,7 +191,7 @@ def dim_defendant(spine: DataFrame, records: DataFrame | None, bound: int | None
     court_side = first_non_null(
         spine, "defendant_national_id",
         ["record_id", "defendant_full_name", "defendant_date_of_birth", "defendant_age"],
-        ["case_ingested_at", "case_id"],
+        ["case_ingested_at", "case_id", "record_id"],
     )
     earliest = spine.groupBy("defendant_national_id").agg(F.min("crime_date").alias("_first_crime"))
     d = court_side.join(earliest, "defendant_national_id", "left")
@@ -402,19 +402,21 @@ dim_court AS (SELECT row_number() OVER (ORDER BY court_name) AS court_key, court
   FROM (SELECT DISTINCT court_name FROM spine WHERE court_name IS NOT NULL)),
 dim_judge AS (SELECT row_number() OVER (ORDER BY judge_id) AS judge_key, * FROM (
   SELECT judge_id,
-    first(judge_name ORDER BY ingested_at, case_id) FILTER (WHERE judge_name IS NOT NULL) AS judge_name,
-    first(judge_gender ORDER BY ingested_at, case_id) FILTER (WHERE judge_gender IS NOT NULL) AS judge_gender,
-    first(judge_years_of_experience ORDER BY ingested_at, case_id)
+    first(judge_name ORDER BY ingested_at NULLS FIRST, case_id) FILTER (WHERE judge_name IS NOT NULL) AS judge_name,
+    first(judge_gender ORDER BY ingested_at NULLS FIRST, case_id) FILTER (WHERE judge_gender IS NOT NULL) AS judge_gender,
+    first(judge_years_of_experience ORDER BY ingested_at NULLS FIRST, case_id)
       FILTER (WHERE judge_years_of_experience IS NOT NULL) AS judge_years_of_experience
   FROM accepted_cases WHERE judge_id IS NOT NULL GROUP BY judge_id)),
 dim_officer AS (SELECT row_number() OVER (ORDER BY officer_id) AS officer_key, * FROM (
   SELECT officer_id,
-    first(officer_name ORDER BY ingested_at, crime_id) FILTER (WHERE officer_name IS NOT NULL) AS officer_name,
-    first(badge_number ORDER BY ingested_at, crime_id) FILTER (WHERE badge_number IS NOT NULL) AS badge_number
+    first(officer_name ORDER BY ingested_at NULLS FIRST, crime_id) FILTER (WHERE officer_name IS NOT NULL) AS officer_name,
+    first(badge_number ORDER BY ingested_at NULLS FIRST, crime_id) FILTER (WHERE badge_number IS NOT NULL) AS badge_number
   FROM accepted_crimes WHERE officer_id IS NOT NULL GROUP BY officer_id)),
 victim_first AS (
   SELECT * FROM spine WHERE victim_national_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY victim_national_id ORDER BY crime_ingested_at, crime_id) = 1),
+  QUALIFY row_number() OVER (PARTITION BY victim_national_id ORDER BY crime_ingested_at NULLS FIRST, crime_id,
+    victim_full_name NULLS FIRST, victim_date_of_birth NULLS FIRST, victim_age NULLS FIRST, victim_gender NULLS FIRST,
+    victim_nationality NULLS FIRST, crime_date NULLS FIRST) = 1),
 dim_victim AS (SELECT row_number() OVER (ORDER BY victim_national_id) AS victim_key, victim_national_id,
     victim_full_name, victim_date_of_birth,
     CAST(coalesce({_AGE_SQL.format(on='crime_date', born='victim_date_of_birth')}, victim_age) AS INTEGER) AS victim_age,
@@ -424,17 +426,17 @@ dim_victim AS (SELECT row_number() OVER (ORDER BY victim_national_id) AS victim_
   FROM victim_first),
 defendant_court AS (
   SELECT defendant_national_id,
-    first(record_id ORDER BY case_ingested_at, case_id) FILTER (WHERE record_id IS NOT NULL) AS record_id,
-    first(defendant_full_name ORDER BY case_ingested_at, case_id)
+    first(record_id ORDER BY case_ingested_at NULLS FIRST, case_id, record_id NULLS FIRST) FILTER (WHERE record_id IS NOT NULL) AS record_id,
+    first(defendant_full_name ORDER BY case_ingested_at NULLS FIRST, case_id, record_id NULLS FIRST)
       FILTER (WHERE defendant_full_name IS NOT NULL) AS court_name_,
-    first(defendant_date_of_birth ORDER BY case_ingested_at, case_id)
+    first(defendant_date_of_birth ORDER BY case_ingested_at NULLS FIRST, case_id, record_id NULLS FIRST)
       FILTER (WHERE defendant_date_of_birth IS NOT NULL) AS dob,
-    first(defendant_age ORDER BY case_ingested_at, case_id) FILTER (WHERE defendant_age IS NOT NULL) AS given_age,
+    first(defendant_age ORDER BY case_ingested_at NULLS FIRST, case_id, record_id NULLS FIRST) FILTER (WHERE defendant_age IS NOT NULL) AS given_age,
     min(crime_date) AS first_crime
   FROM spine WHERE defendant_national_id IS NOT NULL GROUP BY defendant_national_id),
 defendant_corr AS (
   SELECT defendant_national_id,
-    first(defendant_full_name ORDER BY ingested_at, record_id) FILTER (WHERE defendant_full_name IS NOT NULL) AS corr_name
+    first(defendant_full_name ORDER BY ingested_at NULLS FIRST, record_id) FILTER (WHERE defendant_full_name IS NOT NULL) AS corr_name
   FROM accepted_records WHERE defendant_national_id IS NOT NULL GROUP BY defendant_national_id),
 dim_defendant AS (SELECT row_number() OVER (ORDER BY d.defendant_national_id) AS defendant_key,
     d.defendant_national_id, d.record_id, coalesce(d.court_name_, c.corr_name) AS defendant_full_name,

@@ -116,22 +116,26 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: st
         cleansed = FD.CLEANSERS[feed](batch)
         key = FD.FEED_KEYS_BY_NAME[feed]
         rule_cols = FD.RULES[feed] + ["blocking_issue_count"]
-        valid = latest_per_key(keep_valid(cleansed).select(*FD.COLUMNS[feed], *rule_cols), key)
+        valid = keep_valid(cleansed).select(*FD.COLUMNS[feed], *rule_cols)
         if feed in PARENT_KEYS:
+            # The parent check comes before de-duplication: the surviving copy of a
+            # key is the latest copy whose parent is accepted, so an orphaned newer
+            # copy never hides an older accepted one.  Orphaned copies wait in the
+            # queue and are checked again with every later batch.
             on = PARENT_KEYS[feed]
             queue = f"{layers}/orphans/{feed}"
             prev = _latest_snapshot(spark, queue, batch_id)
             if prev is not None:
-                waiting = spark.read.parquet(prev).select(*valid.columns)
-                valid = latest_per_key(valid.unionByName(waiting), key)
+                valid = valid.unionByName(spark.read.parquet(prev).select(*valid.columns))
             parent = read_layer(spark, f"{layers}/keys/{PARENT_FEED[feed]}")
             if parent is None:
                 matched, orphans = valid.limit(0), valid
             else:
                 parent = parent.select(*on.values())
                 matched, orphans = keep_with_parent(valid, parent, on), orphans_of(valid, parent, on)
-            orphans.write.mode("overwrite").parquet(f"{queue}/{BATCH_COLUMN}={batch_id}")
+            orphans.distinct().write.mode("overwrite").parquet(f"{queue}/{BATCH_COLUMN}={batch_id}")
             valid = matched
+        valid = latest_per_key(valid, key)
         write_curated(
             valid, f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id, key,
             keys_path=f"{layers}/keys/{feed}" if feed in PARENT_KEY_COLUMNS else None,
