@@ -120,6 +120,7 @@ release_trend = _report(R.release_trend)
 age_profile = _report(R.age_profile)
 bail_and_fines = _report(R.bail_and_fines)
 key_insights = _report(R.key_insights)
+officer_workload = _report(R.officer_workload)
 
 # The example slice: crimes of 2023 that are thefts or frauds, anywhere.
 EXAMPLE_FILTERS = R.Filters(years=(2023,), crime_types=("Theft", "Fraud"))

@@ -503,6 +503,18 @@ def bail_and_fines(star: dict, filters: Filters | None = None) -> DataFrame:
     )
 
 
+def officer_workload(star: dict, filters: Filters | None = None) -> DataFrame:
+    """Cases per arresting officer with the officer's surviving name and badge and
+    the share of all counted cases.  One officer can file a large share of all
+    reports; the count is a partial aggregate, so that officer's rows are reduced
+    on every task before the shuffle."""
+    v = case_view(star, filters=filters)
+    counts = v.groupBy("officer_key").agg(n_cases())
+    officers = star["dim_officer"].select("officer_key", "officer_id", "officer_name", "badge_number")
+    out = share_of_total(counts.join(officers, "officer_key"), "cases", "pct")
+    return out.select("officer_id", "officer_name", "badge_number", "cases", "pct")
+
+
 # --- headline facts ---------------------------------------------------------------------
 
 
@@ -689,6 +701,11 @@ REPORT_SQL = {
         f"FROM (SELECT ct.crime_type, CASE WHEN f.bail_amount >= 0 THEN CAST(round(f.bail_amount * 100) AS BIGINT) END AS bail, "
         f"CASE WHEN f.fine_amount >= 0 THEN CAST(round(f.fine_amount * 100) AS BIGINT) END AS fine FROM {_F} {_CT}) GROUP BY ALL"
     ),
+    "officer_workload": (
+        f"SELECT o.officer_id, o.officer_name, o.badge_number, count(DISTINCT f.crime_case_key) AS cases, "
+        f"{_rr('count(DISTINCT f.crime_case_key)', 'sum(count(DISTINCT f.crime_case_key)) OVER ()')} AS pct "
+        f"FROM {_F} JOIN dim_officer o ON o.officer_key = f.officer_key GROUP BY ALL"
+    ),
     "key_insights": (
         f"(SELECT 'most_common_type' AS insight, crime_type AS label, CAST(cases AS DOUBLE) AS measure FROM ({_TYPE_SHARE}) "
         f"ORDER BY cases DESC, crime_type LIMIT 1) UNION ALL "
