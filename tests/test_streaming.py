@@ -130,3 +130,13 @@ def test_layer_audit_measures_growth(spark, sf001):
     again = {(r["layer"], r["feed"]): r for r in layer_audit(spark, f"{root}/data", f"{root}/audit").collect()}
     assert all(r["growth"] == 0 and not r["healthy"] for r in again.values())
     assert all(again[k]["previous_rows"] == first[k]["rows"] for k in first)
+
+
+def test_json_feed_stream_equals_batch(spark, feeds, batch_truth):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # JSON-lines landing files for the police feed, read as a stream with the declared schema.
+    feeds["police"].write.json(f"{root}/src/police")
+    q = run_feed(read_feed(spark, f"{root}/src/police", "police", fmt="json"), "police", f"{root}/layers",
+                 f"{root}/ckpt/police")
+    q.awaitTermination()
+    same(accepted_from_layers(spark, f"{root}/layers")["police"], batch_truth["police"])
