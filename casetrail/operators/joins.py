@@ -38,3 +38,9 @@ def lookup_key(
     d = dim.select(F.col(key).alias(as_name), *[F.col(dc).alias(f"_lk_{fc}") for fc, dc in pairs.items()])
     cond = [fact[fc] == d[f"_lk_{fc}"] for fc in pairs]
     return fact.join(d, cond, "left").drop(*[f"_lk_{fc}" for fc in pairs])
+
+
+def lookup_any(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Inner lookup that tolerates a table loaded more than once: each side keeps
+    one row per key before the join, so repeated loads never fan the result out."""
+    return fact.dropDuplicates([key]).join(dim.dropDuplicates([key]), key, "inner")

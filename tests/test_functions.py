@@ -132,3 +132,21 @@ def test_composition_zero_fills(spark):
     out = {(r["t"], r["o"]): (r["n"], r["pct"]) for r in composition(df, ["t"], "o", "n", ["A", "B", "C"]).collect()}
     assert out == {("T1", "A"): (3, 75.0), ("T1", "B"): (1, 25.0), ("T1", "C"): (0, 0.0),
                    ("T2", "A"): (2, 100.0), ("T2", "B"): (0, 0.0), ("T2", "C"): (0, 0.0)}
+
+
+def test_conform_renames_coerces_and_drops(spark):
+    from casetrail.operators.columns import conform
+
+    # Made-up rows for the test.
+    df = spark.createDataFrame([("2024-03-05", "x", "secret"), ("not a date", "y", "secret")], "d string, n string, pii string")
+    out = conform(df, {"n": "name", "absent": "other"}, dates=["d"], drops=["pii", "absent"])
+    assert out.columns == ["d", "name"]
+    assert [r["d"] for r in out.collect()] == [dt.date(2024, 3, 5), None]
+
+
+def test_lookup_any_tolerates_repeated_loads(spark):
+    from casetrail.operators.joins import lookup_any
+
+    fact = spark.createDataFrame([(1, 10), (1, 10), (2, 20)], "k int, v int")
+    dim = spark.createDataFrame([(1, "a"), (1, "a"), (3, "c")], "k int, name string")
+    assert sorted(tuple(r) for r in lookup_any(fact, dim, "k").collect()) == [(1, 10, "a")]
