@@ -12,6 +12,8 @@ Layout:
     sources/    readers and writers (feeds, landing lines, layers, exports)
     plans/      the feeds' rules, the star, the reports and the models
     streaming/  Structured Streaming jobs over the feeds
+    ml/         model features, fits, evaluations and their jobs
+    jobs.py     every job as a function of (SparkSession, input folder)
 """
 
 __version__ = "0.1.0"
