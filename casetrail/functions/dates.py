@@ -23,9 +23,11 @@ def parse_date(c: Column, layouts) -> Column:
 
 
 def parse_timestamp(c: Column, layout: str | None = None) -> Column:
-    """A timestamp in the given layout, or ISO-8601 (offsets honoured) when None."""
+    """A timestamp in the given layout, or ISO-8601 (offsets honoured) when None.
+
+    ISO texts need a full date and time: a time alone would be read as today's."""
     if layout is None:
-        return c.try_cast("timestamp")
+        return F.when(c.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), c.try_cast("timestamp"))
     return F.try_to_timestamp(c, F.lit(layout))
 
 

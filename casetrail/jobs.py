@@ -139,14 +139,12 @@ _LAYERS: dict[tuple, str] = {}
 def layers_for(spark: SparkSession, data_dir: str) -> str:
     """Stream the three feeds of ``data_dir`` into fresh bronze, silver and gold
     layers once per application, parents first, and return the layers folder."""
-    import os
-
     from .session import configure_session, new_work_dir
-    from .sources.feeds import FEED_TABLES, table_path
+    from .sources.feeds import FEED_TABLES, feeds_version, table_path
     from .streaming.jobs import ingest
 
     configure_session(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = feeds_version(spark, data_dir)
     if key not in _LAYERS:
         root = new_work_dir(spark, "layers")
         sources = {feed: table_path(data_dir, table) for feed, table in FEED_TABLES.items()}

@@ -326,14 +326,14 @@ def _topics(spark, data_dir) -> X.TopicRun:
 def result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Model result tables already written for ``data_dir`` in this application
     (cluster assignments, verdict predictions, enriched extract, topic metrics)."""
-    from ..sources.feeds import _exists
+    from ..sources.feeds import exists
 
     s = _CACHE.get((spark.sparkContext.applicationId, os.path.abspath(data_dir)), {})
     out = {}
     if "work" in s:
         for table in ("case_clusters", "verdict_predictions", "geo_enriched", "topic_metrics"):
             path = f"{s['work']}/{table}"
-            if _exists(spark, path):
+            if exists(spark, path):
                 out[table] = spark.read.parquet(path)
     return out
 

@@ -8,33 +8,18 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-# Inputs proven (by counting) to have at most this many rows are numbered in one
-# sorted task; larger ones use the distributed method below.
-SINGLE_TASK_ROW_LIMIT = 1_000_000
-
-
-def dense_key(df: DataFrame, order, key_name: str, partitions: int | None = None,
-              single_task_limit: int = SINGLE_TASK_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
+def dense_key(df: DataFrame, order, key_name: str, partitions: int | None = None) -> DataFrame:
     """Add ``key_name``: the 1-based rank of each row by ``order`` (ascending, NULLs
-    first).  Rows must be distinct on ``order``.  ``known_rows`` is an upper bound
-    on the rows when the caller knows one (a dimension has no more rows than the
-    table its values come from); when it is within the limit, the counting pass is
-    skipped.
-
-    Small inputs (a counted size of at most ``single_task_limit`` rows, such as the
-    handful of crime types) are numbered by a plain window in one task.  For larger
-    ones a global ``row_number`` would pull every row into a single task, so the
-    rows are range-partitioned on the natural key, the assignment is fixed with a
-    reliable checkpoint (so counting and numbering see the same partitions), each
-    partition is numbered locally, and the partition's offset (the rows of all
-    lower ranges) is added.  The offsets table has one row per partition, a size
-    bound set by configuration, so broadcasting it is safe.
+    first).  Rows must be distinct on ``order``.
+
+    A global ``row_number`` would pull every row into a single task.  Instead the rows
+    are range-partitioned on the natural key, the assignment is fixed with a reliable
+    checkpoint (so counting and numbering see the same partitions), each partition is
+    numbered locally, and the partition's offset (the rows of all lower ranges) is
+    added.  The offsets table has one row per partition, a size bound set by
+    configuration, so broadcasting it is safe.
     """
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
-    small = known_rows is not None and known_rows <= single_task_limit
-    if small or df.limit(single_task_limit + 1).count() <= single_task_limit:
-        rank = F.row_number().over(Window.orderBy(*sort_cols)).cast("long")
-        return df.withColumn(key_name, rank).select(key_name, *df.columns)
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,21 +20,22 @@ def keep_valid(df: DataFrame) -> DataFrame:
     return df.filter(F.col("blocking_issue_count") == 0)
 
 
-def latest_per_key(df: DataFrame, key: str, order: str = "ingested_at") -> DataFrame:
-    """One row per non-NULL key: the copy with the greatest ``order`` value.
+def latest_per_key(df: DataFrame, key: str, order: str = "ingested_at", within=()) -> DataFrame:
+    """One row per non-NULL key (and per value of the columns ``within``): the copy with
+    the greatest ``order`` value.
 
     Copies with equal ``order`` are broken by comparing the remaining columns, so
     the choice is deterministic.  Written as a grouped ``max`` of a struct, which
     Spark aggregates partially on the map side before the shuffle, so a key with
     many copies never gathers them in one place.
     """
-    others = [c for c in df.columns if c not in (key, order)]
+    others = [c for c in df.columns if c not in (key, order, *within)]
     packed = F.struct(F.col(order).alias(order), *[F.col(c) for c in others])
     return (
         df.filter(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(key, *within)
         .agg(F.max(packed).alias("_best"))
-        .select(key, *[F.col(f"_best.{c}").alias(c) for c in [order] + others])
+        .select(key, *within, *[F.col(f"_best.{c}").alias(c) for c in [order] + others])
         .select(*df.columns)
     )
 

@@ -159,7 +159,7 @@ def filter_options(star: dict) -> DataFrame:
 def overview_totals(star: dict, filters: Filters | None = None) -> DataFrame:
     f = case_view(star, filters=filters) if filters else star["fact_crime_case"]
     return f.agg(
-        F.count_distinct("crime_case_key").alias("total_cases"), F.count_distinct("crime_type_key").alias("crime_types")
+        n_cases("total_cases"), F.count_distinct("crime_type_key").alias("crime_types")
     )
 
 
@@ -415,13 +415,13 @@ def _imprisoned() -> Column:
 
 def imprisoned_total(star: dict, filters: Filters | None = None) -> DataFrame:
     f = case_view(star, filters=filters) if filters else star["fact_crime_case"]
-    return f.filter(_imprisoned()).agg(F.count_distinct("crime_case_key").alias("imprisoned_cases"))
+    return f.filter(_imprisoned()).agg(n_cases("imprisoned_cases"))
 
 
 def still_incarcerated(star: dict, filters: Filters | None = None) -> DataFrame:
     f = case_view(star, filters=filters) if filters else star["fact_crime_case"]
     f = f.filter(_imprisoned() & F.col("release_date_key").isNull())
-    return f.agg(F.count_distinct("crime_case_key").alias("still_incarcerated_cases"))
+    return f.agg(n_cases("still_incarcerated_cases"))
 
 
 def imprisoned_by_type(star: dict, filters: Filters | None = None) -> DataFrame:
@@ -511,7 +511,9 @@ def officer_workload(star: dict, filters: Filters | None = None) -> DataFrame:
     v = case_view(star, filters=filters)
     counts = v.groupBy("officer_key").agg(n_cases())
     officers = star["dim_officer"].select("officer_key", "officer_id", "officer_name", "badge_number")
-    out = share_of_total(counts.join(officers, "officer_key"), "cases", "pct")
+    named = counts.join(officers, "officer_key")
+    total = counts.join(officers, "officer_key").agg(F.sum("cases")).scalar()  # no task sees all officers
+    out = named.withColumn("pct", round_ratio(F.col("cases"), total, 2, scale=100))
     return out.select("officer_id", "officer_name", "badge_number", "cases", "pct")
 
 

@@ -13,7 +13,6 @@ see a mix of runs.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,8 @@ from ..operators.joins import lookup_key
 from ..operators.keys import dense_key
 from ..operators.quality import require_columns
 from ..operators.survivorship import first_non_null, first_row
-from ..session import configure_session, new_work_dir
-from ..sources.feeds import load_feeds
+from ..session import checkpoint_root, configure_session, new_work_dir
+from ..sources.feeds import exists, feeds_version, load_feeds
 from .feeds import FEED_CTES_SQL, accepted
 
 DIMENSIONS = [
@@ -93,16 +92,16 @@ def case_spine(crimes: DataFrame, cases: DataFrame, records: DataFrame | None) -
     return spine.join(r, "case_id", "left")
 
 
-def _category_dim(spine: DataFrame, src: str, name: str, key: str, bound: int | None = None) -> DataFrame:
+def _category_dim(spine: DataFrame, src: str, name: str, key: str) -> DataFrame:
     values = spine.select(F.col(src).alias(name)).filter(F.col(name).isNotNull()).distinct()
-    return dense_key(values, [name], key, known_rows=bound)
+    return dense_key(values, [name], key)
 
 
-def dim_date(spine: DataFrame, bound: int | None = None) -> DataFrame:
+def dim_date(spine: DataFrame) -> DataFrame:
     """Every non-NULL date seen in any of the four roles; gaps stay gaps."""
     dates = spine.select(F.explode(F.array(*[F.col(c) for c in DATE_ROLES.values()])).alias("full_date"))
     dates = dates.filter(F.col("full_date").isNotNull()).distinct()
-    keyed = dense_key(dates, ["full_date"], "date_key", known_rows=None if bound is None else 4 * bound)
+    keyed = dense_key(dates, ["full_date"], "date_key")
     d = F.col("full_date")
     return keyed.select(
         "date_key", "full_date",
@@ -111,53 +110,53 @@ def dim_date(spine: DataFrame, bound: int | None = None) -> DataFrame:
     )
 
 
-def dim_crime_type(spine: DataFrame, bound: int | None = None) -> DataFrame:
-    return _category_dim(spine, "crime_type", "crime_type", "crime_type_key", bound)
+def dim_crime_type(spine: DataFrame) -> DataFrame:
+    return _category_dim(spine, "crime_type", "crime_type", "crime_type_key")
 
 
-def dim_city(spine: DataFrame, bound: int | None = None) -> DataFrame:
+def dim_city(spine: DataFrame) -> DataFrame:
     """City and country pairs; a missing city is ``Unknown`` within its country."""
     pairs = spine.filter(F.col("country").isNotNull()).select(
         F.coalesce(F.col("city"), F.lit("Unknown")).alias("city_name"), F.col("country").alias("country_name")
     ).distinct()
-    return dense_key(pairs, ["city_name", "country_name"], "city_key", known_rows=bound)
+    return dense_key(pairs, ["city_name", "country_name"], "city_key")
 
 
-def dim_geolocation(spine: DataFrame, bound: int | None = None) -> DataFrame:
+def dim_geolocation(spine: DataFrame) -> DataFrame:
     pts = spine.select("latitude", "longitude").dropna().distinct()
-    return dense_key(pts, ["latitude", "longitude"], "geolocation_key", known_rows=bound)
+    return dense_key(pts, ["latitude", "longitude"], "geolocation_key")
 
 
-def dim_court(spine: DataFrame, bound: int | None = None) -> DataFrame:
-    return _category_dim(spine, "court_name", "court_name", "court_key", bound)
+def dim_court(spine: DataFrame) -> DataFrame:
+    return _category_dim(spine, "court_name", "court_name", "court_key")
 
 
-def dim_sentence_type(spine: DataFrame, bound: int | None = None) -> DataFrame:
-    return _category_dim(spine, "sentence_type", "sentence_type", "sentence_type_key", bound)
+def dim_sentence_type(spine: DataFrame) -> DataFrame:
+    return _category_dim(spine, "sentence_type", "sentence_type", "sentence_type_key")
 
 
-def dim_verdict_type(spine: DataFrame, bound: int | None = None) -> DataFrame:
-    return _category_dim(spine, "verdict", "verdict_type", "verdict_type_key", bound)
+def dim_verdict_type(spine: DataFrame) -> DataFrame:
+    return _category_dim(spine, "verdict", "verdict_type", "verdict_type_key")
 
 
-def dim_release_reason(spine: DataFrame, bound: int | None = None) -> DataFrame:
-    return _category_dim(spine, "release_reason", "release_reason", "release_reason_key", bound)
+def dim_release_reason(spine: DataFrame) -> DataFrame:
+    return _category_dim(spine, "release_reason", "release_reason", "release_reason_key")
 
 
-def dim_judge(cases: DataFrame, bound: int | None = None) -> DataFrame:
+def dim_judge(cases: DataFrame) -> DataFrame:
     """Judges of all accepted cases, attributes by survivorship (ingestion, case ID)."""
     j = first_non_null(
         cases, "judge_id", ["judge_name", "judge_gender", "judge_years_of_experience"], ["ingested_at", "case_id"]
     )
-    return dense_key(j, ["judge_id"], "judge_key", known_rows=bound).select(
+    return dense_key(j, ["judge_id"], "judge_key").select(
         "judge_key", "judge_id", "judge_name", "judge_gender", "judge_years_of_experience"
     )
 
 
-def dim_officer(crimes: DataFrame, bound: int | None = None) -> DataFrame:
+def dim_officer(crimes: DataFrame) -> DataFrame:
     """Officers of all accepted crimes, name and badge by survivorship."""
     o = first_non_null(crimes, "officer_id", ["officer_name", "badge_number"], ["ingested_at", "crime_id"])
-    return dense_key(o, ["officer_id"], "officer_key", known_rows=bound).select("officer_key", "officer_id", "officer_name", "badge_number")
+    return dense_key(o, ["officer_id"], "officer_key").select("officer_key", "officer_id", "officer_name", "badge_number")
 
 
 def corrected_age(born, on, given):
@@ -169,7 +168,7 @@ def corrected_age(born, on, given):
     return age, flag
 
 
-def dim_victim(spine: DataFrame, bound: int | None = None) -> DataFrame:
+def dim_victim(spine: DataFrame) -> DataFrame:
     """One whole row per victim ID (earliest ingested spine row), age corrected to
     that row's crime date."""
     cols = ["victim_full_name", "victim_date_of_birth", "victim_age", "victim_gender", "victim_nationality",
@@ -181,10 +180,10 @@ def dim_victim(spine: DataFrame, bound: int | None = None) -> DataFrame:
         "victim_national_id", "victim_full_name", "victim_date_of_birth", age.alias("victim_age"),
         "victim_gender", "victim_nationality", flag.alias("victim_is_age_corrected_flag"),
     )
-    return dense_key(v, ["victim_national_id"], "victim_key", known_rows=bound)
+    return dense_key(v, ["victim_national_id"], "victim_key")
 
 
-def dim_defendant(spine: DataFrame, records: DataFrame | None, bound: int | None = None) -> DataFrame:
+def dim_defendant(spine: DataFrame, records: DataFrame | None) -> DataFrame:
     """Defendants of the spine: survivorship by case ingestion, the name imputed
     from corrections when no court row has one, and the age corrected to the
     person's earliest crime date."""
@@ -207,10 +206,10 @@ def dim_defendant(spine: DataFrame, records: DataFrame | None, bound: int | None
         "defendant_national_id", "record_id", name.alias("defendant_full_name"), age.alias("defendant_age"),
         imputed.alias("is_cross_imputed_flag"), flag.alias("defendant_is_age_corrected_flag"),
     )
-    return dense_key(d, ["defendant_national_id"], "defendant_key", known_rows=bound)
+    return dense_key(d, ["defendant_national_id"], "defendant_key")
 
 
-def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame], spine_rows: int | None = None) -> DataFrame:
+def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact row per spine row with every dimension key, measures and flags."""
     f = spine.withColumn(
         "_city_name", F.when(F.col("country").isNotNull(), F.coalesce(F.col("city"), F.lit("Unknown")))
@@ -246,7 +245,9 @@ def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame], spine_rows: in
         }
     )
     f = f.select(*[c for c in FACT_COLUMNS if c != "crime_case_key"])
-    keyed = dense_key(f, ["crime_id", "case_id", "record_id"], "crime_case_key", known_rows=spine_rows)
+    # Fixed first, so that ranging the rows for the key does not repeat the lookups.
+    checkpoint_root(spine.sparkSession)
+    keyed = dense_key(f.checkpoint(), ["crime_id", "case_id", "record_id"], "crime_case_key")
     return keyed.select(*FACT_COLUMNS)
 
 
@@ -257,25 +258,21 @@ def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame |
     spine_path = f"{work}/spine"
     case_spine(crimes, cases, records).write.mode("overwrite").parquet(spine_path)
     spine = spark.read.parquet(spine_path)
-    spine_rows = spine.count()
-    if spine_rows == 0:
+    if spine.isEmpty():
         raise ValueError("case spine is empty")
-    # Each dimension has at most as many rows as the table its values come from
-    # (four dates per spine row), which bounds its size without counting it.
-    n_cases, n_crimes = cases.count(), crimes.count()
     dims = {
-        "dim_date": dim_date(spine, spine_rows),
-        "dim_crime_type": dim_crime_type(spine, spine_rows),
-        "dim_city": dim_city(spine, spine_rows),
-        "dim_geolocation": dim_geolocation(spine, spine_rows),
-        "dim_court": dim_court(spine, spine_rows),
-        "dim_judge": dim_judge(cases, n_cases),
-        "dim_officer": dim_officer(crimes, n_crimes),
-        "dim_victim": dim_victim(spine, spine_rows),
-        "dim_defendant": dim_defendant(spine, records, spine_rows),
-        "dim_sentence_type": dim_sentence_type(spine, spine_rows),
-        "dim_verdict_type": dim_verdict_type(spine, spine_rows),
-        "dim_release_reason": dim_release_reason(spine, spine_rows),
+        "dim_date": dim_date(spine),
+        "dim_crime_type": dim_crime_type(spine),
+        "dim_city": dim_city(spine),
+        "dim_geolocation": dim_geolocation(spine),
+        "dim_court": dim_court(spine),
+        "dim_judge": dim_judge(cases),
+        "dim_officer": dim_officer(crimes),
+        "dim_victim": dim_victim(spine),
+        "dim_defendant": dim_defendant(spine, records),
+        "dim_sentence_type": dim_sentence_type(spine),
+        "dim_verdict_type": dim_verdict_type(spine),
+        "dim_release_reason": dim_release_reason(spine),
     }
     # Materialise each dimension once: the fact reads the stored copies.
     stored = {}
@@ -284,7 +281,7 @@ def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame |
         df.write.mode("overwrite").parquet(path)
         stored[name] = spark.read.parquet(path)
     fact_path = f"{work}/tables/fact_crime_case"
-    fact_crime_case(spine, stored, spine_rows).write.mode("overwrite").parquet(fact_path)
+    fact_crime_case(spine, stored).write.mode("overwrite").parquet(fact_path)
     stored["fact_crime_case"] = spark.read.parquet(fact_path)
     return stored
 
@@ -322,7 +319,8 @@ def build_star(spark: SparkSession, police: DataFrame, court: DataFrame, correct
 
 def read_accepted(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     run_dir = spark.read.text(f"{base}/_current").first()[0]
-    return {n: spark.read.parquet(f"{run_dir}/accepted/{n}") for n in ("crimes", "cases", "records")}
+    found = {n: f"{run_dir}/accepted/{n}" for n in ("crimes", "cases", "records")}
+    return {n: spark.read.parquet(path) for n, path in found.items() if exists(spark, path)}
 
 
 _BUILT: dict[tuple, str] = {}
@@ -332,7 +330,7 @@ def star_base(spark: SparkSession, data_dir: str) -> str:
     """Build the star for the feeds under ``data_dir`` once per application and
     return its base folder; later calls reuse it."""
     configure_session(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = feeds_version(spark, data_dir)
     if key not in _BUILT:
         feeds = load_feeds(spark, data_dir)
         base = new_work_dir(spark, "star")

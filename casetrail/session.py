@@ -17,11 +17,8 @@ def configure_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    # Layers are partitioned by day (about 1,800 folders over five years of
-    # events); listing that many folders from the driver is faster than launching
-    # a distributed listing job for them.
-    if int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", "32")) < 4096:
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
+    # A message may repeat a field; the last value counts, as in any JSON reader.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

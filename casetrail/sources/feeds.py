@@ -16,7 +16,7 @@ TABLE_SCHEMAS = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -24,17 +24,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's
+    """Spread a plain scan over at least ``min_partitions`` tasks (default: the cluster's
     parallelism).
 
     A small table stored as one file with one row group is read by a single task,
     which leaves every other core idle during the per-row cleansing.  Large inputs
-    already arrive in many partitions and pass through unchanged, with no shuffle.
+    already arrive in many partitions and pass through unchanged, with no shuffle.  Only
+    for scans: counting the partitions of a join would run its shuffles.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+def feeds_version(spark: SparkSession, data_dir: str) -> tuple:
+    """What tells one state of the feeds under ``data_dir`` from another: results kept for
+    an application are found again only while no feed has been written anew."""
+    jvm = spark.sparkContext._jvm
+    state: list = [spark.sparkContext.applicationId, data_dir.rstrip("/")]
+    for table in FEED_TABLES.values():
+        p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        state.append(fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None)
+    return tuple(state)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -46,7 +59,7 @@ def read_table(spark: SparkSession, path: str, schema=None, required: bool = Tru
     frame when a schema is known (else None).  Only a missing path counts as
     missing: any other read error propagates.
     """
-    if not _exists(spark, path):
+    if not exists(spark, path):
         if required:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema) if schema is not None else None

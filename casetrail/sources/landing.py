@@ -21,8 +21,11 @@ BLANK_LINE = r"^[\s\x{FEFF}]*\z"
 
 def line_kind(line: Column) -> Column:
     """``blank``, ``object`` or ``invalid``."""
-    v = F.try_parse_json(line)
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(line).endswith("}")
+    # JSON functions stop at the end of the first value.  As the only element of an array
+    # and as the only field of an object, a line with anything after it does not parse.
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
+    is_object = F.json_object_keys(line).isNotNull() & alone & inside
     return (
         F.when(line.isNull() | line.rlike(BLANK_LINE), F.lit("blank"))
         .when(F.coalesce(is_object, F.lit(False)), F.lit("object"))
@@ -70,14 +73,15 @@ def decode_messages(lines: DataFrame, feed: str, line_col: str = "line", keep=()
     return decoded.select(*keep, "_m.*")
 
 
-def to_messages(lines: DataFrame) -> DataFrame:
+def to_messages(lines: DataFrame, keep=()) -> DataFrame:
     """Keyed feed messages, one per valid line: topic is the feed, key the
-    business ID as text (NULL when missing), value the unchanged line."""
+    business ID as text (NULL when missing), value the unchanged line.  ``keep`` names
+    further columns to carry along."""
     key = F.coalesce(
         *[F.when(F.col("feed") == feed, F.get_json_object(F.col("line"), f"$.{k}")) for feed, k in FEED_KEYS.items()]
     )
     valid = lines.filter(line_kind(F.col("line")) == "object")
-    return valid.select("line_id", F.col("feed").alias("topic"), key.alias("key"), F.col("line").alias("value"))
+    return valid.select("line_id", F.col("feed").alias("topic"), key.alias("key"), F.col("line").alias("value"), *keep)
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
@@ -99,14 +103,14 @@ def publish_landing(spark: SparkSession, lines: DataFrame, target: str, ledger:
     how a restart knows what is done.  ``fmt`` may name a message-bus sink (such as
     ``kafka``, with its options) instead of files.
     """
-    from .feeds import _exists
+    from .feeds import exists
 
-    if _exists(spark, ledger):
+    if exists(spark, ledger):
         done = spark.read.parquet(ledger).select("batch_id").distinct()
         lines = lines.join(done, "batch_id", "left_anti")
     lines = lines.persist()
     try:
-        msgs = to_messages(lines).join(lines.select("line_id", "batch_id"), "line_id")
+        msgs = to_messages(lines, ["batch_id"])
         if fmt in ("parquet", "json"):
             (msgs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("topic", "batch_id").format(fmt).save(target))

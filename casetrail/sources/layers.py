@@ -72,9 +72,9 @@ def write_curated(accepted: DataFrame, silver: str, gold: str, batch_id, key: st
 
 def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """A layer folder as a DataFrame, or None when nothing was written yet."""
-    from .feeds import _exists
+    from .feeds import exists
 
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)

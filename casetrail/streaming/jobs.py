@@ -8,9 +8,12 @@ last committed batch ended, and every write replaces the partitions of its own
 batch ID, so a replayed batch rewrites instead of appending twice.
 
 Children whose parent is not yet in silver are not lost: they are written to an
-orphan queue (one snapshot per batch) and re-checked with every later batch, so a
-case accepted late is still accepted once its crime arrives.  Parent feeds should
-run first; the order only changes latency, not the result.
+orphan queue (one snapshot per batch), re-checked with every later batch of their own
+feed, and released as soon as a batch of the parent feed brings their parent.  So the
+order in which the feeds arrive changes latency only, not the result.
+
+A child's link can change between copies.  The layers therefore keep the latest copy per
+key and link, and readers check the parents before they take the latest copy.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from ..operators.joins import keep_with_parent, orphans_of
 from ..operators.quality import keep_valid, latest_per_key
 from ..plans import feeds as FD
 from ..schemas import FEED_KEYS, FEED_SCHEMAS
-from ..sources.feeds import _exists, spread
+from ..sources.feeds import exists, spread
 from ..sources.layers import BATCH_COLUMN, read_layer, write_bronze, write_curated
 
 PARENT_KEYS = {"court": FD.COURT_PARENT, "corrections": FD.CORRECTIONS_PARENT}
@@ -37,6 +40,9 @@ def read_feed(spark: SparkSession, source: str, feed: str, fmt: str = "parquet",
     subscription and the JSON value is decoded with the feed's schema, dropping
     messages that are not JSON objects).
     """
+    if fmt == "kafka":
+        # A new subscription begins with the oldest message, and goes on if old ones expire.
+        options = {"startingOffsets": "earliest", "failOnDataLoss": "false"} | (options or {})
     reader = spark.readStream.options(**(options or {}))
     if fmt in ("parquet", "json"):
         if _is_file(spark, source):
@@ -86,9 +92,9 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
-    """Path of the newest ``batch_id=N`` folder under ``root`` with N < ``before``."""
-    if not _exists(spark, root):
+def _latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Path of the newest ``batch_id=N`` folder under ``root``, with N < ``before`` if given."""
+    if not exists(spark, root):
         return None
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -98,7 +104,7 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
             n = int(name.split("=", 1)[1])
-            if n < before and (best is None or n > best):
+            if (before is None or n < before) and (best is None or n > best):
                 best = n
     return None if best is None else f"{root}/{BATCH_COLUMN}={best}"
 
@@ -107,21 +113,48 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
 PARENT_KEY_COLUMNS = {"police": ["crime_id"], "court": ["case_id", "defendant_national_id"]}
 
 
+def _store_accepted(matched: DataFrame, feed: str, layers: str, batch_id: int) -> int:
+    """Write the latest copy per key and link to silver, gold and the parent keys."""
+    key = FD.FEED_KEYS_BY_NAME[feed]
+    return write_curated(
+        latest_per_key(matched, key, within=list(PARENT_KEYS.get(feed, ()))),
+        f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id, key,
+        keys_path=f"{layers}/keys/{feed}" if feed in PARENT_KEY_COLUMNS else None,
+        key_cols=PARENT_KEY_COLUMNS.get(feed),
+    )
+
+
+def release_orphans(spark: SparkSession, feed: str, layers: str, released_by: int) -> None:
+    """Accept the waiting rows of ``feed`` whose parent has arrived by now, then those of
+    its own children.
+
+    ``released_by`` is a negative batch ID of its own, so that a replayed parent batch
+    rewrites what it released.  The queue is left to the feed's own batches: a row that
+    is accepted twice is one row to every reader.
+    """
+    waiting = _latest_snapshot(spark, f"{layers}/orphans/{feed}")
+    parent = read_layer(spark, f"{layers}/keys/{PARENT_FEED[feed]}")
+    if waiting is None or parent is None:
+        return
+    on = PARENT_KEYS[feed]
+    found = keep_with_parent(spark.read.parquet(waiting), parent.select(*on.values()), on)
+    if _store_accepted(found, feed, layers, released_by):
+        for child in (c for c, p in PARENT_FEED.items() if p == feed):
+            release_orphans(spark, child, layers, released_by)
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: str, layers: str) -> None:
     """Run one micro-batch of ``feed`` through bronze, the rules, the parent check
-    and the curated layers under ``layers``."""
+    and the curated layers under ``layers``, then release the orphans that waited for it."""
     batch = spread(batch).persist()
     try:
         write_bronze(batch, f"{layers}/bronze/{feed}", batch_id)
         cleansed = FD.CLEANSERS[feed](batch)
-        key = FD.FEED_KEYS_BY_NAME[feed]
         rule_cols = FD.RULES[feed] + ["blocking_issue_count"]
         valid = keep_valid(cleansed).select(*FD.COLUMNS[feed], *rule_cols)
         if feed in PARENT_KEYS:
-            # The parent check comes before de-duplication: the surviving copy of a
-            # key is the latest copy whose parent is accepted, so an orphaned newer
-            # copy never hides an older accepted one.  Orphaned copies wait in the
-            # queue and are checked again with every later batch.
+            # An orphaned newer copy never hides an older accepted one: parents are
+            # checked first, and orphaned copies wait in the queue.
             on = PARENT_KEYS[feed]
             queue = f"{layers}/orphans/{feed}"
             prev = _latest_snapshot(spark, queue, batch_id)
@@ -135,12 +168,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: st
                 matched, orphans = keep_with_parent(valid, parent, on), orphans_of(valid, parent, on)
             orphans.distinct().write.mode("overwrite").parquet(f"{queue}/{BATCH_COLUMN}={batch_id}")
             valid = matched
-        valid = latest_per_key(valid, key)
-        write_curated(
-            valid, f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id, key,
-            keys_path=f"{layers}/keys/{feed}" if feed in PARENT_KEY_COLUMNS else None,
-            key_cols=PARENT_KEY_COLUMNS.get(feed),
-        )
+        if _store_accepted(valid, feed, layers, batch_id):
+            for child in (c for c, p in PARENT_FEED.items() if p == feed):
+                # Odd and even IDs keep apart what police and court batches release.
+                release_orphans(spark, child, layers, -2 * batch_id - (1 if feed == "police" else 2))
     finally:
         batch.unpersist()
 
@@ -162,33 +193,30 @@ def run_feed(stream: DataFrame, feed: str, layers: str, checkpoint: str, trigger
 
 
 def ingest(spark: SparkSession, sources: dict[str, str], layers: str, checkpoints: str, fmt: str = "parquet",
-           trigger: dict | None = None) -> None:
-    """Run the three feeds' streams, parents first, until what has arrived is in."""
+           trigger: dict | None = None, options: dict[str, dict] | None = None) -> None:
+    """Run the three feeds' streams, parents first, until what has arrived is in.
+
+    ``options`` holds the source options of each feed, such as ``maxFilesPerTrigger`` to
+    bound a backlog's batches, or a message bus's servers and topic.
+    """
     for feed in ("police", "court", "corrections"):
         if feed not in sources:
             continue
-        q = run_feed(read_feed(spark, sources[feed], feed, fmt), feed, layers, f"{checkpoints}/{feed}", trigger)
-        q.awaitTermination()
-
-
-def gold_view(spark: SparkSession, layers: str, feed: str) -> DataFrame | None:
-    """The accepted rows of a feed as of now: gold with read-time de-duplication
-    (latest ingestion per business key, across batches)."""
-    gold = read_layer(spark, f"{layers}/gold/{feed}")
-    if gold is None:
-        return None
-    return latest_per_key(gold.select(*FD.COLUMNS[feed]), FD.FEED_KEYS_BY_NAME[feed])
+        stream = read_feed(spark, sources[feed], feed, fmt, (options or {}).get(feed))
+        run_feed(stream, feed, layers, f"{checkpoints}/{feed}", trigger).awaitTermination()
 
 
 def accepted_from_layers(spark: SparkSession, layers: str) -> dict[str, DataFrame | None]:
-    """Final accepted crimes, cases and records from the gold layers.  Cases and
-    records are re-checked against the final parents, so a parent that changed in
-    a later batch is honoured."""
-    crimes = gold_view(spark, layers, "police")
-    cases = gold_view(spark, layers, "court")
-    records = gold_view(spark, layers, "corrections")
-    if cases is not None and crimes is not None:
-        cases = keep_with_parent(cases, crimes, FD.COURT_PARENT)
-    if records is not None and cases is not None:
-        records = keep_with_parent(records, cases, FD.CORRECTIONS_PARENT)
-    return {"police": crimes, "court": cases, "corrections": records}
+    """Final accepted crimes, cases and records: the gold rows whose parent is among the
+    final parents, and of these the latest copy of each key."""
+    out: dict[str, DataFrame | None] = {}
+    for feed in ("police", "court", "corrections"):
+        rows = read_layer(spark, f"{layers}/gold/{feed}")
+        if rows is not None:
+            rows = rows.select(*FD.COLUMNS[feed])
+            parent = out.get(PARENT_FEED.get(feed, ""))
+            if parent is not None:
+                rows = keep_with_parent(rows, parent, PARENT_KEYS[feed])
+            rows = latest_per_key(rows, FD.FEED_KEYS_BY_NAME[feed])
+        out[feed] = rows
+    return out

@@ -108,9 +108,9 @@ def test_survivorship_takes_first_non_null_per_column(spark):
     assert out == {"E": ("a", "x"), "F": (None, None)}
 
 
-def test_dense_key_distributed_path_equals_row_number(spark):
+def test_dense_key_equals_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).cast("string").alias("v")).distinct()
-    fast = dense_key(df, ["v"], "k", single_task_limit=0).orderBy("v").collect()
+    fast = dense_key(df, ["v"], "k").orderBy("v").collect()
     ref = df.withColumn("k", F.row_number().over(Window.orderBy("v"))).orderBy("v").collect()
     assert [(r["v"], r["k"]) for r in fast] == [(r["v"], r["k"]) for r in ref]
 
@@ -150,3 +150,25 @@ def test_lookup_any_tolerates_repeated_loads(spark):
     fact = spark.createDataFrame([(1, 10), (1, 10), (2, 20)], "k int, v int")
     dim = spark.createDataFrame([(1, "a"), (1, "a"), (3, "c")], "k int, name string")
     assert sorted(tuple(r) for r in lookup_any(fact, dim, "k").collect()) == [(1, 10, "a")]
+
+
+def test_line_kind_takes_exactly_one_object(spark):
+    from casetrail.sources.landing import line_kind
+
+    # Made-up lines, most of them deliberately broken.
+    kinds = {
+        '{"a":1}': "object", ' {"a":1}\t': "object", '{"a":1}\r': "object", '{"a":1,"a":2}': "object", "{}": "object",
+        '{"a":1} {"b":2}': "invalid", '{"a":1}}': "invalid", '{"a":1} junk}': "invalid", '{"a":1},': "invalid",
+        '{"a":1},{"b":2}': "invalid", '{"a":1}] [': "invalid", '{"a":1}} {': "invalid", "[]": "invalid",
+        "null": "invalid", "{bad": "invalid", '"x"': "invalid", " ": "blank", "\ufeff": "blank",
+    }
+    df = spark.createDataFrame([(x,) for x in kinds], "line string")
+    got = {r["line"]: r["kind"] for r in df.select("line", line_kind(F.col("line")).alias("kind")).collect()}
+    assert got == kinds
+
+
+def test_ingestion_times_need_a_date(spark):
+    from casetrail.functions.dates import parse_timestamp
+
+    df = spark.createDataFrame([("12:30",), ("2026-01-05T01:02:03.000004+02:00",), ("2026-01-05",)], "t string")
+    assert [r[0] is None for r in df.select(parse_timestamp(F.col("t"))).collect()] == [True, False, True]

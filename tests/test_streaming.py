@@ -81,6 +81,35 @@ def test_stream_equals_batch_with_restart_and_replay(spark, feeds, batch_truth):
     same(accepted_from_layers(spark, lake)["court"], batch_truth["court"])
 
 
+def test_children_that_arrive_first_are_accepted(spark, feeds, batch_truth):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for feed in ("corrections", "court", "police"):  # nothing follows the last parent
+        process_batch(spark, feeds[feed], 0, feed, root)
+    got = accepted_from_layers(spark, root)
+    for feed in ("police", "court", "corrections"):
+        same(got[feed], batch_truth[feed])
+
+
+def test_record_stays_when_its_case_changes_defendant(spark, feeds, batch_truth):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    record = batch_truth["corrections"].orderBy("record_id").first()
+    case = feeds["court"].filter(F.col("case_id") == record["linked_case_id"])
+    first = feeds["corrections"].filter(F.upper(F.trim("record_id")) == record["record_id"])
+    # Made-up later copies that name another person, in the case and then in the record.
+    person = F.lit("123456789")
+    late = F.lit("2030-01-01T00:00:00.000000+00:00")
+    other_case = case.withColumn("defendant", F.col("defendant").withField("national_id", person)).withColumn("_ingested_at", late)
+    other = first.withColumn("defendant", F.col("defendant").withField("national_id", person))
+    process_batch(spark, feeds["police"], 0, "police", root)
+    process_batch(spark, case, 0, "court", root)
+    process_batch(spark, first.unionByName(other), 0, "corrections", root)
+    process_batch(spark, other_case, 1, "court", root)
+    got = accepted_from_layers(spark, root)["corrections"]
+    want = FD.accepted(feeds["police"], case.unionByName(other_case), first.unionByName(other))[2]
+    assert want.count() == 1
+    same(got, want)
+
+
 def test_bronze_keeps_every_row_by_ingestion_date(spark, feeds):
     from casetrail.plans.layers import bronze_partitions
 
