@@ -13,6 +13,7 @@ Layout:
     plans/      the feeds' rules, the star, the reports and the models
     streaming/  Structured Streaming jobs over the feeds
     ml/         model features, fits, evaluations and their jobs
+    llm/        preparing text corpora for language-model training
     jobs.py     every job as a function of (SparkSession, input folder)
 """
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import exact_age
+from ..ml.concurrency import run_concurrently
 from ..operators.joins import lookup_key
 from ..operators.keys import dense_key
 from ..operators.quality import require_columns
@@ -261,25 +262,28 @@ def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame |
     if spine.isEmpty():
         raise ValueError("case spine is empty")
     dims = {
-        "dim_date": dim_date(spine),
-        "dim_crime_type": dim_crime_type(spine),
-        "dim_city": dim_city(spine),
-        "dim_geolocation": dim_geolocation(spine),
-        "dim_court": dim_court(spine),
-        "dim_judge": dim_judge(cases),
-        "dim_officer": dim_officer(crimes),
-        "dim_victim": dim_victim(spine),
-        "dim_defendant": dim_defendant(spine, records),
-        "dim_sentence_type": dim_sentence_type(spine),
-        "dim_verdict_type": dim_verdict_type(spine),
-        "dim_release_reason": dim_release_reason(spine),
+        "dim_date": lambda: dim_date(spine),
+        "dim_crime_type": lambda: dim_crime_type(spine),
+        "dim_city": lambda: dim_city(spine),
+        "dim_geolocation": lambda: dim_geolocation(spine),
+        "dim_court": lambda: dim_court(spine),
+        "dim_judge": lambda: dim_judge(cases),
+        "dim_officer": lambda: dim_officer(crimes),
+        "dim_victim": lambda: dim_victim(spine),
+        "dim_defendant": lambda: dim_defendant(spine, records),
+        "dim_sentence_type": lambda: dim_sentence_type(spine),
+        "dim_verdict_type": lambda: dim_verdict_type(spine),
+        "dim_release_reason": lambda: dim_release_reason(spine),
     }
-    # Materialise each dimension once: the fact reads the stored copies.
-    stored = {}
-    for name, df in dims.items():
+
+    def store(name: str) -> DataFrame:
         path = f"{work}/tables/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.parquet(path)
+        dims[name]().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    # The dimensions do not depend on each other and most are small, so they are built side
+    # by side; each is stored once, and the fact reads the stored copies.
+    stored = dict(zip(dims, run_concurrently([lambda name=name: store(name) for name in dims])))
     fact_path = f"{work}/tables/fact_crime_case"
     fact_crime_case(spine, stored).write.mode("overwrite").parquet(fact_path)
     stored["fact_crime_case"] = spark.read.parquet(fact_path)
