@@ -15,7 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -191,13 +191,14 @@ def fit_toxicity(sample: DataFrame, decoder: Decoder) -> ToxicityModel:
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            own = [sorted(number[f] for f in text_features(t.as_py(), decoder) & number.keys()) for t in b.column(0)]
-            yield pa.record_batch([b.column(1), pa.array(own, pa.list_(pa.int32()))], ["label", "features"])
+            # As bytes, which take the driver far less memory than lists of numbers.
+            own = [np.array(sorted(number[f] for f in text_features(t.as_py(), decoder) & number.keys()), "<i4").tobytes() for t in b.column(0)]
+            yield pa.record_batch([b.column(1), pa.array(own, pa.binary())], ["label", "features"])
 
-    docs = sample.mapInArrow(present, "label int, features array<int>").collect()
+    docs = sample.mapInArrow(present, "label int, features binary").collect()
     labels = np.array([r[0] for r in docs], float)
-    rows = np.repeat(np.arange(len(docs)), [len(r[1]) for r in docs])
-    columns = np.fromiter(chain.from_iterable(r[1] for r in docs), np.int64, len(rows))
+    rows = np.repeat(np.arange(len(docs)), [len(r[1]) // 4 for r in docs])
+    columns = np.frombuffer(b"".join(r[1] for r in docs), "<i4")
     # Words that clean documents use as often say nothing.
     there, bad = np.bincount(columns, minlength=len(features)), np.bincount(columns, labels[rows], len(features))
     telling = bad * len(labels) > 3 * there * max(1.0, labels.sum())
