@@ -118,6 +118,7 @@ release_reasons = _report(R.release_reasons)
 release_reasons_by_type = _report(R.release_reasons_by_type)
 release_trend = _report(R.release_trend)
 age_profile = _report(R.age_profile)
+age_by_role = _report(R.age_by_role)
 bail_and_fines = _report(R.bail_and_fines)
 key_insights = _report(R.key_insights)
 officer_workload = _report(R.officer_workload)
@@ -131,6 +132,35 @@ def filtered_case_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.filtered_case_view(_star(spark, data_dir), EXAMPLE_FILTERS)
 
 
+def month_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that a daily report of the example slice can offer."""
+    return R.month_options(_star(spark, data_dir), EXAMPLE_FILTERS)
+
+
+def fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by crime month and read it back."""
+    from .plans.monthly import store_by_month
+    from .session import new_work_dir
+
+    star = _star(spark, data_dir)
+    return store_by_month(star["fact_crime_case"], star["dim_date"], new_work_dir(spark, "fact-by-month"))
+
+
+def prison_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People held in each prison on the first day of every month."""
+    from .plans.custody import prison_population as count_inmates
+
+    return count_inmates(ST.accepted_for(spark, data_dir)["records"])
+
+
+def crime_to_custody_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported crimes followed through court, conviction, prison and release."""
+    from .plans.custody import crime_to_custody_funnel as follow
+
+    acc = ST.accepted_for(spark, data_dir)
+    return follow(acc["crimes"], acc["cases"], acc["records"])
+
+
 # --- ingestion ---------------------------------------------------------------------
 
 _LAYERS: dict[tuple, str] = {}
@@ -203,6 +233,14 @@ def orphan_replay_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_queue(feeds["court"], feeds["corrections"], acc["crimes"], acc["cases"])
 
 
+def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store messages that break a blocking rule; what each business ID's messages break."""
+    from .plans.quarantine import quarantine
+    from .session import new_work_dir
+
+    return quarantine(_feeds(spark, data_dir), new_work_dir(spark, "quarantine"))
+
+
 def layer_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows per layer and feed after ingestion, growth and a health verdict."""
     from .plans.layers import layer_audit

@@ -125,6 +125,18 @@ def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.cluster_summary(_stand_in_clusters(spark, data_dir))
 
 
+def fitted_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile and summary of the clusters that ``case_clustering`` fits, in one table."""
+    s = _state(spark, data_dir)
+
+    def build() -> DataFrame:
+        labels = _clusters(spark, data_dir).assignments.select("crime_case_key", "cluster")
+        assigned = _base(spark, data_dir).join(labels, "crime_case_key")
+        return M.cluster_profile(assigned).join(M.cluster_summary(assigned).drop("cases"), "cluster")
+
+    return _stored(spark, s, "fitted_cluster_profile", build)
+
+
 def _clean_extract(spark, data_dir) -> DataFrame:
     s = _state(spark, data_dir)
     return _stored(spark, s, "extract_clean", lambda: X.clean_extract(load_table(spark, data_dir, "crime_extract")))
@@ -257,10 +269,17 @@ def scaled_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scaled(spark, data_dir)
 
 
+def _located(spark, data_dir):
+    """Scaled coordinates of the rows that have a finite place, which the models are fitted on."""
+    s = _state(spark, data_dir)
+    finite = [F.abs(F.col(c)) < float("inf") for c in ("latitude", "longitude")]  # NaN is the greatest number
+    return _stored(spark, s, "located", lambda: X.scale_coordinates(_clean_extract(spark, data_dir).where(finite[0] & finite[1])))
+
+
 def _geo(spark, data_dir) -> dict:
     s = _state(spark, data_dir)
     if "geo" not in s:
-        models = X.geo_models(_scaled(spark, data_dir))
+        models = X.geo_models(_located(spark, data_dir))
         for name, m in models.items():
             m.model.write().overwrite().save(f"{s['work']}/saved/{name}")
         s["geo"] = models
@@ -270,10 +289,17 @@ def _geo(spark, data_dir) -> dict:
 def geo_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three 16-cluster location labels added to every scaled extract row."""
     s = _state(spark, data_dir)
-    out = X.attach_clusters(_scaled(spark, data_dir), _geo(spark, data_dir))
+    out = X.attach_clusters(_located(spark, data_dir), _geo(spark, data_dir))
     return _stored(spark, s, "geo_enriched", lambda: out)
 
 
+def enriched_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned extract row with its three location labels; NULL without a place."""
+    s = _state(spark, data_dir)
+    return _stored(spark, s, "enriched_extract", lambda: _clean_extract(spark, data_dir).join(
+        geo_clustering(spark, data_dir), "extract_id", "left"))
+
+
 def geo_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster sizes and silhouette of k-means, k = 16."""
     return X.cluster_sizes(_geo(spark, data_dir)["kmeans"])
@@ -373,7 +399,7 @@ def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _state(spark, data_dir)
     geo = _geo(spark, data_dir)
     t = _topics(spark, data_dir)
-    pts = X._points(_scaled(spark, data_dir))
+    pts = X._points(_located(spark, data_dir))
     tokens = _tokens(spark, data_dir)
     saved = [("kmeans", geo["kmeans"].model, KMeansModel, pts, "prediction"),
              ("bisecting", geo["bisecting"].model, BisectingKMeansModel, pts, "prediction"),

@@ -110,9 +110,10 @@ CORRECTIONS_FIELDS = {
 }
 
 
-def cleanse_police(raw: DataFrame) -> DataFrame:
-    """Flatten, trim, parse and flag police messages (silver shape, before the gate)."""
-    df = clean_strings(flatten(raw, POLICE_FIELDS))
+def cleanse_police(raw: DataFrame, keep=()) -> DataFrame:
+    """Flatten, trim, parse and flag police messages (silver shape, before the gate).
+    Columns of ``raw`` named in ``keep`` are carried along."""
+    df = clean_strings(flatten(raw, POLICE_FIELDS | {c: c for c in keep}))
     crime_ts = parse_timestamp(F.col("crime_date_raw"), CRIME_TIME_LAYOUT)
     df = df.withColumns(
         {
@@ -138,10 +139,10 @@ def cleanse_police(raw: DataFrame) -> DataFrame:
     )
 
 
-def cleanse_court(raw: DataFrame) -> DataFrame:
+def cleanse_court(raw: DataFrame, keep=()) -> DataFrame:
     """Flatten, trim, parse and flag court messages.  An unparseable birth date
     passes (the age check then has nothing to compare)."""
-    df = clean_strings(flatten(raw, COURT_FIELDS))
+    df = clean_strings(flatten(raw, COURT_FIELDS | {c: c for c in keep}))
     df = df.withColumns(
         {
             "verdict_date": parse_date(F.col("verdict_date_raw"), VERDICT_DATE_LAYOUTS),
@@ -168,10 +169,10 @@ def cleanse_court(raw: DataFrame) -> DataFrame:
     )
 
 
-def cleanse_corrections(raw: DataFrame) -> DataFrame:
+def cleanse_corrections(raw: DataFrame, keep=()) -> DataFrame:
     """Flatten, trim, parse and flag corrections messages.  A release on the start
     date passes; an absent release means the person is still imprisoned."""
-    df = clean_strings(flatten(raw, CORRECTIONS_FIELDS))
+    df = clean_strings(flatten(raw, CORRECTIONS_FIELDS | {c: c for c in keep}))
     df = df.withColumns(
         {
             "defendant_national_id": canonical_id(F.col("defendant_id_raw")),

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import cents, round_ratio
-from ..operators.aggregates import composition, period_change, share_of_total, top_k
+from ..operators.aggregates import composition, period_change, share_of_total, top_k, unpivot_measures
 
 
 @dataclass(frozen=True)
@@ -84,13 +84,20 @@ def _join_dim(f: DataFrame, star: dict, name: str, how: str = "inner") -> DataFr
 
 
 def case_view(star: dict, dims=(), dates=(), filters: Filters | None = None, fact: DataFrame | None = None) -> DataFrame:
-    """The fact inner-joined to the named dimensions and date roles, then filtered."""
+    """The fact inner-joined to the named dimensions and date roles, then filtered.
+
+    A ``fact`` stored by crime month (``plans.monthly``) is read only for the years asked for.
+    """
     dims, dates = list(dims), list(dates)
     if filters is not None:
         dims += [d for d in ("crime_type", "city") if d not in dims]
         if filters.date_role not in dates:
             dates.append(filters.date_role)
     f = star["fact_crime_case"] if fact is None else fact
+    if "crime_month" in f.columns:
+        if filters is not None and filters.years and filters.date_role == "crime":
+            f = f.filter(F.year("crime_month").isin(list(filters.years)))
+        f = f.drop("crime_month")  # the date dimension has a column of this name
     for d in dims:
         f = _join_dim(f, star, d)
     for role in dates:
@@ -156,6 +163,12 @@ def filter_options(star: dict) -> DataFrame:
     return opts.select("filter", "value", F.row_number().over(w).cast("int").alias("position"))
 
 
+def month_options(star: dict, filters: Filters | None = None) -> DataFrame:
+    """The calendar months in which a case of the selection falls, all years together."""
+    v = case_view(star, filters=filters or Filters())
+    return v.select(F.col("crime_month").alias("month"), F.col("crime_month_name").alias("month_name")).distinct()
+
+
 def overview_totals(star: dict, filters: Filters | None = None) -> DataFrame:
     f = case_view(star, filters=filters) if filters else star["fact_crime_case"]
     return f.agg(
@@ -492,6 +505,16 @@ def age_profile(star: dict, filters: Filters | None = None) -> DataFrame:
     )
 
 
+def age_by_role(star: dict, filters: Filters | None = None) -> DataFrame:
+    """Mean age of victims and of defendants per crime type, one row per role.  Unlike in
+    ``age_profile``, a case with only one of the two ages counts for that role."""
+    v = case_view(star, ["victim", "defendant"], filters=filters or Filters())
+    means = v.groupBy("crime_type").agg(*[
+        round_ratio(F.sum(age), F.count(age), 1).alias(role)
+        for role, age in (("Victim", "victim_age"), ("Defendant", "defendant_age"))])
+    return unpivot_measures(means, ["crime_type"], ["Victim", "Defendant"], "role", "average_age")
+
+
 def bail_and_fines(star: dict, filters: Filters | None = None) -> DataFrame:
     """Mean and count of non-negative bail and fine amounts per type (sums in cents)."""
     v = case_view(star, ["crime_type"], filters=filters)
@@ -703,6 +726,14 @@ REPORT_SQL = {
         f"FROM (SELECT ct.crime_type, CASE WHEN f.bail_amount >= 0 THEN CAST(round(f.bail_amount * 100) AS BIGINT) END AS bail, "
         f"CASE WHEN f.fine_amount >= 0 THEN CAST(round(f.fine_amount * 100) AS BIGINT) END AS fine FROM {_F} {_CT}) GROUP BY ALL"
     ),
+    "month_options": (
+        f"SELECT DISTINCT dc.month, dc.month_name FROM {_F} {_CT} {_CI} {_DC} WHERE dc.year IN (2023) AND ct.crime_type IN ('Theft', 'Fraud')"
+    ),
+    "age_by_role": " UNION ALL ".join(
+        f"SELECT ct.crime_type, '{role}' AS role, {_rr(f'sum({age})', f'count({age})', scale=1, places=1)} AS average_age "
+        f"FROM {_F} {_CT} {_CI} {_DC} {_VI} {_DF} GROUP BY ct.crime_type"
+        for role, age in (("Victim", "vi.victim_age"), ("Defendant", "df.defendant_age"))
+    ),
     "officer_workload": (
         f"SELECT o.officer_id, o.officer_name, o.badge_number, count(DISTINCT f.crime_case_key) AS cases, "
         f"{_rr('count(DISTINCT f.crime_case_key)', 'sum(count(DISTINCT f.crime_case_key)) OVER ()')} AS pct "
