@@ -4,9 +4,10 @@ The rules form a decision list: each is a conjunction of thresholds on a documen
 statistics, and the first that fits rejects the document.  They are learned by
 sequential covering.  A rule grows, condition by condition, by what separates bad from
 good documents best; it is pruned on labelled documents that it has not seen; and what
-it covers is set aside before the next rule is sought.  Every step is an aggregation over
-the labelled statistics, and the result is an ordinary conditional expression that can
-be read, stored and run on any table.
+it covers is set aside before the next rule is sought.  A rule that is not precise enough
+is dropped, and the next one begins with another condition.  Every step is an aggregation
+over the labelled statistics, and the result is an ordinary conditional expression that
+can be read, stored and run on any table.
 """
 
 from __future__ import annotations
@@ -87,9 +88,12 @@ def learn_rules(measured: DataFrame) -> list[Rule]:
     ])) if any(cuts.values()) else None
     bad, good = F.count_if(F.col("_label") == 0), F.count_if(F.col("_label") != 0)
     rules: list[Rule] = []
+    # Measures and sides that began a rule that was not precise enough on the rows left.
+    tried: set[tuple[str, bool]] = set()
     left = measured
     while binned is not None and len(rules) < MAX_RULES:
         rule: Rule = ()
+        first = None
         for _ in range(MAX_CONDITIONS):
             grown = left.where(~F.col("_prune") & _fits(rule, measures))
             bins = grown.select("_label", binned.alias("b")).groupBy("b.measure", "b.bin").agg(bad.alias("bad"), good.alias("good")).collect()
@@ -103,10 +107,11 @@ def learn_rules(measured: DataFrame) -> list[Rule]:
                 for k, cut in enumerate(cuts[m]):
                     below = [a + b for a, b in zip(below, own.get(k, (0, 0)))]
                     for above, (p, n) in ((False, below), (True, (total[0] - below[0], total[1] - below[1]))):
-                        if p >= MIN_COVERED and (g := _gain(p, n, *total)) > best + 1e-9:
+                        if p >= MIN_COVERED and (rule or (m, above) not in tried) and (g := _gain(p, n, *total)) > best + 1e-9:
                             best, choice = g, Condition(m, above, float(cut))
             if choice is None:
                 break
+            first = first or choice[:2]
             # A tighter cut on the same side takes the place of the earlier one.
             rule = (*(c for c in rule if c[:2] != choice[:2]), choice)
         if not rule:
@@ -119,16 +124,19 @@ def learn_rules(measured: DataFrame) -> list[Rule]:
         worth = [((seen[f"{k}_0"] - seen[f"{k}_1"]) / max(1, seen[f"{k}_0"] + seen[f"{k}_1"]), -k) for k in range(len(starts))]
         k = -max(worth)[1]
         if seen[f"{k}_0"] < MIN_PRECISION * max(1, seen[f"{k}_0"] + seen[f"{k}_1"]):
-            break
+            tried.add(first)
+            continue
         rules.append(starts[k])
+        tried.clear()
         left = left.where(~_fits(starts[k], measures))
     return rules
 
 
 def fit_quality_rules(documents: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> list[Rule]:
     """Learn rules from the documents that ``labels`` (doc_id, quality) marks, about
-    ``most`` of them; a third is kept for pruning."""
-    sample = with_text_stats(labelled_sample(documents, labels, "quality", most)).select(
+    ``most`` of them; a third is kept for pruning.  Those that :func:`too_poor` rejects need
+    no rule and are left out."""
+    sample = with_text_stats(labelled_sample(documents, labels, "quality", most)).where(~too_poor()).select(
         *[F.expr(e).alias(m) for m, e in MEASURES.items()], "_label", (F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) == 0).alias("_prune"))
     return learn_rules(stored(sample, "labelled-measures").coalesce(4))
 

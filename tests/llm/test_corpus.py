@@ -176,6 +176,23 @@ def test_learned_rules_reject_junk_and_keep_prose(spark, marked, odd, nothing):
     assert judged.count() == odd.count() and judged.where("_failed").count() >= 8
 
 
+def test_rules_are_sought_past_one_that_is_not_precise(spark):
+    # Made-up measures: most bad rows shout, as do a few good ones; the other bad rows are full of signs.
+    rows = [(0, 0.9, 0.0)] * 200 + [(1, 0.9, 0.0)] * 20 + [(0, 0.0, 2.0)] * 60 + [(1, 0.0, 0.0)] * 600
+    table = spark.createDataFrame([(*r, i % 3 == 0) for i, r in enumerate(rows)], "_label int, upper_share double, symbols_per_word double, _prune boolean")
+    rules = quality_rules.learn_rules(table.withColumns({m: F.lit(0.5) for m in quality_rules.MEASURES if m not in table.columns}))
+    assert [[c[:2] for c in r] for r in rules] == [[("symbols_per_word", True)]]
+
+
+def test_repetitive_documents_need_no_rule(spark):
+    # Made-up documents: the bad ones only repeat themselves.
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, f"{t} {t}" if i % 3 == 0 else t, int(i % 3 > 0)) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    rules = quality_rules.fit_quality_rules(docs, docs.select("doc_id", "quality"))
+    assert rules == [] and quality_rules.keep_quality(docs, rules).where("quality = 0").isEmpty()
+
+
 def test_discriminant_on_held_out_documents(spark, marked, odd):
     scored = quality_discriminant.score_quality(marked, marked.select("doc_id", "quality")).where(quality_discriminant.fold() == 0)
     right = scored.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0]
