@@ -4,8 +4,9 @@ Insults are often written so that word lists miss them: with digits and signs fo
 letters, with gaps between letters, or with letters drawn out.  Such spellings are
 treated as a noisy channel.  Each one is a lattice of the letters that it may stand for,
 and the Viterbi path through it under a character language model of the corpus is the
-word that was meant.  A logistic model over words and word beginnings then scores the
-restored text.
+word that was meant.  Where a word ends can be in doubt: a letter beside a spaced-out word
+may be a word of its own, and a sign may be just a sign.  Then every reading counts.  A
+logistic model over words and word beginnings scores the restored text.
 """
 
 from __future__ import annotations
@@ -40,11 +41,16 @@ LEET = {
     "@": "a", "$": "s", "!": "i", "+": "t", "|": "il", "(": "c",
 }
 REPLACED, SHORTENED = -1.0, -4.0  # log-probabilities of a sign, and of a doubled letter
+# Words of one letter, which may stand beside a spaced-out word, and how many in a row.
+ALONE, MOST_ALONE = "aioru", 3
+# More signs than these after the last letter are a number or a line, not letters.
+TAIL_SIGNS = 12
 _SIGNS = rb"0-9@$!+|("
 _DISGUISED = re.compile(
     rb"(?<![a-z" + _SIGNS + rb"])(?:"
     rb"[a-z]([ ._*\-])[a-z0-9@$!+](?:\1[a-z0-9@$!+])+(?![a-z0-9])"  # gaps between single letters
-    rb"|(?=[" + _SIGNS + rb"]*[a-z])(?=[a-z]*[" + _SIGNS + rb"]+[a-z])[a-z" + _SIGNS + rb"]*[a-z]"  # signs among letters
+    rb"(?:(?<! .)|(?![._*\-][a-z0-9](?![a-z0-9])))"  # without the first letter of a word with other gaps
+    rb"|(?=[" + _SIGNS + rb"]*[a-z])(?=[a-z]*[" + _SIGNS + rb"])[a-z" + _SIGNS + rb"]+"  # signs among or after letters
     rb"|[a-z]*?([a-z])\2\2[a-z]*)"  # drawn-out letters
 )
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -90,14 +96,30 @@ class Decoder:
     known: dict[bytes, bytes] = field(default_factory=dict)
 
     def restore(self, spelling: bytes) -> bytes:
-        """The word that a disguised spelling (in lower case) most probably stands for."""
-        if (word := self.known.get(spelling)) is None:
-            word = self._decode(re.sub(rb"[ ._*\-]", b"", spelling).decode())
+        """The words that a disguised spelling (in lower case) may stand for, with spaces
+        between them."""
+        if (words := self.known.get(spelling)) is None:
+            words = b" ".join(self._readings(spelling.decode()))
             if len(spelling) < 40 and len(self.known) < 100_000:
-                self.known[spelling] = word
-        return word
-
-    def _decode(self, signs: str) -> bytes:
+                self.known[spelling] = words
+        return words
+
+    def _readings(self, spelling: str) -> list[bytes]:
+        if spelling[1] in " ._*-":
+            letters = spelling[::2]
+            before, after = (min(MOST_ALONE, len(letters) - len(rest)) for rest in (letters.lstrip(ALONE), letters.rstrip(ALONE)))
+            parts = {letters[i:len(letters) - j] for i in range(before + 1) for j in range(after + 1)}
+            return [w for part in sorted(parts) if len(part) > 2 for w in self._decode(part, len(part))]
+        if spelling.isalpha():
+            return self._decode(spelling, len(spelling))
+        word = spelling.rstrip("".join(LEET))
+        plain = word.isalpha() and not re.search(r"(.)\1\1", word)
+        return [spelling.encode(), *self._decode(spelling[:len(word) + TAIL_SIGNS], len(word) + plain)]
+
+    def _decode(self, signs: str, least: int) -> list[bytes]:
+        """The most probable word for all ``signs``, and for each beginning of ``least`` or
+        more that does not end among equal signs."""
+        found, at = [], 0
         # State: the last two letters; value: log-probability and the path to it.
         best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for sign, run in groupby(signs):
@@ -116,12 +138,15 @@ class Decoder:
                         if state not in step or p > step[state][0]:
                             step[state] = (p, way)
             best = step
-        path = max(best.items(), key=lambda s: s[1][0] + self.model[s[0][0], s[0][1], 0])[1][1]
-        out = []
-        while path:
-            path, letter = path
-            out.append(letter)
-        return "".join(reversed(out)).encode()
+            at += n
+            if at >= least:
+                path = max(best.items(), key=lambda s: s[1][0] + self.model[s[0][0], s[0][1], 0])[1][1]
+                out = []
+                while path:
+                    path, letter = path
+                    out.append(letter)
+                found.append("".join(reversed(out)).encode())
+        return found
 
     def text(self, raw: bytes) -> bytes:
         """A whole UTF-8 text in lower case with its disguised words restored."""

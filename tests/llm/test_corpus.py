@@ -265,6 +265,19 @@ def test_disguised_words_are_restored_and_scored(spark, marked, odd):
     assert toxicity.score_toxicity(odd, labels.limit(0)).where("score between 0 and 0.5").count() == odd.count()
 
 
+def test_words_end_where_they_may_in_disguised_text():
+    # Made-up disguises of two mild insults, under a letter model of a few plain sentences.
+    plain = b" you are a moron and an idiot , i am not an idiot and he is a good man " * 20
+    classes = toxicity._CLASS[np.frombuffer(plain, np.uint8)]
+    counts = np.zeros((toxicity._CLASSES,) * 3)
+    np.add.at(counts, (classes[:-2], classes[1:-1], classes[2:]), 1)
+    decoder = toxicity.Decoder(toxicity.letter_model(counts))
+    for text, word in [(b"you are a m o r o n", b"moron"), (b"u r a m-o-r-o-n", b"moron"), (b"you m o r o n i am not", b"moron"), (b"an idio7", b"idiot"),
+                       (b"1d107", b"idiot"), (b"1d107!!", b"idiot"), (b"idiot!", b"idiot"), (b"idiot|moron", b"moron"), (b"idiiiiot!", b"idiot"), (b"a m0r0n 5", b"moron")]:
+        assert b"=" + word in toxicity.text_features(text, decoder), text
+    assert toxicity.text_features(b"good 1234567890 x" + b"1" * 10_000, decoder) >= {b"=good", b"=x"}
+
+
 def test_secrets_equal_plain_searches(spark, odd):
     assign = r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rng = random.Random(3)
