@@ -20,7 +20,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import component_roots
@@ -151,6 +151,14 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return runs.mapInArrow(compare, "u long, v long")
 
 
+def _linked(docs: DataFrame, first: Column, radius: int) -> DataFrame:
+    """Each different fingerprint of ``docs`` with the aggregate ``first`` of its rows and
+    ``root``, a fingerprint that all linked ones share; NULL if there is no link."""
+    distinct = stored(docs.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
+    roots = stored(component_roots(near_links(distinct.select("fingerprint"), radius)), "roots")
+    return distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row per row of ``documents``: doc_id, fingerprint (16 hexadecimal digits) and
     component_id, the smallest doc_id that links lead to, itself included.
@@ -159,27 +167,31 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     NULL doc_id are grouped too, but never name a group unless it has no other id.
     """
     docs = stored(fingerprints(documents, shingle_words), "fingerprints")
-    distinct = stored(docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    roots = stored(component_roots(near_links(distinct.select("fingerprint"), radius)), "roots")
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    least = linked.where("root is not null").groupBy("root").agg(F.min("first_id").alias("group_id"))
+    linked = _linked(docs, F.min("doc_id"), radius)
+    least = linked.where("root is not null").groupBy("root").agg(F.min("first").alias("group_id"))
     groups = linked.join(least, "root", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
+        "fingerprint", F.coalesce("group_id", "first").alias("component_id"))
     return docs.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``documents`` with one document of each group: the one with the smallest doc_id.
+    """``documents`` with exactly one row of each group: the one with the smallest doc_id, or
+    one without a doc_id if the group has no other.
 
-    Of repeated rows with that id one stays.  Rows with a NULL doc_id cannot be told
-    apart by it and all stay.
+    A row is known by its doc_id and a hash of its text, so rows of different groups may
+    share a doc_id.
     """
-    groups = near_duplicate_groups(documents, shingle_words, radius)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
+    text_hash = F.xxhash64("text")
+    rows = documents.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text")
+    docs = stored(fingerprints(rows, shingle_words), "fingerprints").select("doc_id.*", "fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "text_hash"))
+    firsts = _linked(docs, first, radius).groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
+    kept = firsts.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash"))
     return (
-        documents.where("doc_id is not null").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        .union(documents.where("doc_id is null"))
+        documents.withColumn("_text_hash", text_hash)
+        .join(kept, F.expr("doc_id <=> _kept_id and _text_hash = _kept_hash"), "left_semi")
+        .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
     )
 
 

@@ -92,6 +92,13 @@ def test_fingerprints_and_groups(spark, odd, nothing):
     assert simhash.near_duplicate_groups(nothing).count() == 0
 
 
+def test_every_group_keeps_one_document(spark):
+    a, b, c = ("red boats sail far out at sea", "nine old men play cards all night", "my left shoe has a hole in it")
+    rows = [(1, a), (2, a), (1, b), (1, b), (None, b), (None, c), (None, c), (None, c.upper())]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    same_rows([(r.doc_id, r.text.lower()) for r in kept], [(1, a), (1, b), (None, c)])
+
+
 def test_tiles_find_every_near_fingerprint(spark):
     rng = np.random.default_rng(0)
     seeds = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
