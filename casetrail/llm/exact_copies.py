@@ -56,6 +56,8 @@ def update_registry(spark: SparkSession, files: str, schema, registry: str,
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    # A store per task need not reserve megabytes of disk before it has anything to keep.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     arriving = session.readStream.schema(schema).parquet(files)
     entries = _located(arriving, digest).groupBy("digest").agg(*_copies())
     changed = f"{registry}/entries"
