@@ -161,6 +161,21 @@ def crime_to_custody_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow(acc["crimes"], acc["cases"], acc["records"])
 
 
+def reoffence_after_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every release from prison, the person's next crime and the days observed since."""
+    from .plans.custody import reoffence_after_release as follow
+
+    acc = ST.accepted_for(spark, data_dir)
+    return follow(acc["crimes"], acc["cases"], acc["records"])
+
+
+def near_repeat_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of crimes of one type within 14 days and 1,000 metres."""
+    from .plans.near_repeats import near_repeat_crimes as pair
+
+    return pair(ST.accepted_for(spark, data_dir)["crimes"])
+
+
 # --- ingestion ---------------------------------------------------------------------
 
 _LAYERS: dict[tuple, str] = {}
@@ -168,21 +183,35 @@ _LAYERS: dict[tuple, str] = {}
 
 def layers_for(spark: SparkSession, data_dir: str) -> str:
     """Stream the three feeds of ``data_dir`` into fresh bronze, silver and gold
-    layers once per application, parents first, and return the layers folder."""
-    from .session import configure_session, new_work_dir
-    from .sources.feeds import FEED_TABLES, feeds_version, table_path
-    from .streaming.jobs import ingest
+    layers once per application, and return the layers folder."""
+    from .session import configure_session
+    from .sources.feeds import feeds_version
 
     configure_session(spark)
     key = feeds_version(spark, data_dir)
     if key not in _LAYERS:
-        root = new_work_dir(spark, "layers")
-        sources = {feed: table_path(data_dir, table) for feed, table in FEED_TABLES.items()}
-        ingest(spark, sources, f"{root}/data", f"{root}/checkpoints")
-        _LAYERS[key] = root
+        _LAYERS[key] = _new_layers(spark, data_dir)
     return _LAYERS[key]
 
 
+def _new_layers(spark: SparkSession, data_dir: str) -> str:
+    from .session import new_work_dir
+    from .sources.feeds import FEED_TABLES, exists, table_path
+    from .streaming.jobs import ingest
+
+    root = new_work_dir(spark, "layers")
+    sources = {feed: table_path(data_dir, table) for feed, table in FEED_TABLES.items()}
+    ingest(spark, {f: p for f, p in sources.items() if exists(spark, p)}, f"{root}/data", f"{root}/checkpoint")
+    return root
+
+
+def compact_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feeds and merge what that leaves; rows and files of each partition."""
+    from .plans.layers import compact_layers as merge
+
+    return merge(spark, f"{_new_layers(spark, data_dir)}/data")
+
+
 def _ingested(feed: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         from .streaming.jobs import accepted_from_layers
@@ -216,6 +245,13 @@ def stream_batch_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_funnel(_feeds(spark, data_dir), acc["crimes"], acc["cases"])
 
 
+def orphan_resolution_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ingestion batches children waited for their parents, per feed."""
+    from .plans.layers import orphan_resolution_latency as wait
+
+    return wait(_feeds(spark, data_dir))
+
+
 def bronze_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every message to bronze by UTC ingestion date; rows per feed and partition."""
     from .plans.layers import bronze_partitions as write_and_count
@@ -257,14 +293,36 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "landing_lines")
 
 
-def landing_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish landing batches once as keyed messages; one row per valid line."""
+_TOPICS: dict[tuple, str] = {}
+
+
+def _published(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The landing lines as messages, and the folder of them.  One ledger serves all calls of an
+    application, so only batches that are new are published."""
     from .session import new_work_dir
     from .sources.landing import publish_landing
 
-    root = new_work_dir(spark, "topics")
-    out = publish_landing(spark, _landing(spark, data_dir), f"{root}/messages", f"{root}/ledger")
-    return out.select("line_id", "topic", "key", "value")
+    lines = _landing(spark, data_dir)
+    root = _TOPICS.setdefault((spark.sparkContext.applicationId, data_dir.rstrip("/")), new_work_dir(spark, "topics"))
+    return publish_landing(spark, lines, f"{root}/messages", f"{root}/ledger"), f"{root}/messages"
+
+
+def landing_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish landing batches once, in order, as keyed messages; one row per valid line."""
+    return _published(spark, data_dir)[0].select("line_id", "topic", "key", "value")
+
+
+def bus_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to the topics of the landing messages, ingest them, and say what became of each
+    business ID."""
+    from .plans.landing import message_outcomes
+    from .session import new_work_dir
+    from .streaming.jobs import read_bus, run_feeds, stream_session
+
+    root = new_work_dir(spark, "bus")
+    feeds = read_bus(stream_session(spark), _published(spark, data_dir)[1], "parquet")
+    run_feeds(feeds, f"{root}/layers", f"{root}/checkpoint").awaitTermination()
+    return message_outcomes(spark, f"{root}/layers")
 
 
 def landing_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,33 @@ def prison_population(records: DataFrame) -> DataFrame:
     ).select("prison_name", F.make_date((F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("census_date"), "inmates")
 
 
+def reoffence_after_release(crimes: DataFrame, cases: DataFrame, records: DataFrame) -> DataFrame:
+    """For every record with a release date, the person's next crime after that day, and for how
+    many days after the release crimes are known at all.
+
+    A person's crimes and releases are merged into one line of days, on which the next crime is
+    looked up by one ordered pass.  Each day is on it once, so nobody's line is longer than the
+    calendar, however many cases a person has.
+    """
+    committed = cases.select("defendant_national_id", F.col("linked_crime_id").alias("crime_id")).join(
+        crimes.select("crime_id", "crime_date"), "crime_id")
+    person = ["defendant_national_id"]
+    crime_days = committed.groupBy(*person, F.col("crime_date").alias("day")).agg(F.min("crime_id").alias("crime_id"))
+    released = records.where("release_date is not null").select("record_id", *person, "release_date")
+    release_days = released.select(*person, F.col("release_date").alias("day")).distinct()
+    line = crime_days.unionByName(release_days, allowMissingColumns=True).where("day is not null")
+    after = Window.partitionBy(*person).orderBy(F.unix_date("day")).rangeBetween(1, Window.unboundedFollowing)
+    crime = F.when(F.col("crime_id").isNotNull(), F.struct("day", "crime_id"))
+    found = line.withColumn("next", F.first(crime, ignorenulls=True).over(after)).groupBy(
+        *person, F.col("day").alias("release_date")).agg(F.first("next").alias("next"))
+    last = crimes.agg(F.max("crime_date")).first()[0]
+    observed = F.greatest(F.datediff(F.lit(last).cast("date"), F.col("release_date")), F.lit(0))
+    return released.join(found, [*person, "release_date"], "left").select(
+        "record_id", *person, "release_date", F.col("next.crime_id").alias("next_crime_id"),
+        F.col("next.day").alias("next_crime_date"), F.datediff("next.day", "release_date").alias("days_to_next"),
+        F.coalesce(observed, F.lit(0)).alias("observed_days"))
+
+
 PRISON_POPULATION_SQL = f"""WITH {FEED_CTES_SQL},
 census AS (
   SELECT CAST(unnest(generate_series(date_trunc('month', min(imprisonment_start_date)),
@@ -76,3 +103,14 @@ SELECT c.crime_type, CAST(year(c.crime_date) AS INTEGER) AS crime_year, count(DI
   count(DISTINCT c.crime_id) FILTER (WHERE r.release_date IS NOT NULL) AS released
 FROM accepted_crimes c LEFT JOIN accepted_cases k ON k.linked_crime_id = c.crime_id
 LEFT JOIN accepted_records r ON r.linked_case_id = k.case_id GROUP BY ALL"""
+
+REOFFENCE_SQL = f"""WITH {FEED_CTES_SQL},
+released AS (SELECT record_id, defendant_national_id, release_date FROM accepted_records WHERE release_date IS NOT NULL),
+followed AS (
+  SELECT r.record_id, min((c.crime_date, c.crime_id)) AS next
+  FROM released r JOIN accepted_cases k USING (defendant_national_id) JOIN accepted_crimes c ON c.crime_id = k.linked_crime_id
+  WHERE c.crime_date > r.release_date GROUP BY r.record_id)
+SELECT record_id, defendant_national_id, release_date, next[2] AS next_crime_id, next[1] AS next_crime_date,
+       next[1] - release_date AS days_to_next,
+       greatest((SELECT max(crime_date) FROM accepted_crimes) - release_date, 0) AS observed_days
+FROM released LEFT JOIN followed USING (record_id)"""

@@ -23,6 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def finished_folders(spark: SparkSession, root: str, column: str) -> dict[str, str]:
+    """Folders ``column=value`` under ``root`` whose write has finished, by value."""
+    if not exists(spark, root):
+        return {}
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    found = {n.split("=", 1)[1]: f"{root}/{n}" for n in names if n.startswith(f"{column}=")}
+    return {value: folder for value, folder in found.items() if exists(spark, f"{folder}/_SUCCESS")}
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a plain scan over at least ``min_partitions`` tasks (default: the cluster's
     parallelism).

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ..schemas import FEED_KEYS, FEED_SCHEMAS
+from .feeds import finished_folders
 
+MESSAGE_SCHEMA = "line_id long, key string, value string, topic string, batch_id string"
 BLANK_LINE = r"^[\s\x{FEFF}]*\z"
 
 
@@ -67,7 +69,8 @@ def decode_messages(lines: DataFrame, feed: str, line_col: str = "line", keep=()
     """
     schema = FEED_SCHEMAS[feed]
     objs = lines.filter(line_kind(F.col(line_col)) == "object")
-    parsed = F.from_json(F.col(line_col), schema)
+    # The texts "NaN" and "Infinity" are texts, not numbers.
+    parsed = F.from_json(F.col(line_col), schema, {"allowNonNumericNumbers": "false"})
     variant = F.try_parse_json(F.col(line_col))
     decoded = objs.select(*keep, F.struct(*_rebuild(schema, parsed, variant)).alias("_m"))
     return decoded.select(*keep, "_m.*")
@@ -95,28 +98,25 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 def publish_landing(spark: SparkSession, lines: DataFrame, target: str, ledger: str, fmt: str = "parquet",
                     options: dict | None = None) -> DataFrame:
-    """Publish the landing batches not yet recorded in ``ledger`` as keyed messages.
+    """Publish the landing batches that ``ledger`` does not know as finished, in their order, as
+    keyed messages.
 
-    Messages are written to ``target`` partitioned by topic and landing batch, with
-    per-batch partitions replaced, so a restart that repeats a batch rewrites it.
-    The batch IDs and their line counts are then appended to the ledger, which is
-    how a restart knows what is done.  ``fmt`` may name a message-bus sink (such as
-    ``kafka``, with its options) instead of files.
+    A batch is entered in the ledger, with its line counts, once its messages are out.  A run
+    that stops goes on with the batch it was at.  Messages are files under ``target`` by topic
+    and batch, where a repeated batch replaces its own; or, if ``fmt`` names a message bus such as
+    ``kafka`` (with its options), messages of that one batch may be sent twice.
     """
-    from .feeds import exists
-
-    if exists(spark, ledger):
-        done = spark.read.parquet(ledger).select("batch_id").distinct()
-        lines = lines.join(done, "batch_id", "left_anti")
-    lines = lines.persist()
-    try:
-        msgs = to_messages(lines, ["batch_id"])
-        if fmt in ("parquet", "json"):
-            (msgs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    done = finished_folders(spark, ledger, "batch_id")
+    # One row per landing batch, however many lines it has.
+    batches = [r.batch_id for r in lines.select("batch_id").distinct().orderBy("batch_id").collect()]
+    files = fmt in ("parquet", "json")
+    for batch_id in (b for b in batches if b not in done):
+        batch = lines.where(F.col("batch_id") == batch_id)
+        messages = to_messages(batch, ["batch_id"])
+        if files:
+            (messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("topic", "batch_id").format(fmt).save(target))
         else:
-            msgs.selectExpr("topic", "key", "value").write.format(fmt).options(**(options or {})).save()
-        line_counts(lines).write.mode("append").parquet(ledger)
-    finally:
-        lines.unpersist()
-    return spark.read.format(fmt).load(target) if fmt in ("parquet", "json") else msgs
+            messages.selectExpr("topic", "key", "value").write.format(fmt).options(**(options or {})).save()
+        line_counts(batch).drop("batch_id").write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
+    return spark.read.schema(MESSAGE_SCHEMA).format(fmt).load(target) if files else to_messages(lines, ["batch_id"])

@@ -1,24 +1,30 @@
-"""Writers for the bronze, silver and gold layers.
-
-Each batch is written into its own ``batch_id=N`` folder, inside which rows are
-partitioned by date (``ingestion_date`` for bronze, ``event_date`` for silver and
-gold).  Writing a batch replaces only its own folder, so a replayed batch rewrites
-its rows and never appends a second copy, and no other batch is touched.  Readers
-see every batch through ordinary partition discovery.
-
-Accepted keys are also written to a compact ``keys`` table per batch, so a child
-feed's parent check reads a few key columns instead of scanning the parent's
-silver layer.
+"""The bronze, silver and gold layers on storage.
+
+Each batch is written into its own ``batch_id=N`` folder, inside which rows are partitioned by
+date (``ingestion_date`` for bronze, ``event_date`` for silver and gold).  Writing a batch
+replaces only its own folder, so a replayed batch rewrites its rows and never adds a second
+copy, and no other batch is touched.
+
+A folder counts once its write has finished.  Merging writes the rows of many finished batches
+to one new folder and then a *version*: a small table that names the new folder and the batches
+it stands for.  Readers follow the newest finished version, so they see either the old folders
+or the new one.  Superseded folders stay on storage, for readers that are still busy with them;
+removing them later is left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_timestamp
+from .feeds import finished_folders
 
 BATCH_COLUMN = "batch_id"
+# Rows of a date that a merged file holds.
+FILE_ROWS = 100_000
 
 
 def batch_path(root: str, batch_id) -> str:
@@ -49,32 +55,65 @@ def write_bronze(raw: DataFrame, path: str, batch_id) -> None:
     _write_batch(raw.withColumn("ingestion_date", ingestion_date()), path, batch_id, "ingestion_date", "_ingested_at")
 
 
-def write_curated(accepted: DataFrame, silver: str, gold: str, batch_id, key: str | None = None,
-                  keys_path: str | None = None, key_cols=None) -> int:
-    """Write accepted rows to silver (with rule columns) and gold, partitioned by
-    event date within the batch, and their parent-check keys to ``keys_path``.
-    The batch is persisted once for all writes; nothing is written when it is
-    empty.  Returns the number of rows written."""
+def write_curated(accepted: DataFrame, silver: str, gold: str, batch_id, key: str, gold_columns: list[str]) -> None:
+    """Write accepted rows to silver (with rule columns) and to gold (without), partitioned by
+    event date within the batch."""
     out = accepted.persist()
     try:
-        n = out.count()
-        if n:
-            _write_batch(out, silver, batch_id, "event_date", key)
-            _write_batch(out, gold, batch_id, "event_date", key)
-            if keys_path:
-                out.select(*(key_cols or [key])).distinct().write.mode("overwrite").parquet(
-                    batch_path(keys_path, batch_id)
-                )
-        return n
+        _write_batch(out, silver, batch_id, "event_date", key)
+        _write_batch(out.select(*gold_columns), gold, batch_id, "event_date", key)
     finally:
         out.unpersist()
 
 
-def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def live_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folders that hold the layer ``path`` now, by batch ID."""
+    folders = finished_folders(spark, path, BATCH_COLUMN)
+    versions = finished_folders(spark, f"{path}/_versions", "version")
+    if not versions:
+        return {b: f for b, f in folders.items() if not b.startswith("merged-")}
+    newest = spark.read.schema("merged string, batch string").parquet(versions[max(versions, key=int)]).collect()
+    gone, merged = {r.batch for r in newest}, newest[0].merged
+    return {b: f for b, f in folders.items() if b == merged or not (b in gone or b.startswith("merged-"))}
+
+
+def read_folders(spark: SparkSession, path: str, folders) -> DataFrame:
+    """The rows of some batch folders of a layer, with their date column."""
+    return spark.read.option("basePath", path).parquet(*folders)
+
+
+def read_layer(spark: SparkSession, path: str) -> DataFrame | None:
     """A layer folder as a DataFrame, or None when nothing was written yet."""
-    from .feeds import exists
+    folders = live_folders(spark, path)
+    return read_folders(spark, path, folders.values()) if folders else None
+
 
-    if not exists(spark, path):
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+def replace_batches(rows: DataFrame, path: str, batches, partition_col: str, files: DataFrame) -> str:
+    """Write ``rows`` to one new folder that stands for ``batches`` of the layer from now on.
+
+    ``files`` has the data files of every date so far.  A date gets one file per ``FILE_ROWS``
+    rows and never more than it had; dates are dealt to tasks by file, so a large one is spread.
+    Returns the new folder's batch ID.
+    """
+    spark = rows.sparkSession
+    merged = f"merged-{uuid.uuid4().hex}"
+    data = [c for c in rows.columns if c not in (partition_col, BATCH_COLUMN)]
+    date = F.col(partition_col)
+    sizes = rows.groupBy(date.alias("_date")).agg(F.count(F.lit(1)).alias("_n")).join(
+        files.select(F.col("partition_date").alias("_is"), "files"), F.col("_date").eqNullSafe(F.col("_is")))
+    parts = F.least("files", F.ceil(F.col("_n") / FILE_ROWS)).alias("_files")
+    dealt = rows.join(F.broadcast(sizes.select("_date", parts)), date.eqNullSafe(F.col("_date")))  # one row per date
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (dealt.withColumn("_file", F.pmod(F.xxhash64(*data), "_files"))
+     .repartition(tasks, partition_col, "_file").select(*data, partition_col)
+     .write.partitionBy(partition_col).parquet(batch_path(path, merged)))
+    versions = finished_folders(spark, f"{path}/_versions", "version")
+    number = max(map(int, versions), default=0) + 1
+    # The first row names the new folder even where it stands for no batch.
+    covered = spark.createDataFrame([(merged, b) for b in (None, *batches)], "merged string, batch string")
+    # Batches that earlier merges stood for are covered too, as their folders are still there.
+    if versions:
+        old = spark.read.schema(covered.schema).parquet(versions[max(versions, key=int)])
+        covered = covered.union(old.select(F.lit(merged), "batch"))
+    covered.coalesce(1).write.parquet(f"{path}/_versions/version={number}")
+    return merged

@@ -1,16 +1,10 @@
 """Structured Streaming ingestion of the three feeds.
 
-Each feed runs as its own streaming query with ``foreachBatch``: the micro-batch
-is written to bronze as it arrived, cleansed and validated, de-duplicated on its
-business key, checked against its parent's silver layer and written to silver and
-gold.  The checkpoint is the only streaming state, so a restart resumes where the
-last committed batch ended, and every write replaces the partitions of its own
-batch ID, so a replayed batch rewrites instead of appending twice.
-
-Children whose parent is not yet in silver are not lost: they are written to an
-orphan queue (one snapshot per batch), re-checked with every later batch of their own
-feed, and released as soon as a batch of the parent feed brings their parent.  So the
-order in which the feeds arrive changes latency only, not the result.
+One streaming query takes all feeds at once.  Every message goes to bronze as it arrived.  Rows
+that pass the rules go to silver and gold as soon as their parent is accepted, in whatever order
+parents and children come.  What waits, waits in the query's keyed state, so the hundredth day's
+batches cost what the first day's did.  The checkpoint holds the offsets and the state: a restart
+goes on after the last finished batch, and a replayed batch rewrites its own folders.
 
 A child's link can change between copies.  The layers therefore keep the latest copy per
 key and link, and readers check the parents before they take the latest copy.
@@ -21,12 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import keep_with_parent, orphans_of
+from ..operators.joins import keep_with_parent
 from ..operators.quality import keep_valid, latest_per_key
 from ..plans import feeds as FD
 from ..schemas import FEED_KEYS, FEED_SCHEMAS
-from ..sources.feeds import exists, spread
-from ..sources.layers import BATCH_COLUMN, read_layer, write_bronze, write_curated
+from ..session import configure_session
+from ..sources.layers import read_layer, write_bronze, write_curated
 
 PARENT_KEYS = {"court": FD.COURT_PARENT, "corrections": FD.CORRECTIONS_PARENT}
 PARENT_FEED = {"court": "police", "corrections": "court"}
@@ -56,6 +50,26 @@ def read_feed(spark: SparkSession, source: str, feed: str, fmt: str = "parquet",
     return decode_messages(raw.select(F.col("value").cast("string").alias("line")), feed)
 
 
+def read_bus(spark: SparkSession, source: str, fmt: str = "kafka", options: dict | None = None) -> dict[str, DataFrame]:
+    """The feeds as streams of one subscription to the topics police, court and corrections.
+
+    ``source`` is the bus's address, or for ``parquet`` a folder of published messages.  The
+    subscription begins with the oldest message that is left, and goes on if messages have
+    expired before they were read.
+    """
+    from ..sources.landing import MESSAGE_SCHEMA, decode_messages
+
+    if fmt == "kafka":
+        given = {"kafka.bootstrap.servers": source, "subscribe": ",".join(FD.COLUMNS),
+                 "startingOffsets": "earliest", "failOnDataLoss": "false"}
+        messages = spark.readStream.format(fmt).options(**given | (options or {})).load()
+    else:
+        given = {"ignoreMissingFiles": "true"} | (options or {})
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).format(fmt).options(**given).load(source)
+    lines = messages.select("topic", F.col("value").cast("string").alias("line"))
+    return {feed: decode_messages(lines.where(F.col("topic") == feed), feed) for feed in FD.COLUMNS}
+
+
 def read_landing(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
     """New landing lines as a stream: every text file under ``root`` laid out as
     ``batch_id=<batch>/feed=<feed>/*``, each picked up once (the checkpoint records
@@ -92,131 +106,119 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def _latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Path of the newest ``batch_id=N`` folder under ``root``, with N < ``before`` if given."""
-    if not exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
-            n = int(name.split("=", 1)[1])
-            if (before is None or n < before) and (best is None or n > best):
-                best = n
-    return None if best is None else f"{root}/{BATCH_COLUMN}={best}"
-
-
-# Columns of each feed that its children check against.
-PARENT_KEY_COLUMNS = {"police": ["crime_id"], "court": ["case_id", "defendant_national_id"]}
-
-
-def _store_accepted(matched: DataFrame, feed: str, layers: str, batch_id: int) -> int:
-    """Write the latest copy per key and link to silver, gold and the parent keys."""
-    key = FD.FEED_KEYS_BY_NAME[feed]
-    return write_curated(
-        latest_per_key(matched, key, within=list(PARENT_KEYS.get(feed, ()))),
-        f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id, key,
-        keys_path=f"{layers}/keys/{feed}" if feed in PARENT_KEY_COLUMNS else None,
-        key_cols=PARENT_KEY_COLUMNS.get(feed),
-    )
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A session for stateful streams: their state lies on disk, in ``partitions`` parts
+    (default: the cluster's parallelism).  A stream keeps that number for ever."""
+    session = spark.newSession()
+    configure_session(session)
+    store = "spark.sql.streaming.stateStore"
+    session.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    session.conf.set(f"{store}.rocksdb.changelogCheckpointing.enabled", "true")
+    session.conf.set(f"{store}.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set(f"{store}.rocksdb.allowFAllocate", "false")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
+    return session
+
+
+def link_feeds(streams: dict[str, DataFrame]) -> DataFrame:
+    """Every message of the feeds, and every valid row as soon as its parent is there.
+
+    The result has one struct column per layer and feed, such as ``bronze_police`` and
+    ``silver_court``, of which each row fills one.  A child row and its parent's key meet in a
+    streaming join whose state keeps both sides: whichever comes first waits, under the
+    parent's ID, at no cost to the batches in between.  A parent's key is let in once, so
+    repeated parents do not repeat their children.
+    """
+    accepted: dict[str, DataFrame] = {}
+    rows = []
+    for feed, stream in streams.items():
+        rows.append(stream.select(F.struct(*stream.columns).alias(f"bronze_{feed}")))
+        valid = keep_valid(FD.CLEANSERS[feed](stream)).select(*FD.COLUMNS[feed], *FD.RULES[feed], "blocking_issue_count")
+        if feed in PARENT_KEYS:
+            on = PARENT_KEYS[feed]
+            parents = accepted[PARENT_FEED[feed]].select(*[F.col(p).alias(f"_{c}") for c, p in on.items()])
+            met = [F.col(c) == F.col(f"_{c}") for c in on]
+            valid = valid.join(parents.dropDuplicates(), met).select(*valid.columns)
+        accepted[feed] = valid
+        rows.append(valid.select(F.struct(*valid.columns).alias(f"silver_{feed}")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r, allowMissingColumns=True)
+    return out
 
 
-def release_orphans(spark: SparkSession, feed: str, layers: str, released_by: int) -> None:
-    """Accept the waiting rows of ``feed`` whose parent has arrived by now, then those of
-    its own children.
+def store_batch(batch: DataFrame, batch_id: int, layers: str) -> None:
+    """Write one batch of linked rows to the layers under ``layers``.
 
-    ``released_by`` is a negative batch ID of its own, so that a replayed parent batch
-    rewrites what it released.  The queue is left to the feed's own batches: a row that
-    is accepted twice is one row to every reader.
-    """
-    waiting = _latest_snapshot(spark, f"{layers}/orphans/{feed}")
-    parent = read_layer(spark, f"{layers}/keys/{PARENT_FEED[feed]}")
-    if waiting is None or parent is None:
-        return
-    on = PARENT_KEYS[feed]
-    found = keep_with_parent(spark.read.parquet(waiting), parent.select(*on.values()), on)
-    if _store_accepted(found, feed, layers, released_by):
-        for child in (c for c, p in PARENT_FEED.items() if p == feed):
-            release_orphans(spark, child, layers, released_by)
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, feed: str, layers: str) -> None:
-    """Run one micro-batch of ``feed`` through bronze, the rules, the parent check
-    and the curated layers under ``layers``, then release the orphans that waited for it."""
-    batch = spread(batch).persist()
+    A child's link can change between copies, so the latest copy per key *and link* is kept."""
+    batch = batch.persist()
     try:
-        write_bronze(batch, f"{layers}/bronze/{feed}", batch_id)
-        cleansed = FD.CLEANSERS[feed](batch)
-        rule_cols = FD.RULES[feed] + ["blocking_issue_count"]
-        valid = keep_valid(cleansed).select(*FD.COLUMNS[feed], *rule_cols)
-        if feed in PARENT_KEYS:
-            # An orphaned newer copy never hides an older accepted one: parents are
-            # checked first, and orphaned copies wait in the queue.
-            on = PARENT_KEYS[feed]
-            queue = f"{layers}/orphans/{feed}"
-            prev = _latest_snapshot(spark, queue, batch_id)
-            if prev is not None:
-                valid = valid.unionByName(spark.read.parquet(prev).select(*valid.columns))
-            parent = read_layer(spark, f"{layers}/keys/{PARENT_FEED[feed]}")
-            if parent is None:
-                matched, orphans = valid.limit(0), valid
+        counts = batch.agg(*[F.count(c).alias(c) for c in batch.columns]).first()
+        for column in (c for c in batch.columns if counts[c]):
+            layer, feed = column.split("_", 1)
+            rows = batch.where(F.col(column).isNotNull()).select(f"{column}.*")
+            if layer == "bronze":
+                write_bronze(rows, f"{layers}/bronze/{feed}", batch_id)
             else:
-                parent = parent.select(*on.values())
-                matched, orphans = keep_with_parent(valid, parent, on), orphans_of(valid, parent, on)
-            orphans.distinct().write.mode("overwrite").parquet(f"{queue}/{BATCH_COLUMN}={batch_id}")
-            valid = matched
-        if _store_accepted(valid, feed, layers, batch_id):
-            for child in (c for c, p in PARENT_FEED.items() if p == feed):
-                # Odd and even IDs keep apart what police and court batches release.
-                release_orphans(spark, child, layers, -2 * batch_id - (1 if feed == "police" else 2))
+                key = FD.FEED_KEYS_BY_NAME[feed]
+                write_curated(latest_per_key(rows, key, within=list(PARENT_KEYS.get(feed, ()))),
+                              f"{layers}/silver/{feed}", f"{layers}/gold/{feed}", batch_id, key, FD.COLUMNS[feed])
     finally:
         batch.unpersist()
 
 
-def run_feed(stream: DataFrame, feed: str, layers: str, checkpoint: str, trigger: dict | None = None):
-    """Start the streaming query of one feed.
+def run_feeds(streams: dict[str, DataFrame], layers: str, checkpoint: str, trigger: dict | None = None):
+    """Start the streaming query that takes the feeds (parents first in ``streams``) into the
+    layers.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``: ``{"processingTime":
-    "10 seconds"}`` for a continuous feed, ``{"availableNow": True}`` (default) to
+    "10 seconds"}`` for continuous feeds, ``{"availableNow": True}`` (default) to
     process what has arrived and stop.
     """
-    spark = stream.sparkSession
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, feed, layers)
+    writer = link_feeds(streams).writeStream.option("checkpointLocation", checkpoint).queryName("ingest_feeds")
+    writer = writer.foreachBatch(lambda batch, batch_id: store_batch(batch, batch_id, layers))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).queryName(f"ingest_{feed}").start()
 
-
-def ingest(spark: SparkSession, sources: dict[str, str], layers: str, checkpoints: str, fmt: str = "parquet",
+def ingest(spark: SparkSession, sources: dict[str, str], layers: str, checkpoint: str, fmt: str = "parquet",
            trigger: dict | None = None, options: dict[str, dict] | None = None) -> None:
-    """Run the three feeds' streams, parents first, until what has arrived is in.
+    """Run the feeds of ``sources`` (by name) until what has arrived is in.
 
     ``options`` holds the source options of each feed, such as ``maxFilesPerTrigger`` to
     bound a backlog's batches, or a message bus's servers and topic.
     """
-    for feed in ("police", "court", "corrections"):
-        if feed not in sources:
-            continue
-        stream = read_feed(spark, sources[feed], feed, fmt, (options or {}).get(feed))
-        run_feed(stream, feed, layers, f"{checkpoints}/{feed}", trigger).awaitTermination()
+    session = stream_session(spark)
+    streams = {f: read_feed(session, sources[f], f, fmt, (options or {}).get(f)) for f in FD.COLUMNS if f in sources}
+    run_feeds(streams, layers, checkpoint, trigger).awaitTermination()
 
 
-def accepted_from_layers(spark: SparkSession, layers: str) -> dict[str, DataFrame | None]:
-    """Final accepted crimes, cases and records: the gold rows whose parent is among the
-    final parents, and of these the latest copy of each key."""
+def accepted_copies(rows: dict[str, DataFrame | None]) -> dict[str, DataFrame | None]:
+    """The final copies among the stored ones of each feed: those whose parent is among the final
+    parents, and of these the latest copy of each key."""
     out: dict[str, DataFrame | None] = {}
-    for feed in ("police", "court", "corrections"):
-        rows = read_layer(spark, f"{layers}/gold/{feed}")
-        if rows is not None:
-            rows = rows.select(*FD.COLUMNS[feed])
+    for feed in FD.COLUMNS:
+        found = rows.get(feed)
+        if found is not None:
             parent = out.get(PARENT_FEED.get(feed, ""))
             if parent is not None:
-                rows = keep_with_parent(rows, parent, PARENT_KEYS[feed])
-            rows = latest_per_key(rows, FD.FEED_KEYS_BY_NAME[feed])
-        out[feed] = rows
+                found = keep_with_parent(found, parent, PARENT_KEYS[feed])
+            found = latest_per_key(found, FD.FEED_KEYS_BY_NAME[feed])
+        out[feed] = found
+    return out
+
+
+def stored_copies(spark: SparkSession, layers: str, layer: str = "gold") -> dict[str, DataFrame | None]:
+    """All stored copies of accepted rows by feed, those set aside by a merge included."""
+    out: dict[str, DataFrame | None] = {}
+    for feed, columns in FD.COLUMNS.items():
+        if layer == "silver":
+            columns = [*columns, *FD.RULES[feed], "blocking_issue_count"]
+        parts = [read_layer(spark, f"{layers}/{name}/{feed}") for name in (layer, "reserve")]
+        parts = [p.select(*columns) for p in parts if p is not None]
+        out[feed] = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0] if parts else None
     return out
+
+
+def accepted_from_layers(spark: SparkSession, layers: str) -> dict[str, DataFrame | None]:
+    """Final accepted crimes, cases and records."""
+    return accepted_copies(stored_copies(spark, layers))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casetrail import jobs
 from casetrail.ml import jobs as ml_jobs
-from casetrail.plans import custody, quarantine
+from casetrail.plans import custody, layers, near_repeats, quarantine
 from casetrail.plans import reports as R
 from casetrail.plans import star as ST
 from tests.conftest import assert_same
@@ -19,6 +19,9 @@ from tests.conftest import assert_same
     ("prison_population", custody.PRISON_POPULATION_SQL),
     ("crime_to_custody_funnel", custody.CRIME_TO_CUSTODY_SQL),
     ("reject_quarantine", quarantine.REJECT_QUARANTINE_SQL),
+    ("reoffence_after_release", custody.REOFFENCE_SQL),
+    ("near_repeat_crimes", near_repeats.NEAR_REPEATS_SQL),
+    ("orphan_resolution_latency", layers.ORPHAN_LATENCY_SQL),
 ])
 def test_matches_reference(spark, sf001, duck001, name, sql):
     assert_same(getattr(jobs, name)(spark, sf001), sql, duck001)
@@ -57,3 +60,22 @@ def test_enriched_extract_keeps_every_row(spark, sf001):
 def test_fitted_profile_covers_all_clustered_cases(spark, sf001):
     profile = ml_jobs.fitted_cluster_profile(spark, sf001)
     assert profile.agg(F.sum("cases")).first()[0] == ml_jobs.case_clustering(spark, sf001).count()
+
+
+def test_near_repeats_at_borders_poles_and_in_crowds(spark):
+    start = datetime.datetime(2024, 1, 1)
+    places = [(0.0, 0.0), (0.0, 0.0089), (0.0089, 0.0), (0.0, 179.9999), (0.0, -179.9999), (89.999, 10.0), (89.999, -170.0),
+              (-90.0, 0.0), (-89.9999, 90.0), (45.0, 7.0), (45.0, 7.0126), (None, 1.0), (float("nan"), 1.0), (float("inf"), 1.0)]
+    rows = [  # crimes made up for this test; a third of them in one spot
+        (f"C{i}-{n}", "Theft" if n % 4 else "Fraud", start + datetime.timedelta(days=3 * n + i, seconds=i * n % 7), lat, lon)
+        for i, (lat, lon) in enumerate(places + [places[0]] * 7) for n in range(12)]
+    crimes = spark.createDataFrame(rows, "crime_id string, crime_type string, crime_ts timestamp, latitude double, longitude double")
+    crimes = crimes.withColumn("crime_date", F.to_date("crime_ts"))
+    got = near_repeats.near_repeat_crimes(crimes)
+    one, other = (crimes.select(*[F.col(c).alias(f"{p}_{c}") for c in crimes.columns]).where(f"abs({p}_latitude) < 91") for p in "ab")
+    metres = near_repeats.great_circle(F.col("a_latitude"), F.col("a_longitude"), F.col("b_latitude"), F.col("b_longitude"))
+    plain = one.join(other, F.expr(
+        "a_crime_type = b_crime_type and struct(a_crime_ts, a_crime_id) < struct(b_crime_ts, b_crime_id) "
+        "and datediff(b_crime_date, a_crime_date) <= 14") & (metres <= 1000))
+    want = sorted(tuple(r) for r in plain.select("a_crime_id", "b_crime_id").collect())
+    assert len(want) > 500 and sorted((r[0], r[1]) for r in got.collect()) == want

@@ -6,19 +6,15 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from casetrail.plans import feeds as FD
 from casetrail.sources.feeds import load_feeds
-from casetrail.streaming.jobs import accepted_from_layers, process_batch, read_feed, run_feed
+from casetrail.plans.layers import compact_layers
+from casetrail.sources.layers import batch_path, read_layer
+from casetrail.streaming.jobs import accepted_from_layers, ingest, read_bus, run_feeds, stream_session
 
-
-def split_files(df, folder, parts):
-    """Write ``df`` as ``parts`` parquet files (by ingestion time) under ``folder``."""
-    (df.withColumn("_p", F.ntile(parts).over(Window.orderBy("_ingested_at")))
-       .repartition(parts, "_p").sortWithinPartitions("_p").drop("_p")
-       .write.mode("overwrite").parquet(folder))
+FEEDS = ("police", "court", "corrections")
 
 
 @pytest.fixture(scope="module")
@@ -28,14 +24,30 @@ def feeds(spark, sf001):
 
 @pytest.fixture(scope="module")
 def batch_truth(feeds):
-    crimes, cases, records = FD.accepted(feeds["police"], feeds["court"], feeds["corrections"])
-    return {"police": crimes, "court": cases, "corrections": records}
+    return dict(zip(FEEDS, FD.accepted(feeds["police"], feeds["court"], feeds["corrections"])))
+
+
+class Lake:
+    """Three feed folders and the layers that a live stream fills from them."""
 
+    def __init__(self, spark, feeds):
+        self.root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        self.spark, self.n, self.layers = spark, 0, f"{self.root}/layers"
+        self.arrive({f: df.limit(0) for f, df in feeds.items()}, run=False)
 
-def run(spark, src, feed, layers, ckpt, files_per_trigger=1):
-    q = run_feed(read_feed(spark, src, feed, options={"maxFilesPerTrigger": files_per_trigger}), feed, layers, ckpt)
-    q.awaitTermination()
-    return q
+    def arrive(self, rows, run=True):
+        """New files of some feeds, taken in by a stream that starts anew from its checkpoint."""
+        self.n += 1
+        for feed, df in rows.items():
+            df.coalesce(1).write.parquet(f"{self.root}/src/{feed}/f{self.n}")
+        if run:
+            self.run()
+
+    def run(self):
+        ingest(self.spark, {f: f"{self.root}/src/{f}/*" for f in FEEDS}, self.layers, f"{self.root}/checkpoint")
+
+    def accepted(self):
+        return accepted_from_layers(self.spark, self.layers)
 
 
 def same(a, b):
@@ -43,71 +55,128 @@ def same(a, b):
     assert a.exceptAll(b.select(*a.columns)).isEmpty()
 
 
-def test_stream_equals_batch_with_restart_and_replay(spark, feeds, batch_truth):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    layers, ckpt = f"{root}/layers", f"{root}/ckpt"
-    # Police arrives in three files; the stream stops after two and restarts for the third.
-    all_police = feeds["police"].withColumn("_file", F.ntile(3).over(Window.orderBy("_ingested_at")))
-    for i in (1, 2):
-        all_police.filter(F.col("_file") == i).drop("_file").write.parquet(f"{root}/src/police/f{i}")
-    run(spark, f"{root}/src/police/*", "police", layers, f"{ckpt}/police")
-    first = spark.read.parquet(f"{layers}/gold/police").count()
-    all_police.filter(F.col("_file") == 3).drop("_file").write.parquet(f"{root}/src/police/f3")
-    run(spark, f"{root}/src/police/*", "police", layers, f"{ckpt}/police")
-    assert spark.read.parquet(f"{layers}/gold/police").count() > first
-    # Court rows come in two files: the first is processed before any crime exists.
-    split_files(feeds["court"], f"{root}/src/court", 2)
-    court_files = sorted(p for p in spark.read.parquet(f"{root}/src/court").inputFiles())
-    assert len(court_files) == 2
-    early = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Recreate the early situation in a fresh lake: court first, then police, then more court.
-    lake = f"{early}/layers"
-    spark.read.parquet(court_files[0]).write.parquet(f"{early}/src/court/f1")
-    run(spark, f"{early}/src/court/*", "court", lake, f"{early}/ckpt/court")
-    assert spark.read.parquet(f"{lake}/orphans/court").count() > 0
-    all_police.drop("_file").write.parquet(f"{early}/src/police/f1")
-    run(spark, f"{early}/src/police/*", "police", lake, f"{early}/ckpt/police")
-    spark.read.parquet(court_files[1]).write.parquet(f"{early}/src/court/f2")
-    run(spark, f"{early}/src/court/*", "court", lake, f"{early}/ckpt/court")
-    feeds["corrections"].write.parquet(f"{early}/src/corrections/f1")
-    run(spark, f"{early}/src/corrections/*", "corrections", lake, f"{early}/ckpt/corrections")
-    got = accepted_from_layers(spark, lake)
-    for feed in ("police", "court", "corrections"):
-        same(got[feed], batch_truth[feed])
-    # Replaying a batch rewrites its partitions instead of appending again.
-    before = spark.read.parquet(f"{lake}/gold/court").count()
-    process_batch(spark, spark.read.parquet(court_files[1]), 1, "court", lake)
-    assert spark.read.parquet(f"{lake}/gold/court").count() == before
-    same(accepted_from_layers(spark, lake)["court"], batch_truth["court"])
-
-
-def test_children_that_arrive_first_are_accepted(spark, feeds, batch_truth):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for feed in ("corrections", "court", "police"):  # nothing follows the last parent
-        process_batch(spark, feeds[feed], 0, feed, root)
-    got = accepted_from_layers(spark, root)
-    for feed in ("police", "court", "corrections"):
-        same(got[feed], batch_truth[feed])
+def some(df, column, part, parts=2):
+    return df.where(F.pmod(F.xxhash64(F.coalesce(column, F.lit(""))), F.lit(parts)) == part)
+
+
+def test_any_arrival_order_and_restarts_equal_batch(spark, feeds, batch_truth):
+    lake = Lake(spark, feeds)
+    # Last in the chain first; parents and children of every half arrive mixed.
+    lake.arrive({"corrections": feeds["corrections"], "court": some(feeds["court"], "case_id", 0)})
+    assert read_layer(spark, f"{lake.layers}/gold/court") is None
+    lake.arrive({"police": some(feeds["police"], "crime_id", 0)})
+    lake.arrive({"police": some(feeds["police"], "crime_id", 1), "court": some(feeds["court"], "case_id", 1)})
+    for feed in FEEDS:
+        same(lake.accepted()[feed], batch_truth[feed])
+        assert read_layer(spark, f"{lake.layers}/bronze/{feed}").count() == feeds[feed].count()
+    # Merging the batches changes no accepted row, also when done twice, and ingestion goes on.
+    first = compact_layers(spark, lake.layers).collect()
+    assert all(1 == r.files_after <= r.files_before for r in first)
+    assert {(r.layer, r.feed, r.partition_date, r.row_count) for r in first} == {
+        (r.layer, r.feed, r.partition_date, r.row_count) for r in compact_layers(spark, lake.layers).collect()}
+    for feed in FEEDS:
+        same(read_layer(spark, f"{lake.layers}/gold/{feed}").select(*FD.COLUMNS[feed]), batch_truth[feed])
+    lake.arrive({"police": feeds["police"].limit(5)})
+    for feed in FEEDS:
+        same(lake.accepted()[feed], batch_truth[feed])
+
+
+def family(feeds, batch_truth):
+    """The messages of one accepted record, its case and its crime."""
+    record = batch_truth["corrections"].orderBy("record_id").first()
+    case = feeds["court"].where(F.col("case_id") == record["linked_case_id"])
+    crime = feeds["police"].where(F.col("crime_id") == case.first()["linked_crime_id"])
+    return crime, case, feeds["corrections"].where(F.upper(F.trim("record_id")) == record["record_id"])
 
 
-def test_record_stays_when_its_case_changes_defendant(spark, feeds, batch_truth):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    record = batch_truth["corrections"].orderBy("record_id").first()
-    case = feeds["court"].filter(F.col("case_id") == record["linked_case_id"])
-    first = feeds["corrections"].filter(F.upper(F.trim("record_id")) == record["record_id"])
+def test_a_released_row_is_stored_once(spark, feeds, batch_truth):
+    crime, case, _ = family(feeds, batch_truth)
+    lake = Lake(spark, feeds)
+    lake.arrive({"court": case})
+    for _ in range(4):  # the crime is sent again and again
+        lake.arrive({"police": crime})
+    assert read_layer(spark, f"{lake.layers}/gold/court").count() == 1
+
+
+def test_record_follows_the_defendant_of_its_case(spark, feeds, batch_truth):
+    crime, case, record = family(feeds, batch_truth)
     # Made-up later copies that name another person, in the case and then in the record.
     person = F.lit("123456789")
-    late = F.lit("2030-01-01T00:00:00.000000+00:00")
-    other_case = case.withColumn("defendant", F.col("defendant").withField("national_id", person)).withColumn("_ingested_at", late)
-    other = first.withColumn("defendant", F.col("defendant").withField("national_id", person))
-    process_batch(spark, feeds["police"], 0, "police", root)
-    process_batch(spark, case, 0, "court", root)
-    process_batch(spark, first.unionByName(other), 0, "corrections", root)
-    process_batch(spark, other_case, 1, "court", root)
-    got = accepted_from_layers(spark, root)["corrections"]
-    want = FD.accepted(feeds["police"], case.unionByName(other_case), first.unionByName(other))[2]
-    assert want.count() == 1
-    same(got, want)
+
+    def later(df, when):
+        return df.withColumn("_ingested_at", F.lit(f"{when}-01-01T00:00:00.000000+00:00"))
+
+    other = record.withColumn("defendant", F.col("defendant").withField("national_id", person))
+    other_case = later(case.withColumn("defendant", F.col("defendant").withField("national_id", person)), 2030)
+    lake = Lake(spark, feeds)
+    lake.arrive({"police": crime, "court": case, "corrections": record.unionByName(other)})
+    lake.arrive({"court": other_case})
+    same(lake.accepted()["corrections"], FD.accepted(crime, case.unionByName(other_case), record.unionByName(other))[2])
+    compact_layers(spark, lake.layers)
+    # The case names the first person again: the copy that the merge set aside counts again.
+    lake.arrive({"court": later(case, 2031)})
+    want = FD.accepted(crime, case.unionByName(other_case).unionByName(later(case, 2031)), record.unionByName(other))[2]
+    assert want.first()["defendant_national_id"] != "123456789"
+    same(lake.accepted()["corrections"], want)
+
+
+def test_unfinished_batches_are_not_read_or_merged(spark, feeds, batch_truth):
+    lake = Lake(spark, feeds)
+    lake.arrive({"police": feeds["police"].limit(20)})
+    gold = f"{lake.layers}/gold/police"
+    rows = read_layer(spark, gold)
+    before = rows.count()
+    # A batch whose write has not ended has files but no mark of success.
+    rows.drop("batch_id").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(batch_path(gold, 99))
+    assert read_layer(spark, gold).count() == before
+    compact_layers(spark, lake.layers)
+    assert read_layer(spark, gold).count() == before
+
+
+def test_bus_equals_landing_in_any_order_and_after_loss(spark, sf01):
+    from casetrail.plans.landing import landing_accepted, message_outcomes
+    from casetrail.sources.feeds import load_table
+    from casetrail.sources.landing import publish_landing, to_messages
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = load_table(spark, sf01, "landing_lines")
+    batches = sorted(r[0] for r in lines.select("batch_id").distinct().collect())
+    session = stream_session(spark, 2)
+    # The newest batch comes first; each run subscribes anew and goes on from its checkpoint.
+    for part in (lines.where(F.col("batch_id") == batches[-1]), lines):
+        publish_landing(spark, part, f"{root}/messages", f"{root}/ledger")
+        run_feeds(read_bus(session, f"{root}/messages", "parquet"), f"{root}/layers", f"{root}/checkpoint").awaitTermination()
+    out = message_outcomes(spark, f"{root}/layers")
+    rows = out.collect()
+    assert len({(r.topic, r.business_id) for r in rows}) == len(rows)
+    assert sum(r.messages for r in rows) == to_messages(lines).count()
+    accepted = {(r.feed, r.business_id) for r in landing_accepted(lines).collect()}
+    assert {(r.topic, r.business_id) for r in rows if r.outcome == "accepted"} == accepted
+    assert {r.outcome for r in rows} == {"accepted", "waiting", "rejected"}
+
+
+def test_stopped_publishing_goes_on_in_order(spark, sf001, monkeypatch):
+    from casetrail.sources import landing
+    from casetrail.sources.feeds import finished_folders, load_table
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = load_table(spark, sf001, "landing_lines")
+    lines = lines.unionByName(lines.withColumn("batch_id", F.lit("batch_20991231_0000_z")).withColumn("line_id", -F.col("line_id") - 1))
+    batches = sorted(r[0] for r in lines.select("batch_id").distinct().collect())
+    count, calls = landing.line_counts, []
+
+    def stop_at_second(batch):  # the messages of the second batch are out, but not its entry
+        calls.append(1)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return count(batch)
+
+    monkeypatch.setattr(landing, "line_counts", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        landing.publish_landing(spark, lines, f"{root}/messages", f"{root}/ledger")
+    assert list(finished_folders(spark, f"{root}/ledger", "batch_id")) == batches[:1]
+    out = landing.publish_landing(spark, lines, f"{root}/messages", f"{root}/ledger")
+    same(out, landing.to_messages(lines, ["batch_id"]))
 
 
 def test_bronze_keeps_every_row_by_ingestion_date(spark, feeds):
@@ -165,7 +234,5 @@ def test_json_feed_stream_equals_batch(spark, feeds, batch_truth):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # JSON-lines landing files for the police feed, read as a stream with the declared schema.
     feeds["police"].write.json(f"{root}/src/police")
-    q = run_feed(read_feed(spark, f"{root}/src/police", "police", fmt="json"), "police", f"{root}/layers",
-                 f"{root}/ckpt/police")
-    q.awaitTermination()
+    ingest(spark, {"police": f"{root}/src/police"}, f"{root}/layers", f"{root}/checkpoint", fmt="json")
     same(accepted_from_layers(spark, f"{root}/layers")["police"], batch_truth["police"])
