@@ -66,6 +66,25 @@ def star_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("table_name", "row_count", F.col("column_count").cast("int"))
 
 
+STAR_BUILT_AT = "2026-03-18T00:00:00Z"
+
+
+def star_incremental_refresh(spark: SparkSession, data_dir: str, built_at: str = STAR_BUILT_AT) -> DataFrame:
+    """Build a star from what had arrived before ``built_at`` (messages without a readable time
+    included), refresh it with the rest, and return the cases that differ."""
+    from .functions.dates import parse_timestamp
+    from .plans.refresh import refresh_star, remember_messages
+    from .session import new_work_dir
+
+    feeds = _feeds(spark, data_dir)
+    late = F.coalesce(parse_timestamp(F.col("_ingested_at")) >= F.lit(built_at).cast("timestamp"), F.lit(False))
+    early = {feed: rows.where(~late) for feed, rows in feeds.items()}
+    base = new_work_dir(spark, "refreshed-star")
+    ST.build_star(spark, *early.values(), base)
+    remember_messages(spark, base, early)
+    return refresh_star(spark, base, feeds)
+
+
 # --- reports ---------------------------------------------------------------------
 
 

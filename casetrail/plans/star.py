@@ -24,8 +24,8 @@ from ..operators.joins import lookup_key
 from ..operators.keys import dense_key
 from ..operators.quality import require_columns
 from ..operators.survivorship import first_non_null, first_row
-from ..session import checkpoint_root, configure_session, new_work_dir
-from ..sources.feeds import exists, feeds_version, load_feeds
+from ..session import configure_session, new_work_dir
+from ..sources.feeds import exists, feeds_version, finished_folders, load_feeds
 from .feeds import FEED_CTES_SQL, accepted
 
 DIMENSIONS = [
@@ -210,26 +210,31 @@ def dim_defendant(spine: DataFrame, records: DataFrame | None) -> DataFrame:
     return dense_key(d, ["defendant_national_id"], "defendant_key")
 
 
-def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """One fact row per spine row with every dimension key, measures and flags."""
+# The columns that identify a row of each dimension, and the spine's columns that name them.
+NATURAL_KEYS = {
+    "dim_crime_type": {"crime_type": "crime_type"},
+    "dim_city": {"_city_name": "city_name", "country": "country_name"},
+    "dim_geolocation": {"latitude": "latitude", "longitude": "longitude"},
+    "dim_court": {"court_name": "court_name"},
+    "dim_judge": {"judge_id": "judge_id"},
+    "dim_officer": {"officer_id": "officer_id"},
+    "dim_victim": {"victim_national_id": "victim_national_id"},
+    "dim_defendant": {"defendant_national_id": "defendant_national_id"},
+    "dim_sentence_type": {"sentence_type": "sentence_type"},
+    "dim_verdict_type": {"verdict": "verdict_type"},
+    "dim_release_reason": {"release_reason": "release_reason"},
+}
+FACT_IDS = ["crime_id", "case_id", "record_id"]
+
+
+def fact_rows(spine: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """One fact row per spine row, with every dimension key, measures and flags; its own key is
+    passed through."""
     f = spine.withColumn(
         "_city_name", F.when(F.col("country").isNotNull(), F.coalesce(F.col("city"), F.lit("Unknown")))
     )
-    lookups = [
-        ("dim_crime_type", {"crime_type": "crime_type"}, "crime_type_key"),
-        ("dim_city", {"_city_name": "city_name", "country": "country_name"}, "city_key"),
-        ("dim_geolocation", {"latitude": "latitude", "longitude": "longitude"}, "geolocation_key"),
-        ("dim_court", {"court_name": "court_name"}, "court_key"),
-        ("dim_judge", {"judge_id": "judge_id"}, "judge_key"),
-        ("dim_officer", {"officer_id": "officer_id"}, "officer_key"),
-        ("dim_victim", {"victim_national_id": "victim_national_id"}, "victim_key"),
-        ("dim_defendant", {"defendant_national_id": "defendant_national_id"}, "defendant_key"),
-        ("dim_sentence_type", {"sentence_type": "sentence_type"}, "sentence_type_key"),
-        ("dim_verdict_type", {"verdict": "verdict_type"}, "verdict_type_key"),
-        ("dim_release_reason", {"release_reason": "release_reason"}, "release_reason_key"),
-    ]
-    for dim, pairs, key in lookups:
-        f = lookup_key(f, dims[dim], pairs, key)
+    for dim, pairs in NATURAL_KEYS.items():
+        f = lookup_key(f, dims[dim], pairs, dim.replace("dim_", "") + "_key")
     for role, col in DATE_ROLES.items():
         f = lookup_key(f, dims["dim_date"], {col: "full_date"}, "date_key", f"{role}_date_key")
     start, release = F.col("imprisonment_start_date"), F.col("release_date")
@@ -245,22 +250,28 @@ def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
             "is_duration_invalid_flag": F.when(start.isNotNull() & release.isNotNull(), release < start),
         }
     )
-    f = f.select(*[c for c in FACT_COLUMNS if c != "crime_case_key"])
-    # Fixed first, so that ranging the rows for the key does not repeat the lookups.
-    checkpoint_root(spine.sparkSession)
-    keyed = dense_key(f.checkpoint(), ["crime_id", "case_id", "record_id"], "crime_case_key")
-    return keyed.select(*FACT_COLUMNS)
+    return f.select(*FACT_COLUMNS)
 
 
-def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame | None, work: str) -> dict:
-    """Build all thirteen tables from the accepted sets.  The spine is written once
-    to ``work`` and every table is derived from that copy."""
-    spark = crimes.sparkSession
-    spine_path = f"{work}/spine"
-    case_spine(crimes, cases, records).write.mode("overwrite").parquet(spine_path)
-    spine = spark.read.parquet(spine_path)
-    if spine.isEmpty():
-        raise ValueError("case spine is empty")
+def with_fact_key(spine: DataFrame, after: int = 0) -> DataFrame:
+    """``spine`` with ``crime_case_key``, counted on from ``after``.  Only the three IDs are
+    ranked; the wide rows are moved once, to meet their key."""
+    keys = dense_key(spine.select(*FACT_IDS), FACT_IDS, "crime_case_key").select(
+        (F.col("crime_case_key") + after).alias("crime_case_key"), *[F.col(c).alias(f"_{c}") for c in FACT_IDS])
+    same = (F.col("crime_id") == F.col("_crime_id")) & (F.col("case_id") == F.col("_case_id")) & (
+        F.col("record_id").eqNullSafe(F.col("_record_id")))
+    return spine.join(keys, same).select("crime_case_key", *spine.columns)
+
+
+def fact_crime_case(spine: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The case-grain fact."""
+    return fact_rows(with_fact_key(spine), dims)
+
+
+def build_dimensions(crimes: DataFrame, cases: DataFrame, records: DataFrame | None, spine: DataFrame, finish) -> dict:
+    """All twelve dimensions, each handed with its name to ``finish``, which stores it.
+
+    They do not depend on each other and most are small, so they are built side by side."""
     dims = {
         "dim_date": lambda: dim_date(spine),
         "dim_crime_type": lambda: dim_crime_type(spine),
@@ -275,15 +286,25 @@ def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame |
         "dim_verdict_type": lambda: dim_verdict_type(spine),
         "dim_release_reason": lambda: dim_release_reason(spine),
     }
+    return dict(zip(dims, run_concurrently([lambda name=name: finish(name, dims[name]()) for name in dims])))
+
+
+def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame | None, work: str) -> dict:
+    """Build all thirteen tables from the accepted sets.  The spine is written once
+    to ``work`` and every table is derived from that copy."""
+    spark = crimes.sparkSession
+    spine_path = f"{work}/spine"
+    case_spine(crimes, cases, records).write.mode("overwrite").parquet(spine_path)
+    spine = spark.read.parquet(spine_path)
+    if spine.isEmpty():
+        raise ValueError("case spine is empty")
 
-    def store(name: str) -> DataFrame:
+    def store(name: str, rows: DataFrame) -> DataFrame:
         path = f"{work}/tables/{name}"
-        dims[name]().write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    # The dimensions do not depend on each other and most are small, so they are built side
-    # by side; each is stored once, and the fact reads the stored copies.
-    stored = dict(zip(dims, run_concurrently([lambda name=name: store(name) for name in dims])))
+    stored = build_dimensions(crimes, cases, records, spine, store)
     fact_path = f"{work}/tables/fact_crime_case"
     fact_crime_case(spine, stored).write.mode("overwrite").parquet(fact_path)
     stored["fact_crime_case"] = spark.read.parquet(fact_path)
@@ -291,13 +312,22 @@ def build_star_tables(crimes: DataFrame, cases: DataFrame, records: DataFrame |
 
 
 def publish(spark: SparkSession, base: str, run_dir: str) -> None:
-    """Point ``base`` at ``run_dir``: all thirteen tables switch together."""
-    spark.createDataFrame([(run_dir,)], "run string").coalesce(1).write.mode("overwrite").text(f"{base}/_current")
+    """Make ``run_dir`` the current run of ``base``: all thirteen tables switch together, once
+    the note that names it is complete.  Earlier notes stay, so readers always find one."""
+    runs = finished_folders(spark, f"{base}/_runs", "run")
+    number = max(map(int, runs), default=0) + 1
+    spark.createDataFrame([(run_dir,)], "folder string").coalesce(1).write.text(f"{base}/_runs/run={number}")
+
+
+def current_run(spark: SparkSession, base: str) -> str:
+    """The folder of the published run under ``base``."""
+    runs = finished_folders(spark, f"{base}/_runs", "run")
+    return spark.read.text(runs[max(runs, key=int)]).first().value
 
 
 def read_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """The published star under ``base``, as DataFrames by table name."""
-    run_dir = spark.read.text(f"{base}/_current").first()[0]
+    run_dir = current_run(spark, base)
     return {t: spark.read.parquet(f"{run_dir}/tables/{t}") for t in STAR_TABLES}
 
 
@@ -322,7 +352,7 @@ def build_star(spark: SparkSession, police: DataFrame, court: DataFrame, correct
 
 
 def read_accepted(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    run_dir = spark.read.text(f"{base}/_current").first()[0]
+    run_dir = current_run(spark, base)
     found = {n: f"{run_dir}/accepted/{n}" for n in ("crimes", "cases", "records")}
     return {n: spark.read.parquet(path) for n, path in found.items() if exists(spark, path)}
 
