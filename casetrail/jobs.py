@@ -355,19 +355,16 @@ def landing_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- exports -----------------------------------------------------------------------
 
 
-def serving_load(spark: SparkSession, data_dir: str, include_models: bool = False) -> DataFrame:
-    """Load the thirteen star tables (and, on request, the model result tables
-    computed so far) into a JSON serving store; a status per table."""
+def serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the thirteen star tables, and the model result tables that a training run has left,
+    into a JSON serving store; a status per table."""
+    from .ml.jobs import result_tables
     from .session import new_work_dir
     from .sources.exports import load_serving
 
     star = _star(spark, data_dir)
-    tables = {t: star[t] for t in ST.STAR_TABLES}
-    if include_models:
-        from .ml.jobs import result_tables
-
-        tables.update(result_tables(spark, data_dir))
-    return load_serving(spark, tables, new_work_dir(spark, "serving"))
+    tables = {t: star[t] for t in ST.STAR_TABLES} | result_tables(spark, data_dir)
+    return load_serving(spark, tables, new_work_dir(spark, "serving")).drop("reason")
 
 
 def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

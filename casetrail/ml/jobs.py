@@ -7,25 +7,24 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import star as ST
 from ..session import configure_session, new_work_dir
-from ..sources.feeds import load_table
+from ..sources.feeds import exists, feeds_version, load_table
 from . import cases as C
 from . import extract as X
 from . import features as FT
 from . import metrics as M
+from . import training as T
 
 _CACHE: dict[tuple, dict] = {}
 
 
 def _state(spark: SparkSession, data_dir: str) -> dict:
     configure_session(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = feeds_version(spark, data_dir, "crime_extract")
     if key not in _CACHE:
         _CACHE[key] = {"work": new_work_dir(spark, "models")}
     return _CACHE[key]
@@ -203,28 +202,47 @@ def verdict_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.feature_importance(_forest(spark, data_dir))
 
 
-RUN_METRICS_SCHEMA = (
-    "task string, status string, k int, silhouette double, rows bigint, train_rows bigint, test_rows bigint, "
-    "accuracy double, weighted_f1 double, macro_f1 double, num_trees int, max_depth int"
-)
+def _clustering_task(spark, data_dir) -> T.Task:
+    def fit():
+        run = _clusters(spark, data_dir)
+        assigned = run.assignments.select("crime_case_key", "cluster").join(_base(spark, data_dir), "crime_case_key")
+        return {"k": run.k, "silhouette": run.silhouette, "total_rows": run.rows}, {
+            "cluster_predictions": lambda: run.assignments, "cluster_profile": lambda: M.cluster_profile(assigned)}
+
+    return T.Task("kmeans_clustering", ("cluster_predictions", "cluster_profile"), fit)
+
+
+def _verdict_task(spark, data_dir) -> T.Task:
+    def fit():
+        run = _forest(spark, data_dir)
+        scores = M.classification_metrics(run.predictions).first().asDict() | {
+            "total_rows": run.train_rows + run.test_rows, "train_rows": run.train_rows, "test_rows": run.test_rows,
+            "num_trees": run.settings["trees"], "max_depth": run.settings["depth"]}
+        return scores, {
+            "verdict_predictions": lambda: run.predictions,
+            "per_class_metrics": lambda: M.per_class_metrics(run.predictions),
+            "confusion_matrix": lambda: M.confusion_matrix(run.predictions),
+            "feature_importance": lambda: C.feature_importance(run)}
+
+    return T.Task("verdict_prediction", ("verdict_predictions", "per_class_metrics", "confusion_matrix", "feature_importance"), fit)
+
+
+def ml_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train case clustering and verdict prediction, write their seven result tables, and report
+    each table with its status and the cause of a failure."""
+    tasks = [_clustering_task(spark, data_dir), _verdict_task(spark, data_dir)]
+    return T.run_tasks(spark, tasks, f"{_state(spark, data_dir)['work']}/results")
 
 
 def ml_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per model task; a failed task keeps its row with NULL scores."""
-    rows = []
-    try:
-        c = _clusters(spark, data_dir)
-        rows.append(("case_clustering", "ok", c.k, c.silhouette, c.rows, None, None, None, None, None, None, None))
-    except Exception:
-        rows.append(("case_clustering", "failed") + (None,) * 10)
-    try:
-        f = _forest(spark, data_dir)
-        m = M.classification_metrics(f.predictions).first()
-        rows.append(("verdict_classifier", "ok", None, None, f.train_rows + f.test_rows, f.train_rows, f.test_rows,
-                     m["accuracy"], m["weighted_f1"], m["macro_f1"], f.settings["trees"], f.settings["depth"]))
-    except Exception:
-        rows.append(("verdict_classifier", "failed") + (None,) * 10)
-    return spark.createDataFrame(rows, RUN_METRICS_SCHEMA)
+    ml_training_run(spark, data_dir)
+    metrics = spark.read.parquet(f"{_state(spark, data_dir)['work']}/results/metrics")
+    name = F.when(F.col("task") == "kmeans_clustering", "case_clustering").otherwise("verdict_classifier")
+    status = F.when(F.col("status") == "completed", "ok").otherwise("failed")
+    return metrics.select(
+        name.alias("task"), status.alias("status"), "k", "silhouette", F.col("total_rows").alias("rows"), "train_rows",
+        "test_rows", "accuracy", "weighted_f1", "macro_f1", "num_trees", "max_depth")
 
 
 def ml_metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,19 +367,16 @@ def _topics(spark, data_dir) -> X.TopicRun:
     return s["topics"]
 
 
+# Tables of a training run and of the extract's models, by the name they have in a store.
+RESULT_TABLES = {name: f"results/{name}" for name in (
+    "cluster_predictions", "cluster_profile", "verdict_predictions", "per_class_metrics", "confusion_matrix",
+    "feature_importance", "metrics")} | {"geo_enriched": "geo_enriched", "topic_metrics": "topic_metrics"}
+
+
 def result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Model result tables already written for ``data_dir`` in this application
-    (cluster assignments, verdict predictions, enriched extract, topic metrics)."""
-    from ..sources.feeds import exists
-
-    s = _CACHE.get((spark.sparkContext.applicationId, os.path.abspath(data_dir)), {})
-    out = {}
-    if "work" in s:
-        for table in ("case_clusters", "verdict_predictions", "geo_enriched", "topic_metrics"):
-            path = f"{s['work']}/{table}"
-            if exists(spark, path):
-                out[table] = spark.read.parquet(path)
-    return out
+    """Model result tables already written for ``data_dir`` in this application."""
+    work = _state(spark, data_dir)["work"]
+    return {name: spark.read.parquet(f"{work}/{path}") for name, path in RESULT_TABLES.items() if exists(spark, f"{work}/{path}")}
 
 
 def narrative_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,22 +60,16 @@ def top_value_per_group(df: DataFrame, keys, col: str, name: str) -> DataFrame:
 def composition(df: DataFrame, row_keys, col: str, measure: str, values, places: int = 2) -> DataFrame:
     """Zero-filled cross-tabulation in long form, with each cell's share of its row.
 
-    ``df`` holds counts per (row keys, ``col``); ``values`` is the short, bounded
-    list of column values to show (a handful of categories).  The counts are
-    pivoted to one column per value, missing cells filled with 0, and unpivoted
-    back, so every row gets every value without a cross join.
+    ``df`` holds counts per (row keys, ``col``); ``values`` has the values of ``col`` to show, as
+    a list or as an array column.  Each row key gets one row per value, to which the counts are
+    joined.
     """
-    values = list(values)
-    if not values:
-        return df.select(*row_keys, F.lit(None).cast("string").alias(col),
-                         F.lit(0).cast("long").alias(measure), F.lit(None).cast("double").alias("pct")).limit(0)
-    names = [f"_v{i}" for i in range(len(values))]
-    wide = df.groupBy(*row_keys).pivot(col, values).agg(F.sum(measure))
-    wide = wide.select(*row_keys, *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(n)
-                                    for v, n in zip(values, names)])
-    label = F.create_map(*[x for v, n in zip(values, names) for x in (F.lit(n), F.lit(v))])
-    long = wide.unpivot(list(row_keys), names, "_slot", measure).withColumn(col, label[F.col("_slot")])
-    return share_of_total(long.select(*row_keys, col, measure), measure, "pct", places, within=row_keys)
+    if not isinstance(values, Column):
+        values = F.array(*map(F.lit, values)).cast(f"array<{dict(df.dtypes)[col]}>")
+    grid = df.select(*row_keys).distinct().withColumn(col, F.explode(values))
+    counts = df.groupBy(*row_keys, col).agg(F.sum(measure).alias(measure))
+    filled = grid.join(counts, [*row_keys, col], "left").fillna(0, [measure])
+    return share_of_total(filled.select(*row_keys, col, F.col(measure).cast("long")), measure, "pct", places, within=row_keys)
 
 
 def unpivot_measures(df: DataFrame, ids, measures, label: str = "measure", value: str = "value") -> DataFrame:
@@ -81,8 +77,7 @@ def unpivot_measures(df: DataFrame, ids, measures, label: str = "measure", value
     return df.unpivot(list(ids), list(measures), label, value)
 
 
-def union_distinct(frames, distinct: bool = False) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+def union_all(frames, distinct: bool = False) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is NULL."""
+    out = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return out.distinct() if distinct else out

@@ -479,7 +479,7 @@ def release_reasons_by_type(star: dict, filters: Filters | None = None) -> DataF
     zero-filled over the reasons present among released cases."""
     v = _released(star, ["crime_type", "release_reason"], filters)
     counts = v.groupBy("crime_type", "release_reason").agg(n_cases("released_cases"))
-    reasons = [r[0] for r in counts.select("release_reason").distinct().orderBy("release_reason").collect()]
+    reasons = counts.agg(F.collect_set("release_reason")).scalar()
     return composition(counts, ["crime_type"], "release_reason", "released_cases", reasons)
 
 

@@ -23,15 +23,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def finished_folders(spark: SparkSession, root: str, column: str) -> dict[str, str]:
-    """Folders ``column=value`` under ``root`` whose write has finished, by value."""
+def finished_folders(spark: SparkSession, root: str, column: str, marked: bool = True) -> dict[str, str]:
+    """Folders ``column=value`` under ``root`` by value: those that a finished write has marked as
+    such, or all of them (partitions within one write have no mark of their own)."""
     if not exists(spark, root):
         return {}
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
     found = {n.split("=", 1)[1]: f"{root}/{n}" for n in names if n.startswith(f"{column}=")}
-    return {value: folder for value, folder in found.items() if exists(spark, f"{folder}/_SUCCESS")}
+    return {value: folder for value, folder in found.items() if not marked or exists(spark, f"{folder}/_SUCCESS")}
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -47,12 +48,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def feeds_version(spark: SparkSession, data_dir: str) -> tuple:
-    """What tells one state of the feeds under ``data_dir`` from another: results kept for
+def feeds_version(spark: SparkSession, data_dir: str, *others: str) -> tuple:
+    """What tells one state of the feeds (and ``others``) under ``data_dir`` from another: results kept for
     an application are found again only while no feed has been written anew."""
     jvm = spark.sparkContext._jvm
     state: list = [spark.sparkContext.applicationId, data_dir.rstrip("/")]
-    for table in FEED_TABLES.values():
+    for table in (*FEED_TABLES.values(), *others):
         p = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         state.append(fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None)

@@ -25,6 +25,8 @@ from .feeds import finished_folders
 BATCH_COLUMN = "batch_id"
 # Rows of a date that a merged file holds.
 FILE_ROWS = 100_000
+# A version: the folder with merged rows (NULL if none were left) and the batches it stands for.
+VERSION_SCHEMA = "merged string, batch string"
 
 
 def batch_path(root: str, batch_id) -> str:
@@ -72,7 +74,7 @@ def live_folders(spark: SparkSession, path: str) -> dict[str, str]:
     versions = finished_folders(spark, f"{path}/_versions", "version")
     if not versions:
         return {b: f for b, f in folders.items() if not b.startswith("merged-")}
-    newest = spark.read.schema("merged string, batch string").parquet(versions[max(versions, key=int)]).collect()
+    newest = spark.read.schema(VERSION_SCHEMA).parquet(versions[max(versions, key=int)]).collect()
     gone, merged = {r.batch for r in newest}, newest[0].merged
     return {b: f for b, f in folders.items() if b == merged or not (b in gone or b.startswith("merged-"))}
 
@@ -88,12 +90,12 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame | None:
     return read_folders(spark, path, folders.values()) if folders else None
 
 
-def replace_batches(rows: DataFrame, path: str, batches, partition_col: str, files: DataFrame) -> str:
+def replace_batches(rows: DataFrame, path: str, batches, partition_col: str, files: DataFrame) -> str | None:
     """Write ``rows`` to one new folder that stands for ``batches`` of the layer from now on.
 
     ``files`` has the data files of every date so far.  A date gets one file per ``FILE_ROWS``
     rows and never more than it had; dates are dealt to tasks by file, so a large one is spread.
-    Returns the new folder's batch ID.
+    Returns the new folder, or None if there are no rows.
     """
     spark = rows.sparkSession
     merged = f"merged-{uuid.uuid4().hex}"
@@ -107,13 +109,15 @@ def replace_batches(rows: DataFrame, path: str, batches, partition_col: str, fil
     (dealt.withColumn("_file", F.pmod(F.xxhash64(*data), "_files"))
      .repartition(tasks, partition_col, "_file").select(*data, partition_col)
      .write.partitionBy(partition_col).parquet(batch_path(path, merged)))
+    if not finished_folders(spark, batch_path(path, merged), partition_col, marked=False):
+        merged = None
     versions = finished_folders(spark, f"{path}/_versions", "version")
     number = max(map(int, versions), default=0) + 1
     # The first row names the new folder even where it stands for no batch.
-    covered = spark.createDataFrame([(merged, b) for b in (None, *batches)], "merged string, batch string")
+    covered = spark.createDataFrame([(merged, b) for b in (None, *batches)], VERSION_SCHEMA)
     # Batches that earlier merges stood for are covered too, as their folders are still there.
     if versions:
-        old = spark.read.schema(covered.schema).parquet(versions[max(versions, key=int)])
+        old = spark.read.schema(VERSION_SCHEMA).parquet(versions[max(versions, key=int)])
         covered = covered.union(old.select(F.lit(merged), "batch"))
     covered.coalesce(1).write.parquet(f"{path}/_versions/version={number}")
-    return merged
+    return merged and batch_path(path, merged)

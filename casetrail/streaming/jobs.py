@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.aggregates import union_all
 from ..operators.joins import keep_with_parent
 from ..operators.quality import keep_valid, latest_per_key
 from ..plans import feeds as FD
@@ -141,10 +142,7 @@ def link_feeds(streams: dict[str, DataFrame]) -> DataFrame:
             valid = valid.join(parents.dropDuplicates(), met).select(*valid.columns)
         accepted[feed] = valid
         rows.append(valid.select(F.struct(*valid.columns).alias(f"silver_{feed}")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r, allowMissingColumns=True)
-    return out
+    return union_all(rows)
 
 
 def store_batch(batch: DataFrame, batch_id: int, layers: str) -> None:
@@ -181,13 +179,14 @@ def run_feeds(streams: dict[str, DataFrame], layers: str, checkpoint: str, trigg
 
 
 def ingest(spark: SparkSession, sources: dict[str, str], layers: str, checkpoint: str, fmt: str = "parquet",
-           trigger: dict | None = None, options: dict[str, dict] | None = None) -> None:
+           trigger: dict | None = None, options: dict[str, dict] | None = None, partitions: int | None = None) -> None:
     """Run the feeds of ``sources`` (by name) until what has arrived is in.
 
     ``options`` holds the source options of each feed, such as ``maxFilesPerTrigger`` to
-    bound a backlog's batches, or a message bus's servers and topic.
+    bound a backlog's batches, or a message bus's servers and topic.  ``partitions`` is the
+    number of parts that the waiting rows are kept in.
     """
-    session = stream_session(spark)
+    session = stream_session(spark, partitions)
     streams = {f: read_feed(session, sources[f], f, fmt, (options or {}).get(f)) for f in FD.COLUMNS if f in sources}
     run_feeds(streams, layers, checkpoint, trigger).awaitTermination()
 

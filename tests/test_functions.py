@@ -172,3 +172,13 @@ def test_ingestion_times_need_a_date(spark):
 
     df = spark.createDataFrame([("12:30",), ("2026-01-05T01:02:03.000004+02:00",), ("2026-01-05",)], "t string")
     assert [r[0] is None for r in df.select(parse_timestamp(F.col("t"))).collect()] == [True, False, True]
+
+
+def test_counts_and_unions(spark):
+    from casetrail.operators.aggregates import count_by, union_all
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), ("b", 2)], "k string, id int")
+    assert {tuple(r) for r in count_by(df, ["k"], "id", "n").collect()} == {("a", 1), ("b", 1)}
+    assert count_by(df, [], "id", "n").first().n == 2
+    both = union_all([df, df.select("k")], distinct=True)
+    assert {tuple(r) for r in both.collect()} == {("a", 1), ("a", None), ("b", 2), ("b", None)}

@@ -138,3 +138,22 @@ def test_metrics_document(spark, small):
                 assert round(v, 6) == v
     run = MJ.ml_run_metrics(spark, small)
     assert dict(run.dtypes)["k"] == "int" and dict(run.dtypes)["accuracy"] == "double"
+
+
+def test_training_run_isolates_failures(spark, small, monkeypatch):
+    out = {r.table_name: r for r in MJ.ml_training_run(spark, small).collect()}
+    assert len(out) == 7 and all(r.status == "completed" and r.row_count >= 0 and r.reason is None for r in out.values())
+    assert out["feature_importance"].row_count == 15 and out["metrics"].row_count == 2 and out["metrics"].task is None
+    assert out["verdict_predictions"].row_count == MJ.verdict_classifier(spark, small).count()
+    assert set(out) <= set(MJ.result_tables(spark, small))
+
+    def broken(*_):
+        raise ValueError("no forest today")
+
+    monkeypatch.setattr(MJ, "_forest", broken)
+    out = {r.table_name: r for r in MJ.ml_training_run(spark, small).collect()}
+    assert {t for t, r in out.items() if r.status == "completed"} == {"cluster_predictions", "cluster_profile", "metrics"}
+    assert out["confusion_matrix"].reason == "no forest today" and out["confusion_matrix"].row_count is None
+    metrics = {r.task: r for r in MJ.result_tables(spark, small)["metrics"].collect()}
+    assert metrics["verdict_prediction"].reason == "no forest today" and metrics["verdict_prediction"].accuracy is None
+    assert metrics["kmeans_clustering"].k >= 2 and metrics["kmeans_clustering"].num_trees is None

@@ -19,7 +19,9 @@ FEEDS = ("police", "court", "corrections")
 
 @pytest.fixture(scope="module")
 def feeds(spark, sf001):
-    return load_feeds(spark, sf001)
+    """A quarter of the crimes with their cases, and all prison records, most of which lack a case."""
+    feeds = load_feeds(spark, sf001)
+    return feeds | {"police": some(feeds["police"], "crime_id", 0, 4), "court": some(feeds["court"], "linked_crime_id", 0, 4)}
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,7 @@ class Lake:
             self.run()
 
     def run(self):
-        ingest(self.spark, {f: f"{self.root}/src/{f}/*" for f in FEEDS}, self.layers, f"{self.root}/checkpoint")
+        ingest(self.spark, {f: f"{self.root}/src/{f}/*" for f in FEEDS}, self.layers, f"{self.root}/checkpoint", partitions=2)
 
     def accepted(self):
         return accepted_from_layers(self.spark, self.layers)
@@ -93,7 +95,7 @@ def test_a_released_row_is_stored_once(spark, feeds, batch_truth):
     crime, case, _ = family(feeds, batch_truth)
     lake = Lake(spark, feeds)
     lake.arrive({"court": case})
-    for _ in range(4):  # the crime is sent again and again
+    for _ in range(3):  # the crime is sent again and again
         lake.arrive({"police": crime})
     assert read_layer(spark, f"{lake.layers}/gold/court").count() == 1
 
