@@ -2,39 +2,50 @@
 
 The test items are held in an inverted index, and every passage of every document is a
 query against it: BM25, where an item's score is its share of the score that the item
-would give itself, so that one threshold fits short and long items.  Items stand in
-blocks, and each word keeps its greatest impact over all items and within each block
-(block-max WAND): a passage whose bounds stay below the threshold is passed over, else
-only the blocks that can reach it are scored.  What scores above the threshold counts as
-a leak if both the question and the answer really stand in the passage.
+would give itself, so that one threshold fits short and long items.
+
+Each word has a posting list of the items that hold it, cut into blocks of which the greatest
+impact is known (block-max WAND).  A passage's words are taken from the weakest to the
+strongest; those that together stay below the threshold cannot make an item a hit, so only the
+lists of the others, which are the short ones, are read.  Blocks that cannot reach the threshold
+are passed over, and the items of the rest are scored.  What scores above the threshold counts
+as a leak if both the question and the answer really stand in the passage.
 """
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
+from itertools import chain, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from .storage import read_table
+from .storage import read_table, stored
 
 THRESHOLD = 0.6
 OVERLAP = 0.8
 SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
-# Characters of test items in one index (some 100 MB in a task); more items make more
-# indexes, each of which all documents are run against.
+# Items of up to this many words are looked for in passages of twice that length; longer ones in
+# passages four times as long, and so on, so that one long item does not lengthen all passages.
+SHORT_ITEM = 64
+# Characters of test items in one index; more items make more indexes with common word counts,
+# each of which all documents are run against.
 INDEX_CHARS = 20_000_000
-# Bounds (words of passages times blocks) that are looked up at once.
-BOUND_CELLS = 2_000_000
+# Words whose greatest impacts together stay below this share of the threshold are not looked up:
+# they are the frequent ones, with the longest lists.  What they could add is allowed for.
+WEAK_SHARE = 0.05
+# Bounds (passages times blocks) that are looked up at once.
+BOUND_CELLS = 1_000_000
 
 _PLAIN = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
@@ -47,10 +58,10 @@ def passage_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).split()
 
 
-def covered(part: list[bytes], shingles: set[tuple[bytes, ...]], n: int = SHINGLE_WORDS) -> float:
+def covered(part: tuple, shingles: set[tuple], n: int = SHINGLE_WORDS) -> float:
     """Share of the words of ``part`` that stand in a run of ``n`` words found in
     ``shingles``; a shorter part counts as one run, an empty one as covered."""
-    if not part:
+    if not len(part):
         return 1.0
     n, seen, end = min(n, len(part)), 0, 0
     for i in range(len(part) - n + 1):
@@ -60,95 +71,169 @@ def covered(part: list[bytes], shingles: set[tuple[bytes, ...]], n: int = SHINGL
     return seen / len(part)
 
 
+class WordCounts(NamedTuple):
+    """What BM25 knows of all items: their number, their mean length and, for the words at hand,
+    the number of items that hold each."""
+
+    items: int
+    mean_words: float
+    holding: dict[bytes, int]
+
+
+def count_words(items: list[list[bytes]]) -> WordCounts:
+    return WordCounts(len(items), sum(map(len, items)) / max(1, len(items)), Counter(chain.from_iterable(map(set, items))))
+
+
+class Postings:
+    """Posting lists of items of similar length; an item is the array of its word numbers."""
+
+    def __init__(self, items: list[np.ndarray], rarity: np.ndarray, mean_words: float):
+        self.longest = max(map(len, items))
+        of_item, of_term, impacts = [], [], []
+        for i, words in enumerate(items):
+            terms, tf = np.unique(words, return_counts=True)
+            raw = rarity[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean_words))
+            of_item.append(np.full(len(terms), i, np.int32))
+            of_term.append(terms)
+            impacts.append(raw / raw.sum())
+        # By item, to score one; by word, to find which items hold it.
+        self.item_terms, self.item_impacts = np.concatenate(of_term), np.concatenate(impacts)
+        self.item_starts = np.cumsum([0, *map(len, of_term)])
+        items_of = np.concatenate(of_item)
+        order = np.lexsort((items_of, self.item_terms))
+        terms, blocks, own = self.item_terms[order], items_of[order] // BLOCK_ITEMS, self.item_impacts[order]
+        first = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])])
+        self.block, self.block_max = blocks[first], np.maximum.reduceat(own, first)
+        self.list_starts = np.searchsorted(terms[first], np.arange(len(rarity) + 1))
+        self.term_max = np.zeros(len(rarity))
+        np.maximum.at(self.term_max, terms[first], self.block_max)
+        self.n_items, self.n_blocks = len(items), -(-len(items) // BLOCK_ITEMS)
+
+    def search(self, queries: list[np.ndarray], threshold: float) -> Iterator[tuple[int, int, float]]:
+        """(query, item, score) of all scores that reach the threshold; a query is an array of
+        different word numbers in order."""
+        turn = max(1, BOUND_CELLS // self.n_blocks)
+        for start in range(0, len(queries), turn):
+            for q, block in self._blocks(queries[start:start + turn], threshold - 1e-9):
+                yield from ((start + q, i, score) for i, score in self._score(queries[start + q], block) if score >= threshold)
+
+    def _blocks(self, queries: list[np.ndarray], least: float) -> Iterator[tuple[int, int]]:
+        """The (query, block) in which an item may score ``least``."""
+        words = np.concatenate(queries)
+        query = np.repeat(np.arange(len(queries)), [len(q) for q in queries])
+        bound = self.term_max[words]
+        known = bound > 0
+        words, query, bound = words[known], query[known], bound[known]
+        order = np.lexsort((bound, query))
+        words, query, bound = words[order], query[order], bound[order]
+        reach = np.cumsum(bound)
+        reach -= np.r_[0, reach][np.searchsorted(query, query)]
+        weak = reach < least * WEAK_SHARE
+        spare = np.bincount(query[weak], bound[weak], len(queries))
+        words, query = words[~weak], query[~weak]
+        starts, sizes = self.list_starts[words], self.list_starts[words + 1] - self.list_starts[words]
+        at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+        cells = np.repeat(query * self.n_blocks, sizes) + self.block[at]
+        bounds = np.bincount(cells, self.block_max[at], len(queries) * self.n_blocks).reshape(len(queries), -1)
+        return zip(*np.nonzero((bounds > 0) & (bounds + spare[:, None] >= least)))
+
+    def _score(self, query: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
+        first, last = block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, self.n_items)
+        starts = self.item_starts[first:last + 1]
+        terms = self.item_terms[starts[0]:starts[-1]]
+        there = query.take(np.searchsorted(query, terms), mode="clip") == terms
+        return enumerate(np.add.reduceat(there * self.item_impacts[starts[0]:starts[-1]], starts[:-1] - starts[0]), first)
+
+
 class ItemIndex:
-    """A block-max index of test items: rows of (item_id, question, answer)."""
+    """An index of test items: rows of (item_id, question, answer).  ``counts`` are needed if
+    there are more items than these."""
 
-    def __init__(self, items: list[tuple], threshold: float = THRESHOLD):
+    def __init__(self, items: list[tuple], threshold: float = THRESHOLD, counts: WordCounts | None = None):
         parsed = [(i, passage_words((q or "").encode()), passage_words((a or "").encode())) for i, q, a in items]
         parsed = sorted((p for p in parsed if p[1] or p[2]), key=lambda p: (len(p[1]) + len(p[2]), p[1], p[2]))
-        self.ids = [p[0] for p in parsed]
-        self.parts = [p[1:] for p in parsed]
+        counts = counts or count_words([q + a for _, q, a in parsed])
         self.threshold = threshold
-        tfs = [Counter(q + a) for q, a in self.parts]
-        df = Counter(chain.from_iterable(tfs))
-        self.terms = {t: i for i, t in enumerate(df)}
-        n, mean = len(parsed), sum(map(len, map(list, (tf.elements() for tf in tfs)))) / max(1, len(parsed))
-        self.longest = max((tf.total() for tf in tfs), default=0)
-        blocks = -(-n // BLOCK_ITEMS)
-        self.weights: list[dict[int, float]] = []  # of each item's words
-        self.block_max = np.zeros((len(df), blocks), np.float32)
-        for i, tf in enumerate(tfs):
-            norm = K1 * (1 - B + B * tf.total() / mean)
-            raw = {self.terms[t]: math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5)) * c * (K1 + 1) / (c + norm) for t, c in tf.items()}
-            total = sum(raw.values())
-            own = {t: w / total for t, w in raw.items()}
-            self.weights.append(own)
-            column = self.block_max[:, i // BLOCK_ITEMS]
-            for t, w in own.items():
-                column[t] = max(column[t], w)
-        self.term_max = self.block_max.max(axis=1, initial=0)
-
-    def search(self, queries: list[set[int]]) -> Iterator[tuple[int, int, float]]:
-        """(query, item, score) of all scores that reach the threshold; a query is a set
-        of word numbers."""
-        sizes = np.fromiter(map(len, queries), np.int64, len(queries))
-        words = np.fromiter(chain.from_iterable(queries), np.int64, int(sizes.sum()))
-        least = self.threshold - 1e-4  # the bounds are single-precision sums
-        full = np.flatnonzero(sizes)
-        if not len(full):
-            return
-        starts = np.cumsum(sizes)[full] - sizes[full]
-        full = full[np.add.reduceat(self.term_max[words], starts) >= least]
-        starts = (np.cumsum(sizes) - sizes)[full]
-        # Passages are bounded some at a time, so that the table of bounds stays small.
-        turns = np.cumsum(sizes[full]) // max(1, BOUND_CELLS // max(1, self.block_max.shape[1]))
-        for own in np.split(np.arange(len(full)), np.flatnonzero(np.diff(turns)) + 1):
-            if not len(own):
-                continue
-            rows = np.concatenate([words[a:a + n] for a, n in zip(starts[own], sizes[full[own]])])
-            at = np.cumsum(sizes[full[own]]) - sizes[full[own]]
-            bounds = np.add.reduceat(self.block_max[rows], at, axis=0)
-            for k, block in zip(*np.nonzero(bounds >= least)):
-                q = int(full[own[k]])
-                for item in range(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.ids))):
-                    score = sum(w for t, w in self.weights[item].items() if t in queries[q])
-                    if score >= self.threshold:
-                        yield q, item, score
+        self.terms = {t: i for i, t in enumerate(counts.holding)}
+        held = np.array(list(counts.holding.values()), float)
+        rarity = np.log(1 + (counts.items - held + 0.5) / (held + 0.5))
+        self.ids = [p[0] for p in parsed]
+        self.parts = [tuple(np.array([self.terms[w] for w in part], np.int32) for part in p[1:]) for p in parsed]
+        self.groups: list[tuple[int, Postings]] = []  # with the number of their first item
+        sizes = [len(q) + len(a) for q, a in self.parts]
+        start, most = 0, SHORT_ITEM
+        while start < len(sizes):
+            end = bisect_right(sizes, most)
+            if end > start:
+                self.groups.append((start, Postings([np.concatenate(p) for p in self.parts[start:end]], rarity, counts.mean_words)))
+            start, most = end, most * 4
 
     def leaks(self, texts: list[bytes | None], overlap: float = OVERLAP) -> list[dict[int, tuple[float, float, float]]]:
         """For each text its leaked items, with score, question and answer overlap.
 
-        Passages are twice as long as the longest item and overlap by half, so every
+        Passages are twice as long as the longest item of a group and overlap by half, so every
         item lies whole in one.  A text of any length is read to its end.
         """
-        step, find = max(1, self.longest), self.terms.get
-        docs = [passage_words(t) for t in texts]
-        at = [(d, s) for d, words in enumerate(docs) for s in range(0, max(1, len(words) - step), step)]
-        queries = [set(map(find, docs[d][s:s + 2 * step])) - {None} for d, s in at]
+        find = self.terms.get
+        docs = [np.fromiter(map(find, passage_words(t), repeat(-1)), np.int32) for t in texts]
         found: list[dict[int, tuple[float, float, float]]] = [{} for _ in texts]
-        runs: dict[tuple[int, int], set] = {}
-        for q, item, score in self.search(queries):
-            d, s = at[q]
-            words = docs[d][s:s + 2 * step]
-            shares = []
-            for part in self.parts[item]:
-                n = min(SHINGLE_WORDS, len(part)) or 1
-                if (q, n) not in runs:
-                    runs = {k: v for k, v in runs.items() if k[0] == q}  # only this passage's
-                    runs[q, n] = set(zip(*(words[i:] for i in range(n))))
-                shares.append(covered(part, runs[q, n]))
-            if min(shares) >= overlap:
-                found[d][item] = max(found[d].get(item, (0.0, 0.0, 0.0)), (score, *shares))
+        for first, postings in self.groups:
+            step = postings.longest
+            at = [(d, s) for d, words in enumerate(docs) for s in range(0, max(1, len(words) - step), step)]
+            if not at:
+                continue
+            queries = [_different(docs[d][s:s + 2 * step]) for d, s in at]
+            last, runs = None, {}
+            for q, item, score in postings.search(queries, self.threshold):
+                if q != last:
+                    last, runs = q, {}
+                    d, s = at[q]
+                    words = docs[d][s:s + 2 * step].tolist()
+                shares = []
+                for part in self.parts[first + item]:
+                    n = min(SHINGLE_WORDS, len(part)) or 1
+                    if n not in runs:
+                        runs[n] = set(zip(*(words[i:] for i in range(n))))
+                    shares.append(covered(part.tolist(), runs[n]))
+                if min(shares) >= overlap:
+                    found[d][first + item] = max(found[d].get(first + item, (0.0, 0.0, 0.0)), (float(score), *shares))
         return found
 
 
+def _different(words: np.ndarray) -> np.ndarray:
+    """The different known word numbers of a passage."""
+    words = np.sort(words)
+    new = words >= 0
+    new[1:] &= words[1:] != words[:-1]
+    return words[new]
+
+
 def _indexes(items: DataFrame, threshold: float) -> Iterator[ItemIndex]:
-    """The items, by hash, in indexes of a bounded size."""
+    """The items, by hash, in indexes of a bounded size.  A word counts alike in all of them."""
     size = items.agg(F.sum(F.length("question") + F.length("answer"))).first()[0] or 0
     n = size // INDEX_CHARS + 1
-    for part in range(n):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(n)) == part).collect()
-        yield ItemIndex([tuple(r) for r in rows], threshold)
+    if n == 1:
+        yield ItemIndex([tuple(r) for r in items.collect()], threshold)
+        return
+
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for part, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                words = passage_words(text)
+                if words:
+                    held = list(set(words))
+                    yield pa.record_batch([pa.array([part] * len(held), pa.int64()), pa.array(held, pa.binary()),
+                                           pa.array([len(words)] + [0] * (len(held) - 1), pa.int64())], ["part", "word", "words"])
+
+    part = F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(n))
+    texts = items.select(part.alias("part"), F.concat_ws(" ", "question", "answer").cast("binary").alias("text"))
+    words = stored(texts.mapInArrow(words_of, "part long, word binary, words long"), "item-words")
+    total, length = words.agg(F.count_if(F.col("words") > 0), F.sum("words")).first()
+    holding = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    for i in range(n):
+        own = words.where(F.col("part") == i).select("word").distinct().join(holding, "word").collect()
+        counts = WordCounts(total, length / total, {bytes(r.word): r.n for r in own})
+        yield ItemIndex([tuple(r) for r in items.where(part == i).collect()], threshold, counts)
 
 
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
@@ -181,7 +266,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = THRESH
                 hits = [(d, index.ids[i], *x) for d, found in enumerate(index.leaks(b.column(1).to_pylist())) for i, x in found.items()]
                 if hits:
                     doc, item, *shares = zip(*hits)
-                    yield pa.record_batch([b.column(0).take(pa.array(doc)), pa.array(item), *map(pa.array, shares)],
+                    yield pa.record_batch([b.column(0).take(pa.array(doc)), pa.array(item, to_arrow_type(item_kind.dataType)), *map(pa.array, shares)],
                                           ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
         return rows.mapInArrow(run, schema)
 
@@ -189,7 +274,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = THRESH
 
 
 def drop_leaks(documents: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``documents`` without those that hold a test item; no row is moved for it."""
+    """``documents`` without those that hold a test item; no row is moved for it.  Documents with
+    a NULL or empty text stay, and repeated rows stay or go together."""
     at = documents.columns.index("text")
     for index in _indexes(items, threshold):
         def clean(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
