@@ -17,13 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from .storage import read_table, stored
+from .storage import join_groups, read_table, small_side, stored
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Keys of eight bytes that may be sent to every task; more are joined by a shuffle.
-BROADCAST_KEYS = 2_000_000
-# A group of more than one in so many rows counts as hot.  There are fewer than this many.
-HOT_SHARE = 1000
 
 
 def text_digest(text: Column) -> Column:
@@ -72,17 +68,6 @@ def update_registry(spark: SparkSession, files: str, schema, registry: str,
     return kept.groupBy("digest").agg(latest).select("digest", "latest.*")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` (a stored table) with the group of their digest.
-
-    One group may hold a third of all rows.  Hot groups are sent to every task, so that their
-    rows stay where they are; only the others are shuffled."""
-    hot = F.col("group_size") * HOT_SHARE > groups.agg(F.sum("group_size")).first()[0]
-    few = F.broadcast(groups.where(hot))
-    return rows.join(few, "digest").unionByName(
-        rows.join(few.select("digest"), "digest", "left_anti").join(groups.where(~hot), "digest"))
-
-
 def mark_copies(documents: DataFrame, registry: DataFrame, digest: Callable[[Column], Column] = text_digest) -> DataFrame:
     """One row per row of ``documents``, which are read from files that ``registry`` has taken
     in: doc_id, keep_id (that of the copy that stays), group_size, kept and digest.
@@ -94,18 +79,17 @@ def mark_copies(documents: DataFrame, registry: DataFrame, digest: Callable[[Col
     groups = stored(registry, "copy-groups")
     texts = _located(documents, digest)
     rows = stored(texts.drop("text"), "text-digests")
-    hits = groups.where("group_size > 1").select(F.xxhash64("digest").alias("_hit"))
-    if hits.count() <= BROADCAST_KEYS:
-        hits = F.broadcast(hits)
+    hits = small_side(groups.where("group_size > 1").select(F.xxhash64("digest").alias("_hit")))
     compared = texts.join(hits, F.xxhash64("digest") == F.col("_hit"), "left_semi").groupBy("digest").agg(
         F.min("text").alias("least"), F.max("text").alias("greatest"))
     # All texts of a digest are equal if the least is the greatest.
     mixed = stored(compared.where("least <> greatest").select("digest"), "mixed-digests")
     if mixed.isEmpty():
-        marked = _with_group(rows, groups)
+        marked = join_groups(rows, groups, "digest")
     else:
         own = texts.join(mixed, "digest", "left_semi")
-        marked = _with_group(rows.join(mixed, "digest", "left_anti"), groups.join(mixed, "digest", "left_anti")).unionByName(
+        others = [t.join(mixed, "digest", "left_anti") for t in (rows, groups)]
+        marked = join_groups(*others, "digest").unionByName(
             own.join(own.groupBy("digest", "text").agg(*_copies()), ["digest", "text"]).drop("text"))
     kept = F.col("content") == F.col("keep.content")
     return marked.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", kept.alias("kept"), "digest")

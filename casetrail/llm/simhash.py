@@ -9,7 +9,9 @@ fingerprints within the radius agree on at least two whole blocks, so it is enou
 compare those that share a pair of blocks.  Fingerprints with the same pair lie in one
 sorted run, which is compared tile by tile with exclusive-or and bit counts; a run is
 sorted by population count, so tiles whose counts differ by more than the radius are
-skipped.  A tile yields a tree of links, never all pairs.
+skipped.  A long run is cut into tiles of one population count each, and Spark deals the pairs
+of tiles that may hold a link to different tasks.  A comparison yields a tree of links, never
+all pairs.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import component_roots
-from .storage import read_table, stored
+from .storage import join_groups, read_table, small_side, stored
 
 SHINGLE_WORDS = 3
 RADIUS = 3
 HASH_SEED = 42
 TILE = 1024
+# Fingerprints of a run that one task compares; longer runs are dealt out by pairs of tiles.
+LONG_RUN = 1 << 15
 # Hashes whose bits are counted at once, so that a long text needs no more memory.
 VOTE_CHUNK = 1 << 16
 
@@ -111,7 +115,30 @@ def _links_in_runs(run: np.ndarray, prints: np.ndarray, radius: int, tile: int =
     return parent
 
 
-def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def _deal_long_runs(keyed: DataFrame, radius: int, long_run: int) -> DataFrame:
+    """``keyed`` (run, weight, fingerprint) with every run of more than ``long_run`` rows replaced
+    by one run for each pair of its tiles that can hold a link.
+
+    A tile has one weight (number of bits set) and at most half of ``long_run`` rows or so.  Two
+    runs with one number by chance are compared together, which finds no wrong link."""
+    slices = F.ceil(2 * F.col("n") / long_run).cast("int")
+    long = keyed.groupBy("run", "weight").agg(F.count(F.lit(1)).alias("n")).groupBy("run").agg(
+        F.sum("n").alias("rows"), F.map_from_entries(F.collect_list(F.struct("weight", slices))).alias("slices")).where(F.col("rows") > long_run)
+    long = small_side(stored(long.select("run", "slices"), "long-runs"))
+    own = F.struct(F.col("weight").alias("w"), F.pmod(F.xxhash64("fingerprint"), F.try_element_at("slices", F.col("weight"))).cast("int").alias("s"))
+
+    def with_tiles_of(step: Column) -> Column:
+        weight = F.col("weight") + step
+        others = F.coalesce(F.try_element_at("slices", weight), F.lit(0))
+        tiles = F.filter(F.transform(F.sequence(F.lit(0), others), lambda s: F.struct(weight.alias("w"), s.alias("s"))), lambda t: t.s < others)
+        return F.transform(tiles, lambda t: F.xxhash64("run", F.least(own, t), F.greatest(own, t)))
+
+    pairs = F.flatten(F.transform(F.sequence(F.lit(-radius), F.lit(radius)), with_tiles_of))
+    runs = F.when(F.col("slices").isNull(), F.array("run")).otherwise(pairs)
+    return keyed.join(long, "run", "left").select(F.explode(runs).alias("run"), "weight", "fingerprint")
+
+
+def near_links(prints: DataFrame, radius: int = RADIUS, long_run: int = LONG_RUN) -> DataFrame:
     """Links (u, v) between the distinct values of ``prints.fingerprint`` that join
     exactly those within ``radius`` differing bits, directly or through others."""
     bounds = np.linspace(0, 64, radius + 3).astype(int)
@@ -119,27 +146,24 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     masks = [x | y for x, y in combinations(blocks, 2)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)])
-    runs = (
-        prints.withColumn("run", F.explode(keys)).select("run.pair", "run.bits", "fingerprint")
-        .repartition("pair", "bits")
-        .sortWithinPartitions("pair", "bits", F.bit_count("fingerprint"), "fingerprint")
-    )
+    keyed = prints.withColumn("key", F.explode(keys)).select(
+        F.xxhash64("key.pair", "key.bits").alias("run"), F.bit_count("fingerprint").alias("weight"), "fingerprint")
+    runs = _deal_long_runs(keyed, radius, long_run).repartition("run").sortWithinPartitions("run", "weight", "fingerprint")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(parts: list[np.ndarray]) -> pa.RecordBatch:
-            rows = np.concatenate(parts, axis=1)
-            run = np.cumsum(np.r_[0, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)])
-            parent = _links_in_runs(run, rows[2].view(np.uint64), radius)
+            run, own = np.concatenate(parts, axis=1)
+            parent = _links_in_runs(run, own.view(np.uint64), radius)
             child = np.flatnonzero(parent != np.arange(len(parent)))
-            return pa.record_batch([pa.array(rows[2][child]), pa.array(rows[2][parent[child]])], ["u", "v"])
+            return pa.record_batch([pa.array(own[child]), pa.array(own[parent[child]])], ["u", "v"])
 
         held: list[np.ndarray] = []  # from the start of the last run on
         for b in batches:
             if not b.num_rows:
                 continue
             new = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in b.columns])
-            before = held[-1][:2, -1:] if held else new[:2, :1]
-            starts = np.flatnonzero((new[:2] != np.concatenate([before, new[:2, :-1]], axis=1)).any(axis=0))
+            before = held[-1][0, -1:] if held else new[0, :1]
+            starts = np.flatnonzero(new[0] != np.concatenate([before, new[0, :-1]]))
             if len(starts):
                 if held or starts[-1]:
                     yield found([*held, new[:, :starts[-1]]])
@@ -148,15 +172,16 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         if held:
             yield found(held)
 
-    return runs.mapInArrow(compare, "u long, v long")
+    return runs.select("run", "fingerprint").mapInArrow(compare, "u long, v long")
 
 
 def _linked(docs: DataFrame, first: Column, radius: int) -> DataFrame:
-    """Each different fingerprint of ``docs`` with the aggregate ``first`` of its rows and
-    ``root``, a fingerprint that all linked ones share; NULL if there is no link."""
-    distinct = stored(docs.groupBy("fingerprint").agg(first.alias("first")), "distinct-fingerprints")
+    """Each different fingerprint of ``docs`` with its number of rows, the aggregate ``first`` of
+    them and ``root``, a fingerprint that all linked ones share: its own if there is no link."""
+    distinct = stored(docs.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("group_size"), first.alias("first")), "distinct-fingerprints")
     roots = stored(component_roots(near_links(distinct.select("fingerprint"), radius)), "roots")
-    return distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    joined = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return stored(joined.withColumn("root", F.coalesce("root", "fingerprint")), "linked-fingerprints")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -168,10 +193,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     """
     docs = stored(fingerprints(documents, shingle_words), "fingerprints")
     linked = _linked(docs, F.min("doc_id"), radius)
-    least = linked.where("root is not null").groupBy("root").agg(F.min("first").alias("group_id"))
-    groups = linked.join(least, "root", "left").select(
-        "fingerprint", F.coalesce("group_id", "first").alias("component_id"))
-    return docs.join(groups, "fingerprint").select(
+    least = stored(linked.groupBy("root").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("group_size")), "groups")
+    groups = stored(join_groups(linked.select("root", "fingerprint", F.col("group_size").alias("rows")), least, "root").select(
+        "fingerprint", F.col("rows").alias("group_size"), "component_id"), "fingerprint-groups")
+    return join_groups(docs, groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -180,19 +205,26 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     one without a doc_id if the group has no other.
 
     A row is known by its doc_id and a hash of its text, so rows of different groups may
-    share a doc_id.
+    share a doc_id.  The texts stay where they are: what is sent around is the list of rows to
+    drop, and only rows that occur more than once are moved.
     """
     text_hash = F.xxhash64("text")
     rows = documents.select(F.struct("doc_id", text_hash.alias("text_hash")).alias("doc_id"), "text")
     docs = stored(fingerprints(rows, shingle_words), "fingerprints").select("doc_id.*", "fingerprint")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "text_hash"))
-    firsts = _linked(docs, first, radius).groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("first"))
-    kept = firsts.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash"))
-    return (
-        documents.withColumn("_text_hash", text_hash)
-        .join(kept, F.expr("doc_id <=> _kept_id and _text_hash = _kept_hash"), "left_semi")
-        .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
-    )
+    firsts = _linked(docs, first, radius).groupBy("root").agg(F.min("first").alias("first"))
+    kept = firsts.select(F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("text_hash"), F.lit(1).alias("keep"), F.lit(0).alias("n"))
+    both = docs.select("doc_id", "text_hash", F.lit(0).alias("keep"), F.lit(1).alias("n")).unionByName(kept)
+    known = both.groupBy("doc_id", "text_hash").agg(F.max("keep").alias("_keep"), F.sum("n").alias("_n"))
+    listed = stored(known.where("_keep = 0 or _n > 1").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_keep"), "listed-rows")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
+    single = documents.join(small_side(listed), same, "left_anti")
+    repeated = listed.where("_keep = 1")
+    if repeated.isEmpty():
+        return single
+    once = documents.join(small_side(repeated), same, "left_semi").withColumn("_hash", text_hash)
+    return single.unionByName(once.dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,12 +99,13 @@ def test_every_group_keeps_one_document(spark):
     same_rows([(r.doc_id, r.text.lower()) for r in kept], [(1, a), (1, b), (None, c)])
 
 
-def test_tiles_find_every_near_fingerprint(spark):
+@pytest.mark.parametrize("long_run", [simhash.LONG_RUN, 16])
+def test_tiles_find_every_near_fingerprint(spark, long_run):
     rng = np.random.default_rng(0)
     seeds = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
     prints = {int(s) for s in seeds} | {int(s) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(1, 5), False)) for s in seeds for _ in range(40)}
     prints = sorted(prints)
-    links = simhash.near_links(spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "fingerprint long"))
+    links = simhash.near_links(spark.createDataFrame([(p - (1 << 64) if p >> 63 else p,) for p in prints], "fingerprint long"), long_run=long_run)
     root = {p: p for p in prints}
 
     def find(x):
