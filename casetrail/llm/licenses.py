@@ -1,11 +1,12 @@
 """Licence notices in documents, found by their rarest words.
 
 Templates are short licence phrases and longer notices.  Of each template's words, those
-that occur in the fewest documents are indexed with their positions.  Where one of them
-stands in a document, its position tells where the template would have to begin; the
-other indexed words must stand at the same relative positions, and the template's key
-phrase must follow word for word.  Common words such as "license" in a licence-heavy
-corpus, or "mit" in German, thus never start a comparison where a rarer word can.
+that occur in the fewest documents are indexed with their positions.  Every one of them that
+stands in a document tells where the template would have to begin.  Where at least half of a
+notice's indexed words name the same beginning, the notice is compared: most of its words must
+agree, and its key phrase must stand there word for word.  So a changed word or two do no harm,
+and common words such as "license" in a licence-heavy corpus, or "mit" in German, never start a
+comparison where rarer ones can.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import read_table
+from .text_stats import given
 
-INDEXED_WORDS = 3
+INDEXED_WORDS = 6
 MIN_SHARE = 0.8
 
 
@@ -53,6 +55,12 @@ NOTICES = [
     Template("cc-by-sa", "cc by sa"),
     Template("isc", "for any purpose with or without fee",
              "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    Template("apache", "licensed under the apache license",
+             "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    Template("agpl", "gnu affero general public license"),
+    Template("epl", "eclipse public license"),
+    Template("zlib", "this software is provided as is without any express or implied warranty",
+             "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
     Template("unlicense", "released into the public domain",
              "this is free and unencumbered software released into the public domain"),
 ]
@@ -76,12 +84,19 @@ def word_rarity(documents: DataFrame, words: set[str]) -> dict[str, float]:
     return {w: math.log((n + 1) / (seen.get(w, 0) + 1)) for w in words}
 
 
+def read_templates(table: DataFrame) -> list[Template]:
+    """Templates from a reference table with the text columns label, phrase and notice, in lower
+    case; a NULL notice is none.  They become part of the query, so the table must be small."""
+    return [Template(r.label, r.phrase, r.notice or "") for r in table.select("label", "phrase", "notice").collect()]
+
+
 def scan_licenses(documents: DataFrame, templates: list[Template]) -> DataFrame:
     """Add ``n_words`` and ``notices`` to every row of ``documents``: an array of (template,
     label, start, share), by start, with the number of the template, the word at which it
     begins (from 0) and the share of its words that agree.
 
     Letters A-Z count as lower case.  An empty or NULL text has no words and no notices.
+    Columns of ``documents`` with these two names are replaced.
     """
     texts = [re.findall(r"[0-9a-z]+", (t.notice or t.phrase)) for t in templates]
     keys = [re.findall(r"[0-9a-z]+", t.phrase) for t in templates]
@@ -90,10 +105,11 @@ def scan_licenses(documents: DataFrame, templates: list[Template]) -> DataFrame:
     rows = []
     for i, (t, text, key) in enumerate(zip(templates, texts, keys)):
         rare = sorted(range(len(text)), key=lambda k: (-rarity[text[k]], k))[:INDEXED_WORDS if t.notice else 1]
-        postings.setdefault(text[rare[0]], []).append((i, rare[0]))
+        for k in rare:
+            postings.setdefault(text[k], []).append((i, k))
         at = next(k for k in range(len(text)) if text[k:k + len(key)] == key)
         rows.append(F.struct(
-            F.lit(t.label).alias("label"), F.lit(text).alias("words"), F.lit(sorted(rare)).alias("rare"),
+            F.lit(t.label).alias("label"), F.lit(text).alias("words"), F.lit((len(rare) + 1) // 2).alias("need"),
             F.lit(at).alias("at"), F.lit(key).alias("key")))
     index = F.create_map(*[x for w, own in postings.items() for x in (
         F.lit(w), F.array(*[F.struct(F.lit(i).alias("t"), F.lit(k).alias("k")) for i, k in own]))])
@@ -109,17 +125,20 @@ def scan_licenses(documents: DataFrame, templates: list[Template]) -> DataFrame:
             return F.struct(p.t.alias("template"), t.label.alias("label"), p.start.cast("long").alias("start"),
                             (F.size(agree) / F.size(t.words)).alias("share"))
 
-        def whole(p: Column) -> Column:
+        def agreed(named: Column) -> Column:  # beginnings in order, each as often as a word names it
+            def enough(p: Column, i: Column) -> Column:
+                return ~p.eqNullSafe(F.get(named, i - 1)) & p.eqNullSafe(F.get(named, i + F.get(known, p.t).need - 1))
+
+            return F.filter(named, enough)
+
+        def keyed(p: Column) -> Column:
             t = F.get(known, p.t)
-            return (
-                (p.start >= 0)
-                & F.forall(t.rare, lambda k: F.coalesce(F.get(words, p.start + k) == F.get(t.words, k), F.lit(False)))
-                & (F.slice(words, F.greatest(p.start, F.lit(0)) + t.at + 1, F.size(t.key)) == t.key)
-            )
+            return (p.start >= 0) & (F.slice(words, F.greatest(p.start, F.lit(0)) + t.at + 1, F.size(t.key)) == t.key)
 
-        hits = F.flatten(F.filter(F.transform(words, starts), lambda x: x.isNotNull()))
-        agreed = F.filter(F.transform(F.filter(hits, whole), checked), lambda h: h.share >= MIN_SHARE)
-        return F.array_sort(agreed, lambda a, b: F.when(a.start == b.start, a.template - b.template).otherwise((a.start - b.start).cast("int")))
+        named = F.sort_array(F.flatten(F.filter(F.transform(words, starts), lambda x: x.isNotNull())))
+        hits = F.filter(given(named, agreed), keyed)
+        alike = F.filter(F.transform(hits, checked), lambda h: h.share >= MIN_SHARE)
+        return F.array_sort(alike, lambda a, b: F.when(a.start == b.start, a.template - b.template).otherwise((a.start - b.start).cast("int")))
 
     def result(words: Column) -> Column:
         # Only texts that have an indexed word at all are looked at word by word.
@@ -129,7 +148,7 @@ def scan_licenses(documents: DataFrame, templates: list[Template]) -> DataFrame:
     kind = "array<struct<template:int,label:string,start:bigint,share:double>>"
     scanned = documents.select("*", F.explode(F.transform(F.array(_words(F.lower("text"))), result)).alias("_scan"))
     return scanned.select(
-        *documents.columns, F.col("_scan.n_words").alias("n_words"),
+        *[c for c in documents.columns if c not in ("n_words", "notices")], F.col("_scan.n_words").alias("n_words"),
         F.coalesce(F.col("_scan.notices").cast(kind), F.array().cast(kind)).alias("notices"))
 
 

@@ -19,7 +19,7 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, characters + "+", ""))
 
 
-def _given(value: Column, body) -> Column:
+def given(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body names it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
@@ -34,13 +34,13 @@ def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
 
     def in_order(runs: Column) -> Column:  # (hash, start) sorted: starts of repeated runs
         twice = F.filter(runs, lambda r, k: r.h.eqNullSafe(F.get(runs, k - 1).h) | r.h.eqNullSafe(F.get(runs, k + 1).h))
-        return _given(F.sort_array(F.transform(twice, lambda r: r.i)), spread)
+        return given(F.sort_array(F.transform(twice, lambda r: r.i)), spread)
 
     def of_runs(hashes: Column) -> Column:
         # Most texts repeat no run at all, which a set tells without sorting.
         paired = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(
-            _given(F.sort_array(paired), in_order))
+            given(F.sort_array(paired), in_order))
 
     # Hashes of runs of 1, 2, 4, ... words, each made of two of the one before.
     def hashes_of(single: Column, length: int) -> Column:
@@ -48,10 +48,10 @@ def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
             if half == length:
                 return of_runs(h)
             longer = F.transform(F.slice(h, 1, F.greatest(F.size(h) - half, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(h, i + half)))
-            return _given(longer, lambda g: double(g, 2 * half))
+            return given(longer, lambda g: double(g, 2 * half))
         return double(single, 1)
 
-    return _given(F.transform(words, lambda w: F.xxhash64(w)), lambda h: hashes_of(h, window))
+    return given(F.transform(words, lambda w: F.xxhash64(w)), lambda h: hashes_of(h, window))
 
 
 def with_text_stats(documents: DataFrame, text: str = "text", repeats: bool = True) -> DataFrame:
@@ -71,7 +71,7 @@ def with_text_stats(documents: DataFrame, text: str = "text", repeats: bool = Tr
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _count(t, SYMBOLS).cast("long").alias("n_symbols"),
-            _given(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            given(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             (repeated_words(words) if repeats else F.lit(0)).cast("long").alias("n_repeat_words"),
             F.size(F.array_distinct(words)).cast("long").alias("n_distinct"),
             _count(t, "[A-Z]").cast("long").alias("n_upper"),

@@ -314,7 +314,7 @@ def test_preferences_render_the_common_turns_once(spark):
     }
     rows = [(p, side, i, *turn) for p, sides in pairs.items() for side, turns in zip(("chosen", "rejected"), sides) for i, turn in enumerate(turns)]
     turns = spark.createDataFrame(rows + rows[:1], "pair_id long, side string, turn int, role string, text string")
-    got = {(r.pair_id, r.part, r.turn): r for r in preferences.format_preferences(turns).collect()}
+    got = {(r.pair_id, r.part, r.turn): r for r in preferences.render_turns(turns).collect()}
     prompts = {p: sum(1 for k in got if k[:2] == (p, "prompt")) for p in pairs}
     assert prompts == {1: 1, 2: 1, 3: 0, 4: 0}
     good = got[1, "chosen", 1]
