@@ -21,9 +21,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str, within=()) -> Dat
     spark = df.sparkSession
     path = new_work_dir(spark, "numbered")
     keys = [F.col(c).asc_nulls_first() for c in within] + list(order)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
-        df.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys)
         .withColumns({"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     placed.write.parquet(path)
