@@ -195,6 +195,67 @@ def near_repeat_crimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair(ST.accepted_for(spark, data_dir)["crimes"])
 
 
+def reoffending_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of released people who offend again within a number of days, per release reason."""
+    from .plans import custody
+
+    acc = ST.accepted_for(spark, data_dir)
+    return custody.reoffending_curve(
+        custody.reoffence_after_release(acc["crimes"], acc["cases"], acc["records"], keep=["release_reason"]))
+
+
+def court_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Custodial cases per court beside the number expected for its crimes and defendants."""
+    from .plans.courts import court_severity as compare
+
+    acc = ST.accepted_for(spark, data_dir)
+    return compare(acc["crimes"], acc["cases"])
+
+
+def crime_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid cells with crimes, and whether crime is concentrated around them beyond chance."""
+    from .plans.hotspots import crime_hotspots as score
+
+    return score(ST.accepted_for(spark, data_dir)["crimes"])
+
+
+def open_data_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write court cases as open data in which nobody can be singled out, and read it back."""
+    from .plans.open_data import anonymous_cases
+    from .session import new_work_dir
+
+    acc = ST.accepted_for(spark, data_dir)
+    path = new_work_dir(spark, "open-data")
+    anonymous_cases(acc["crimes"], acc["cases"]).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def identity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National IDs proposed for messages that were rejected only for lacking one."""
+    from .plans.identity import identity_repair as repair
+    from .session import new_work_dir
+
+    acc = ST.accepted_for(spark, data_dir)
+    return repair(spark, _feeds(spark, data_dir), acc["crimes"], acc["cases"], new_work_dir(spark, "repaired"))
+
+
+def file_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each crime, case and record, with the time it was valid."""
+    from .plans.history import file_history as trace
+    from .session import new_work_dir
+
+    acc = ST.accepted_for(spark, data_dir)
+    return trace(spark, _feeds(spark, data_dir), acc["crimes"], acc["cases"], new_work_dir(spark, "history"))
+
+
+def rule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crimes, cases and records that each blocking rule alone keeps out."""
+    from .plans.rule_cost import rule_cost as weigh
+
+    acc = ST.accepted_for(spark, data_dir)
+    return weigh(spark, _feeds(spark, data_dir), acc["crimes"], acc["cases"], acc["records"])
+
+
 # --- ingestion ---------------------------------------------------------------------
 
 _LAYERS: dict[tuple, str] = {}

@@ -47,9 +47,10 @@ def prison_population(records: DataFrame) -> DataFrame:
     ).select("prison_name", F.make_date((F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)).alias("census_date"), "inmates")
 
 
-def reoffence_after_release(crimes: DataFrame, cases: DataFrame, records: DataFrame) -> DataFrame:
+def reoffence_after_release(crimes: DataFrame, cases: DataFrame, records: DataFrame, keep=()) -> DataFrame:
     """For every record with a release date, the person's next crime after that day, and for how
-    many days after the release crimes are known at all.
+    many days after the release crimes are known at all.  Columns of ``records`` named in ``keep``
+    are carried along.
 
     A person's crimes and releases are merged into one line of days, on which the next crime is
     looked up by one ordered pass.  Each day is on it once, so nobody's line is longer than the
@@ -59,7 +60,7 @@ def reoffence_after_release(crimes: DataFrame, cases: DataFrame, records: DataFr
         crimes.select("crime_id", "crime_date"), "crime_id")
     person = ["defendant_national_id"]
     crime_days = committed.groupBy(*person, F.col("crime_date").alias("day")).agg(F.min("crime_id").alias("crime_id"))
-    released = records.where("release_date is not null").select("record_id", *person, "release_date")
+    released = records.where("release_date is not null").select("record_id", *person, "release_date", *keep)
     release_days = released.select(*person, F.col("release_date").alias("day")).distinct()
     line = crime_days.unionByName(release_days, allowMissingColumns=True).where("day is not null")
     after = Window.partitionBy(*person).orderBy(F.unix_date("day")).rangeBetween(1, Window.unboundedFollowing)
@@ -71,7 +72,24 @@ def reoffence_after_release(crimes: DataFrame, cases: DataFrame, records: DataFr
     return released.join(found, [*person, "release_date"], "left").select(
         "record_id", *person, "release_date", F.col("next.crime_id").alias("next_crime_id"),
         F.col("next.day").alias("next_crime_date"), F.datediff("next.day", "release_date").alias("days_to_next"),
-        F.coalesce(observed, F.lit(0)).alias("observed_days"))
+        F.coalesce(observed, F.lit(0)).alias("observed_days"), *keep)
+
+
+def reoffending_curve(releases: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate, per release reason, of the share that has offended again within a
+    number of days; one row for each day on which somebody does.
+
+    ``releases`` is the result of :func:`reoffence_after_release` with ``release_reason``.  A release
+    without a next crime counts as at risk for as long as it could be observed.  Only counts per
+    reason and day are ordered, so a window is never longer than the calendar.
+    """
+    days = releases.groupBy("release_reason", F.coalesce("days_to_next", "observed_days").alias("day")).agg(
+        F.count(F.lit(1)).alias("followed"), F.count("days_to_next").alias("reoffended"))
+    reason = Window.partitionBy("release_reason")
+    at_risk = F.sum("followed").over(reason.orderBy(F.desc("day")))
+    free = F.product(1 - F.col("reoffended") / F.col("at_risk")).over(reason.orderBy("day"))
+    return days.withColumn("at_risk", at_risk).withColumn("share", 1 - free).where("reoffended > 0").select(
+        "release_reason", "day", "at_risk", "reoffended", "share")
 
 
 PRISON_POPULATION_SQL = f"""WITH {FEED_CTES_SQL},
@@ -114,3 +132,13 @@ SELECT record_id, defendant_national_id, release_date, next[2] AS next_crime_id,
        next[1] - release_date AS days_to_next,
        greatest((SELECT max(crime_date) FROM accepted_crimes) - release_date, 0) AS observed_days
 FROM released LEFT JOIN followed USING (record_id)"""
+
+REOFFENDING_CURVE_SQL = f"""WITH followed AS ({REOFFENCE_SQL}),
+reasons AS (WITH {FEED_CTES_SQL} SELECT record_id, release_reason FROM accepted_records),
+releases AS (SELECT release_reason, days_to_next, coalesce(days_to_next, observed_days) AS day FROM followed JOIN reasons USING (record_id)),
+events AS (SELECT release_reason, day, count(*) AS reoffended FROM releases WHERE days_to_next IS NOT NULL GROUP BY ALL),
+risks AS (
+  SELECT e.release_reason, e.day, e.reoffended, count(*) AS at_risk
+  FROM events e JOIN releases r ON r.release_reason IS NOT DISTINCT FROM e.release_reason AND r.day >= e.day GROUP BY ALL)
+SELECT release_reason, day, at_risk, reoffended,
+       1 - product(1 - reoffended / at_risk) OVER (PARTITION BY release_reason ORDER BY day) AS share FROM risks"""
