@@ -435,3 +435,18 @@ def star_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     star = _star(spark, data_dir)
     return export_csv(spark, {t: star[t] for t in ST.STAR_TABLES}, new_work_dir(spark, "csv"))
+
+
+_REFRESHED: dict[tuple, str] = {}
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take new messages through star and models into the serving store; a status per served table.
+    Calls of one application share the star and the store, so later ones find earlier messages."""
+    from .ml.refresh import full_refresh as refresh
+    from .session import new_work_dir
+
+    feeds = _feeds(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    root = _REFRESHED.setdefault(key, new_work_dir(spark, "full-refresh"))
+    return refresh(spark, feeds, f"{root}/star", f"{root}/store", new_work_dir(spark, "full-refresh-models"))

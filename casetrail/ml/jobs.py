@@ -202,35 +202,11 @@ def verdict_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.feature_importance(_forest(spark, data_dir))
 
 
-def _clustering_task(spark, data_dir) -> T.Task:
-    def fit():
-        run = _clusters(spark, data_dir)
-        assigned = run.assignments.select("crime_case_key", "cluster").join(_base(spark, data_dir), "crime_case_key")
-        return {"k": run.k, "silhouette": run.silhouette, "total_rows": run.rows}, {
-            "cluster_predictions": lambda: run.assignments, "cluster_profile": lambda: M.cluster_profile(assigned)}
-
-    return T.Task("kmeans_clustering", ("cluster_predictions", "cluster_profile"), fit)
-
-
-def _verdict_task(spark, data_dir) -> T.Task:
-    def fit():
-        run = _forest(spark, data_dir)
-        scores = M.classification_metrics(run.predictions).first().asDict() | {
-            "total_rows": run.train_rows + run.test_rows, "train_rows": run.train_rows, "test_rows": run.test_rows,
-            "num_trees": run.settings["trees"], "max_depth": run.settings["depth"]}
-        return scores, {
-            "verdict_predictions": lambda: run.predictions,
-            "per_class_metrics": lambda: M.per_class_metrics(run.predictions),
-            "confusion_matrix": lambda: M.confusion_matrix(run.predictions),
-            "feature_importance": lambda: C.feature_importance(run)}
-
-    return T.Task("verdict_prediction", ("verdict_predictions", "per_class_metrics", "confusion_matrix", "feature_importance"), fit)
-
-
 def ml_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train case clustering and verdict prediction, write their seven result tables, and report
     each table with its status and the cause of a failure."""
-    tasks = [_clustering_task(spark, data_dir), _verdict_task(spark, data_dir)]
+    tasks = [T.clustering_task(lambda: _clusters(spark, data_dir), lambda: _base(spark, data_dir)),
+             T.verdict_task(lambda: _forest(spark, data_dir))]
     return T.run_tasks(spark, tasks, f"{_state(spark, data_dir)['work']}/results")
 
 
