@@ -5,7 +5,8 @@ letters, with gaps between letters, or with letters drawn out.  Such spellings a
 treated as a noisy channel.  Each one is a lattice of the letters that it may stand for,
 and the Viterbi path through it under a character language model of the corpus is the
 word that was meant.  Where a word ends can be in doubt: a letter beside a spaced-out word
-may be a word of its own, and a sign may be just a sign.  Then every reading counts.  A
+may be a word of its own, a whole phrase may be spaced out, and a sign may be just a sign.
+Then every reading counts.  A
 logistic model over words and word beginnings scores the restored text.
 """
 
@@ -27,10 +28,10 @@ from .quality_discriminant import fold
 from .storage import read_table, stored
 from .text_stats import labelled_sample
 
-# Labelled documents that the model is fitted on, at most, and features it may use.
+# Labelled documents that the model is fitted on, at most.
 LABELLED_ROWS = 20_000
-MAX_FEATURES = 20_000
-# A feature must occur in this share of the toxic documents, and in this many.
+# A feature must occur in this share of the toxic documents, and in this many.  The share bounds their
+# number: there are at most 200 times as many as an average toxic document has.
 MIN_SHARE, MIN_DOCUMENTS = 0.005, 4
 STEMS = (4, 5, 6, 7, 8)  # bytes
 PENALTY = 0.1
@@ -109,7 +110,8 @@ class Decoder:
             letters = spelling[::2]
             before, after = (min(MOST_ALONE, len(letters) - len(rest)) for rest in (letters.lstrip(ALONE), letters.rstrip(ALONE)))
             parts = {letters[i:len(letters) - j] for i in range(before + 1) for j in range(after + 1)}
-            return [w for part in sorted(parts) if len(part) > 2 for w in self._decode(part, len(part))]
+            whole = [w for part in sorted(parts) if len(part) > 2 for w in self._decode(part, len(part))]
+            return whole + [w for w in self._split(letters) if len(w) > 2 and w not in whole]
         if spelling.isalpha():
             return self._decode(spelling, len(spelling))
         word = spelling.rstrip("".join(LEET))
@@ -148,6 +150,29 @@ class Decoder:
                 found.append("".join(reversed(out)).encode())
         return found
 
+    def _split(self, signs: str) -> list[bytes]:
+        """The most probable words for a phrase written without any word ends."""
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+        for sign in signs:
+            cost = REPLACED if sign in LEET else 0.0
+            step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+            for (a, b), (value, path) in best.items():
+                for letter in LEET.get(sign, sign):
+                    c = ord(letter) - 96
+                    ways = [((b, c), value + cost + self.model[a, b, c], letter)]
+                    if path:
+                        ways.append(((0, c), value + cost + self.model[a, b, 0] + self.model[b, 0, c], " " + letter))
+                    for state, p, new in ways:
+                        if state not in step or p > step[state][0]:
+                            step[state] = (p, (path, new))
+            best = step
+        path = max(best.items(), key=lambda s: s[1][0] + self.model[s[0][0], s[0][1], 0])[1][1]
+        out = []
+        while path:
+            path, new = path
+            out.append(new)
+        return "".join(reversed(out)).encode().split()
+
     def text(self, raw: bytes) -> bytes:
         """A whole UTF-8 text in lower case with its disguised words restored."""
         return _DISGUISED.sub(lambda m: self.restore(m[0]), raw.lower())
@@ -211,7 +236,7 @@ def fit_toxicity(sample: DataFrame, decoder: Decoder) -> ToxicityModel:
 
     least = max(MIN_DOCUMENTS, int(MIN_SHARE * toxic.count()))
     common = toxic.mapInArrow(count, "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    features = [bytes(r[0]) for r in common.where(F.col("n") >= least).orderBy(F.desc("n"), "feature").limit(MAX_FEATURES).collect()]
+    features = [bytes(r[0]) for r in common.where(F.col("n") >= least).orderBy(F.desc("n"), "feature").collect()]
     number = {f: i for i, f in enumerate(features)}
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
