@@ -35,8 +35,10 @@ FEATURES = [
 
 
 def fold(doc_id: Column | str = "doc_id") -> Column:
-    """A document's fold, 0 to 4; fold 0 is held out from learning."""
-    return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % 5
+    """A document's fold, 0 to 4; fold 0, which also takes rows without an ID, is held out from
+    learning."""
+    text = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
+    return F.coalesce(F.crc32(text) % 5, F.lit(0))
 
 
 @dataclass

@@ -65,11 +65,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     that no rule fits has a NULL rule and the ``default`` verdict.  A NULL URL or one
     without ``://`` has an empty host and path, which only a rule with an empty host
     and path would fit.  Repeated rows stay repeated.  ``pages`` should hold only the
-    columns to be returned, none of them named like the four new ones.
+    columns to be returned; any that are named like the four new ones are replaced.
 
     Only the rules' own numbers of host labels and path lengths are expanded (two
     short lists, bounded by the length of a URL).
     """
+    pages = pages.drop("host", "path", "rule", "verdict")
     keep = pages.columns
     rules = rules.select(
         F.col("action"), F.coalesce(_lower(F.col("host")), F.lit("")).alias("h"), F.coalesce("path", F.lit("")).alias("p")
