@@ -44,8 +44,12 @@ INDEX_CHARS = 20_000_000
 # Words whose greatest impacts together stay below this share of the threshold are not looked up:
 # they are the frequent ones, with the longest lists.  What they could add is allowed for.
 WEAK_SHARE = 0.05
-# Bounds (passages times blocks) that are looked up at once.
-BOUND_CELLS = 1_000_000
+# Passages that are looked up at once have up to this many words, and as many bounds (passages
+# times blocks).  Each takes some hundred bytes of working memory.
+BOUND_CELLS = 100_000
+# Bytes of text that are searched at once.  A batch of rows can hold any amount; a longer text
+# is a portion of its own.
+PORTION_BYTES = 1_000_000
 
 _PLAIN = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)
@@ -112,7 +116,7 @@ class Postings:
     def search(self, queries: list[np.ndarray], threshold: float) -> Iterator[tuple[int, int, float]]:
         """(query, item, score) of all scores that reach the threshold; a query is an array of
         different word numbers in order."""
-        turn = max(1, BOUND_CELLS // self.n_blocks)
+        turn = max(1, BOUND_CELLS // max(self.n_blocks, 2 * self.longest))
         for start in range(0, len(queries), turn):
             for q, block in self._blocks(queries[start:start + turn], threshold - 1e-9):
                 yield from ((start + q, i, score) for i, score in self._score(queries[start + q], block) if score >= threshold)
@@ -171,6 +175,18 @@ class ItemIndex:
     def leaks(self, texts: list[bytes | None], overlap: float = OVERLAP) -> list[dict[int, tuple[float, float, float]]]:
         """For each text its leaked items, with score, question and answer overlap.
 
+        The texts are searched in portions, so that the memory needed does not grow with their number."""
+        found, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text or b"")
+            if size >= PORTION_BYTES or end == len(texts):
+                found += self._leaks(texts[start:end], overlap)
+                start, size = end, 0
+        return found
+
+    def _leaks(self, texts: list[bytes | None], overlap: float) -> list[dict[int, tuple[float, float, float]]]:
+        """``leaks`` of one portion.
+
         Passages are twice as long as the longest item of a group and overlap by half, so every
         item lies whole in one.  A text of any length is read to its end.
         """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -72,3 +73,19 @@ def test_large_index_stays_small():
     _, postings = index.groups[0]
     size = sum(v.nbytes for v in vars(postings).values() if hasattr(v, "nbytes"))
     assert size < 40 * 5000 * 45  # in proportion to the words, not to words times blocks
+
+
+def test_memory_does_not_grow_with_the_number_of_texts():
+    rng = random.Random(2)
+    index = D.ItemIndex([(i, made_up(rng, 50, 20_000), made_up(rng, 5, 20_000)) for i in range(50)])
+    texts = [made_up(rng, 400, 20_000).encode() for _ in range(2000)]
+
+    def peak(texts):
+        tracemalloc.start()
+        try:
+            index.leaks(texts)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(texts) < 1.5 * peak(texts[:500])
