@@ -90,6 +90,17 @@ def test_geo_models_laws(spark, small):
     assert enriched.filter((F.col("kmeans_cluster") < 0) | (F.col("kmeans_cluster") > 15)).count() == 0
 
 
+def test_a_location_report_fits_its_own_model_only(spark, small, monkeypatch):
+    monkeypatch.setattr(MJ, "_CACHE", {})
+    fitted = []
+    for cls in (X.KMeans, X.BisectingKMeans, X.GaussianMixture):
+        monkeypatch.setattr(cls, "fit", lambda self, df, fit=cls.fit: fitted.append(type(self)) or fit(self, df))
+    assert MJ.geo_bisecting(spark, small).count() > 0
+    assert fitted == [X.BisectingKMeans]
+    MJ.geo_clustering(spark, small)
+    assert len(fitted) == 6 and fitted.count(X.BisectingKMeans) == 1
+
+
 def test_topics_laws(spark, small):
     topics = MJ.narrative_topics(spark, small)
     assert topics.count() == MJ.extract_cleaning(spark, small).count()
