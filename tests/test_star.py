@@ -6,6 +6,7 @@ import pytest
 
 from casetrail.plans import feeds as FD
 from casetrail.plans import star as ST
+from casetrail.sources.feeds import load_feeds
 from tests.conftest import assert_same
 
 
@@ -40,3 +41,21 @@ def test_fact_keys_resolve(star):
             star[dim].withColumnRenamed(dim_key, key), key, "left_anti"
         )
         assert missing.count() == 0
+
+
+def test_accepted_sets_need_no_star(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ST, "_BUILDS", {})
+    monkeypatch.setattr(ST, "build_star_tables", lambda *_: pytest.fail("the star was built"))
+    assert set(ST.accepted_for(spark, sf001)) == {"crimes", "cases", "records"}
+
+
+def test_children_are_checked_against_stored_parents(spark, sf001, tmp_path, monkeypatch):
+    parents = []
+
+    def cases(court, crimes):
+        parents.append(crimes)
+        return FD.accepted_cases(court, crimes)
+
+    monkeypatch.setattr(ST, "accepted_cases", cases)
+    ST.store_accepted(spark, *load_feeds(spark, sf001).values(), str(tmp_path))
+    assert all(f"{tmp_path}/accepted/crimes" in file for file in parents[0].inputFiles())
