@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from casetrail.plans import feeds as FD
 from casetrail.plans import star as ST
@@ -59,3 +62,18 @@ def test_children_are_checked_against_stored_parents(spark, sf001, tmp_path, mon
     monkeypatch.setattr(ST, "accepted_cases", cases)
     ST.store_accepted(spark, *load_feeds(spark, sf001).values(), str(tmp_path))
     assert all(f"{tmp_path}/accepted/crimes" in file for file in parents[0].inputFiles())
+
+
+def test_whole_rows_are_shuffled_once_for_all_large_dimensions(spark, sf01, star, capsys):
+    spine = ST.case_spine(*ST.accepted_for(spark, sf01).values()).select(*ST.FACT_SOURCES).limit(10)
+    rows = spark.createDataFrame(spine.collect(), spine.schema).withColumn("crime_case_key", F.col("sentence_months").cast("long"))
+    dims = {n: star[n] if n in ("dim_geolocation", "dim_victim", "dim_defendant") else F.broadcast(star[n]) for n in ST.DIMENSIONS}
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        ST.fact_rows(rows, dims).explain("formatted")
+    finally:
+        spark.conf.set(threshold, before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("bail_amount" in columns for columns in shuffled) == 1
