@@ -4,6 +4,7 @@ clusters and labels, and the laws of the fitted models on the smallest data set.
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import functions as F
 
 from casetrail.ml import cases as C
@@ -168,3 +169,13 @@ def test_training_run_isolates_failures(spark, small, monkeypatch):
     metrics = {r.task: r for r in MJ.result_tables(spark, small)["metrics"].collect()}
     assert metrics["verdict_prediction"].reason == "no forest today" and metrics["verdict_prediction"].accuracy is None
     assert metrics["kmeans_clustering"].k >= 2 and metrics["kmeans_clustering"].num_trees is None
+
+
+def test_perplexity_takes_no_second_pass(spark, monkeypatch):
+    rows = [(i, ["knife", "street"] if i % 2 else ["invoice", "account", "account"]) for i in range(20)]
+    tokens = spark.createDataFrame(rows, "extract_id long, tokens array<string>")
+    expected = LocalLDAModel.logPerplexity
+    monkeypatch.setattr(LocalLDAModel, "logPerplexity", lambda *_: pytest.fail("topics were inferred again"))
+    run = X.topic_model(tokens, X.vocabulary(tokens), k=2, max_iter=3)
+    counted = run.vectorizer.transform(tokens)
+    assert run.log_perplexity == pytest.approx(expected(run.model, counted), rel=1e-3)
