@@ -69,6 +69,21 @@ def test_exact_age_on_leap_birthday(spark):
     assert [r[0] for r in df.select(exact_age(F.col("on"), F.col("born"))).collect()] == [22, 23, 30, None]
 
 
+def test_exact_age_before_and_after_birth(spark):
+    days = [dt.date(y, m, d) for y in (1999, 2000, 2001) for m, d in ((1, 1), (2, 28), (3, 1), (12, 31))]
+    pairs = spark.createDataFrame([(a, b) for a in days for b in days], "on date, born date")
+    found = pairs.select("on", "born", exact_age(F.col("on"), F.col("born"))).collect()
+    assert all(age == on.year - born.year - ((on.month, on.day) < (born.month, born.day)) for on, born, age in found)
+
+
+def test_filter_on_an_age_parses_each_date_once(spark):
+    texts = spark.range(1).select(F.col("id").cast("string").alias("on"), F.col("id").cast("string").alias("born"))
+    dates = texts.select(*[parse_date(F.col(c), ["yyyy-MM-dd"]).alias(c) for c in texts.columns])
+    kept = dates.select(exact_age(F.col("on"), F.col("born")).alias("age")).where("age = 30")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert [line.count("gettimestamp") for line in plan if "Filter" in line] == [2]
+
+
 def test_duration_months(spark):
     df = spark.createDataFrame([(2, "Years"), (7, "month"), (3, "weeks"), (1, "YEAR"), (None, "years")], "n int, u string")
     out = [r[0] for r in df.select(duration_months(F.col("n"), F.col("u"))).collect()]
