@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casetrail.plans import feeds as FD
 from casetrail.sources.feeds import load_feeds
 from casetrail.plans.layers import compact_layers
-from casetrail.sources.layers import batch_path, read_layer
+from casetrail.sources.layers import batch_path, read_layer, write_bronze
 from casetrail.streaming.jobs import accepted_from_layers, ingest, read_bus, run_feeds, stream_session
 
 FEEDS = ("police", "court", "corrections")
@@ -238,3 +238,21 @@ def test_json_feed_stream_equals_batch(spark, feeds, batch_truth):
     feeds["police"].write.json(f"{root}/src/police")
     ingest(spark, {"police": f"{root}/src/police"}, f"{root}/layers", f"{root}/checkpoint", fmt="json")
     same(accepted_from_layers(spark, f"{root}/layers")["police"], batch_truth["police"])
+
+
+def test_large_batches_are_stored_by_more_tasks_than_the_state_has_parts(spark, feeds, batch_truth, monkeypatch):
+    from casetrail.streaming import jobs
+
+    tasks = []
+
+    def write(rows, path, batch_id):
+        tasks.append(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        write_bronze(rows, path, batch_id)
+
+    monkeypatch.setattr(jobs, "write_bronze", write)
+    monkeypatch.setattr(jobs, "TASK_ROWS", 20)
+    lake = Lake(spark, feeds)
+    lake.arrive({"police": some(feeds["police"], "crime_id", 0)})
+    lake.arrive({"police": some(feeds["police"], "crime_id", 1)})  # the state still has two parts
+    assert min(tasks) > 2
+    same(lake.accepted()["police"], batch_truth["police"])
