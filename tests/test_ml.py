@@ -4,7 +4,8 @@ clusters and labels, and the laws of the fitted models on the smallest data set.
 from __future__ import annotations
 
 import pytest
-from pyspark.ml.clustering import LocalLDAModel
+from pyspark.ml.clustering import GaussianMixture, LocalLDAModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from casetrail.ml import cases as C
@@ -12,6 +13,7 @@ from casetrail.ml import extract as X
 from casetrail.ml import features as FT
 from casetrail.ml import jobs as MJ
 from casetrail.ml import metrics as M
+from casetrail.ml.mixture import go_on
 
 
 def test_stratified_split_sizes(spark):
@@ -91,6 +93,23 @@ def test_geo_models_laws(spark, small):
     assert enriched.filter((F.col("kmeans_cluster") < 0) | (F.col("kmeans_cluster") > 15)).count() == 0
 
 
+def test_mixtures_go_on_as_the_estimator_does(spark):
+    rows = [(i, i % 4 + (i * 37 % 101) / 150, i % 3 * 2 + (i * 53 % 97) / 80) for i in range(600)]
+    points = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(rows, "id long, x double, y double").coalesce(2)).persist()
+
+    def fit(seed, iterations):
+        return GaussianMixture(k=5, seed=seed, maxIter=iterations, tol=1e-4).fit(points)
+
+    found = go_on([fit(0, 1), fit(1, 1)], points, ["x", "y"], max_iter=15, tol=1e-4)
+    for seed, model in enumerate(found):
+        whole = fit(seed, 15)
+        assert model.weights == pytest.approx(whole.weights, abs=1e-8)
+        labels = [m.transform(points).select("id", "prediction") for m in (model, whole)]
+        assert labels[0].exceptAll(labels[1]).isEmpty()
+    points.unpersist()
+
+
 def test_a_location_report_fits_its_own_model_only(spark, small, monkeypatch):
     monkeypatch.setattr(MJ, "_CACHE", {})
     fitted = []
