@@ -25,6 +25,7 @@ from casetrail.operators.aggregates import composition, period_change, top_k
 from casetrail.operators.keys import dense_key
 from casetrail.operators.quality import latest_per_key
 from casetrail.operators.survivorship import first_non_null
+from casetrail.session import configure_session
 
 
 def col_values(spark, values, expr, dtype="string"):
@@ -197,3 +198,10 @@ def test_counts_and_unions(spark):
     assert count_by(df, [], "id", "n").first().n == 2
     both = union_all([df, df.select("k")], distinct=True)
     assert {tuple(r) for r in both.collect()} == {("a", 1), ("a", None), ("b", 2), ("b", None)}
+
+
+def test_stored_ids_take_half_their_length(spark, tmp_path):
+    configure_session(spark)
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    ids.coalesce(1).write.parquet(f"{tmp_path}/ids")
+    assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 20_000 * 32 * 0.7
